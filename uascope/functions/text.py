@@ -65,3 +65,13 @@ def normal_form(col: Column | str) -> Column:
     """Variant normal form of an agent: NFC, then trim Unicode whitespace, then lower case."""
     c = F.col(col) if isinstance(col, str) else col
     return F.lower(trim_unicode(nfc(c)))
+
+
+def sql_is_blank(col: str) -> str:
+    """The blank test as DuckDB SQL text (RE2 reads the same character class)."""
+    return f"({col} IS NULL OR regexp_full_match({col}, '{BLANK_CLASS}*'))"
+
+
+def sql_trim_unicode(col: str) -> str:
+    """Unicode-whitespace trim as DuckDB SQL text."""
+    return f"regexp_replace({col}, '^{SPACE_CLASS}+|{SPACE_CLASS}+$', '', 'g')"

@@ -16,11 +16,15 @@ from pyspark.sql import functions as F
 from uascope.functions import parse as P
 from uascope.operators import agents as A
 from uascope.operators import lookup as L
+from uascope.plans import learn as ML
 from uascope.plans import refresh as R
+from uascope.plans import reports as Q
+from uascope.plans import schedule as SCH
 from uascope.schema import LOOKUP_COLUMNS
 from uascope.session import unique_name, work_path
 from uascope.sources import sinks as S
 from uascope.sources import tables as T
+from uascope.streaming import jobs as ST
 
 
 def tracks(spark: SparkSession, folder: str) -> DataFrame:
@@ -75,11 +79,21 @@ def scan_lookup(spark: SparkSession, folder: str) -> DataFrame:
     return T.scan_lookup(device_lookup(spark, folder))
 
 
+BIND_COLUMNS_SQL = """
+SELECT context_user_agent AS user_agent, ts AS event_time, received_at AS partition_time FROM tracks
+"""
+
+
 def bind_columns(spark: SparkSession, folder: str) -> DataFrame:
     """Agent, event time and partition time of the flat event table under standard names."""
     return A.bind_columns(tracks(spark, folder), "context_user_agent", "ts", "received_at")
 
 
+BIND_NESTED_COLUMNS_SQL = """
+SELECT context.user_agent AS user_agent, event_time, received_day AS partition_day FROM page_views
+"""
+
+
 def bind_nested_columns(spark: SparkSession, folder: str) -> DataFrame:
     """Nested agent path and date partition of the page event table under standard names."""
     return A.bind_columns(
@@ -94,42 +108,104 @@ def bind_nested_columns(spark: SparkSession, folder: str) -> DataFrame:
 # --- filters, joins and aggregations -----------------------------------------------------
 
 
+REJECT_BLANK_AGENTS_SQL = f"SELECT * FROM tracks WHERE NOT {Q.UA_BLANK_SQL}"
+
+
 def reject_blank_agents(spark: SparkSession, folder: str) -> DataFrame:
     """Events whose agent is usable (not NULL, empty or whitespace only)."""
     return A.reject_blank_agents(tracks(spark, folder), "context_user_agent")
 
 
+ANTI_JOIN_KNOWN_SQL = """
+SELECT * FROM tracks t
+WHERE NOT EXISTS (SELECT 1 FROM device_lookup d WHERE d.user_agent = t.context_user_agent)
+"""
+
+
 def anti_join_known(spark: SparkSession, folder: str) -> DataFrame:
     """Events whose agent is not yet a lookup key."""
     return A.anti_join_known(tracks(spark, folder), device_lookup(spark, folder), "context_user_agent")
 
 
+DISTINCT_AGENTS_SQL = """
+SELECT context_user_agent AS user_agent, max(ts) AS last_seen_timestamp FROM tracks GROUP BY 1
+"""
+
+
 def distinct_agents(spark: SparkSession, folder: str) -> DataFrame:
     """Every distinct agent value (NULL and blanks included) with its latest event time."""
     return A.distinct_agents(tracks(spark, folder), "context_user_agent", "ts")
 
 
+HIGH_WATER_DAY_SQL = """
+SELECT CAST(max(last_seen_timestamp) AS DATE) AS high_water_day FROM device_lookup
+"""
+
+
 def high_water_day(spark: SparkSession, folder: str) -> DataFrame:
     """Calendar day of the lookup's newest last-seen time."""
     return A.high_water_day(device_lookup(spark, folder))
 
 
+CUTOFF_FILTER_SQL = """
+SELECT * FROM tracks
+WHERE (SELECT max(last_seen_timestamp) FROM device_lookup) IS NULL
+   OR received_at >= CAST(CAST((SELECT max(last_seen_timestamp) FROM device_lookup) AS DATE) AS TIMESTAMP)
+"""
+
+# Distinct usable agents that an incremental run would load.
+NEW_AGENTS_SQL = f"""
+SELECT context_user_agent AS user_agent, max(ts) AS last_seen_timestamp
+FROM ({CUTOFF_FILTER_SQL}) t
+WHERE NOT {Q.UA_BLANK_SQL}
+  AND NOT EXISTS (SELECT 1 FROM device_lookup d WHERE d.user_agent = t.context_user_agent)
+GROUP BY 1
+"""
+
+
 def cutoff_filter(spark: SparkSession, folder: str) -> DataFrame:
     """Events on or after the lookup's high-water day, by receipt time."""
     day = A.read_high_water_day(device_lookup(spark, folder))
     return A.cutoff_filter(tracks(spark, folder), day, "received_at")
 
 
+REFRESH_COUNTS_SQL = f"""
+SELECT count(*) AS agents, CAST(ceil(count(*) / 10000) AS BIGINT) AS batches FROM ({NEW_AGENTS_SQL})
+"""
+
+
 def refresh_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Agents an incremental run would load, and the batches they fill."""
     return A.refresh_counts(R.new_agents(tracks(spark, folder), device_lookup(spark, folder)))
 
 
+USABLE_AGENTS_SQL = f"""
+SELECT context_user_agent AS user_agent, max(ts) AS last_seen_timestamp
+FROM tracks WHERE NOT {Q.UA_BLANK_SQL} GROUP BY 1
+"""
+
+ORDER_BY_LAST_SEEN_SQL = f"""
+SELECT row_number() OVER (ORDER BY last_seen_timestamp ASC NULLS FIRST, user_agent) AS position,
+       user_agent, last_seen_timestamp
+FROM ({USABLE_AGENTS_SQL})
+"""
+
+
 def order_by_last_seen(spark: SparkSession, folder: str) -> DataFrame:
     """Usable agents numbered oldest last-seen first."""
     return A.order_by_last_seen(tracks_agents(spark, folder))
 
 
+ATTACH_LAST_SEEN_SQL = """
+WITH a AS (SELECT context_user_agent AS user_agent, max(ts) AS last_seen_timestamp
+           FROM tracks GROUP BY 1)
+SELECT d.user_agent, d.device_browser, d.device_browser_version, d.device_os,
+       d.device_os_version, d.device_brand, d.device_model, d.device_is_touch_capable,
+       d.is_bot, d.device_category, a.last_seen_timestamp
+FROM device_lookup d JOIN a ON d.user_agent = a.user_agent
+"""
+
+
 def attach_last_seen(spark: SparkSession, folder: str) -> DataFrame:
     """Stored attributes with each agent's current last-seen time from the events."""
     agents = A.distinct_agents(tracks(spark, folder), "context_user_agent", "ts")
@@ -286,3 +362,157 @@ def full_build_rows(spark: SparkSession, folder: str) -> DataFrame:
     """The full build of the event table, unwritten (for previews and comparisons)."""
     return R.full_refresh(tracks(spark, folder))
 
+
+
+# --- reports over events and the lookup -------------------------------------------------
+
+
+def dedupe_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Each message id once, at its first receipt."""
+    return Q.dedupe_events(tracks(spark, folder))
+
+
+def agent_activity_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return Q.agent_activity_summary(tracks(spark, folder))
+
+
+def new_agents_per_day(spark: SparkSession, folder: str) -> DataFrame:
+    return Q.new_agents_per_day(tracks(spark, folder))
+
+
+def future_dated_agents(spark: SparkSession, folder: str) -> DataFrame:
+    return Q.future_dated_agents(tracks(spark, folder))
+
+
+def stale_last_seen_report(spark: SparkSession, folder: str) -> DataFrame:
+    return Q.stale_last_seen_report(device_lookup(spark, folder), tracks(spark, folder))
+
+
+def unparsed_agent_report(spark: SparkSession, folder: str) -> DataFrame:
+    return Q.unparsed_agent_report(device_lookup(spark, folder), tracks(spark, folder))
+
+
+def validate_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    return Q.validate_lookup(device_lookup(spark, folder))
+
+
+def quarantine_bad_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Split events into clean and quarantined lanes; the quarantined rows with their reason."""
+    _, bad = Q.split_bad_events(tracks(spark, folder), work_path(spark, "quarantine"))
+    return spark.read.parquet(bad).select("id", "received_at", "reason")
+
+
+def enrich_events_with_device(spark: SparkSession, folder: str) -> DataFrame:
+    return Q.enrich_events(tracks(spark, folder), device_lookup(spark, folder))
+
+
+def device_category_daily_share(spark: SparkSession, folder: str) -> DataFrame:
+    return Q.device_category_daily_share(tracks(spark, folder), device_lookup(spark, folder))
+
+
+def browser_share_top10(spark: SparkSession, folder: str) -> DataFrame:
+    return Q.browser_share_top10(tracks(spark, folder), device_lookup(spark, folder))
+
+
+def bot_traffic_daily(spark: SparkSession, folder: str) -> DataFrame:
+    return Q.bot_traffic_daily(tracks(spark, folder), device_lookup(spark, folder))
+
+
+def browser_version_adoption_daily(spark: SparkSession, folder: str) -> DataFrame:
+    return Q.browser_version_adoption_daily(tracks(spark, folder), device_lookup(spark, folder))
+
+
+def agents_missed_by_cutoff(spark: SparkSession, folder: str) -> DataFrame:
+    return Q.agents_missed_by_cutoff(tracks(spark, folder), device_lookup(spark, folder))
+
+
+def agent_variants_report(spark: SparkSession, folder: str) -> DataFrame:
+    return Q.agent_variants_report(tracks(spark, folder))
+
+
+def approx_distinct_agents_daily(spark: SparkSession, folder: str) -> DataFrame:
+    return Q.approx_distinct_agents_daily(tracks(spark, folder))
+
+
+def approx_top_agents(spark: SparkSession, folder: str) -> DataFrame:
+    return Q.approx_top_agents(tracks(spark, folder))
+
+
+def parse_event_agents(spark: SparkSession, folder: str) -> DataFrame:
+    return Q.parse_event_agents(tracks(spark, folder))
+
+
+def reparse_diff(spark: SparkSession, folder: str) -> DataFrame:
+    return Q.reparse_diff(device_lookup(spark, folder))
+
+
+def learn_category_for_other_agents(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted categories for agents of the events and the stored lookup that the rules
+    leave Unknown."""
+    agents = tracks_agents(spark, folder).select("user_agent").unionByName(
+        device_lookup(spark, folder).select("user_agent")
+    )
+    return ML.learn_category_for_unknown(agents)
+
+
+# --- scheduler runs -------------------------------------------------------------------------
+
+
+def trigger_run_schedule(spark: SparkSession, folder: str) -> DataFrame:
+    return SCH.trigger_run_schedule(trigger_messages(spark, folder))
+
+
+def scheduled_refresh_replay(spark: SparkSession, folder: str) -> DataFrame:
+    """Replay every scheduled delivery as an incremental run over the stored lookup."""
+    table, location = scratch_destination(spark, "replay")
+    S.bootstrap_destination(spark, table, location)
+    start = device_lookup(spark, folder).withColumn("loaded_by", F.lit(None).cast("string"))
+    start.write.format("parquet").saveAsTable(table)
+    return SCH.replay_runs(
+        spark, tracks(spark, folder), trigger_messages(spark, folder), table, work_path(spark, "replay")
+    )
+
+
+# --- streaming ------------------------------------------------------------------------------
+
+
+def stream_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the event table into a missing lookup; the table afterwards."""
+    table, location = scratch_destination(spark, "stream")
+    S.bootstrap_destination(spark, table, location)
+    ST.stream_lookup(spark, ST.event_stream(spark, folder), table, work_path(spark, "stream-ckpt"))
+    if not spark.catalog.tableExists(table):
+        return spark.createDataFrame([], S.LOOKUP_SCHEMA)
+    return read_table(spark, table)
+
+
+def stream_enrich_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream events through the lookup enrichment into a Parquet sink; the sink's rows."""
+    return ST.stream_enrich_events(
+        spark,
+        ST.event_stream(spark, folder),
+        device_lookup(spark, folder),
+        work_path(spark, "enriched"),
+        work_path(spark, "enriched-ckpt"),
+    )
+
+
+STREAM_CATEGORY_COUNTS_SQL = f"""
+WITH c AS ({Q.CHOSEN_LOOKUP_SQL})
+SELECT date_trunc('hour', t.ts) AS window_start,
+       date_trunc('hour', t.ts) + INTERVAL 1 HOUR AS window_end,
+       coalesce(c.device_category, 'Unknown') AS device_category, count(*) AS events
+FROM tracks t LEFT JOIN c ON t.context_user_agent = c.user_agent
+WHERE t.ts IS NOT NULL GROUP BY 1, 2, 3
+"""
+
+
+def stream_category_counts_windowed(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly event counts per device category over the event stream."""
+    return ST.stream_category_counts(
+        spark,
+        ST.event_stream(spark, folder),
+        device_lookup(spark, folder),
+        work_path(spark, "windows"),
+        work_path(spark, "windows-ckpt"),
+    )

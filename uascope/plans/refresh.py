@@ -83,6 +83,13 @@ def new_agents(
     (backfill and repair runs) every usable agent the lookup lacks is taken.
     """
     day = read_high_water_day(lookup) if use_cutoff and source.partition_col else None
+    return agents_since(events, lookup, day, source)
+
+
+def agents_since(
+    events: DataFrame, lookup: DataFrame, day: dt.date | None, source: EventSource = TRACKS
+) -> DataFrame:
+    """Usable agents with events received on or after ``day`` (all, if None) that the lookup lacks."""
     return unseen_agents(agent_set(events, source, day), lookup)
 
 
@@ -181,18 +188,61 @@ def refresh_lookup(
     namespace_location: str | None = None,
     use_cutoff: bool = True,
     batch_size: int = BATCH_SIZE,
+    manifest: str | None = None,
 ) -> RunResult:
     """The scheduled run: bootstrap the destination, then a full build when the table is
-    missing or an incremental one when it exists, appended in a single write."""
+    missing or an incremental one when it exists, appended in a single write.
+
+    With ``manifest`` (a folder in the shared storage) the run first records its cutoff
+    day there, so an interrupted run can be finished later by ``resume_refresh`` with the
+    same cutoff.
+    """
     boot = bootstrap_destination(spark, table, namespace_location)
     if boot.table_exists:
-        agents = new_agents(events, spark.table(table), source, use_cutoff)
+        lookup = spark.table(table)
+        day = read_high_water_day(lookup) if use_cutoff and source.partition_col else None
+        if manifest is not None:
+            write_run_manifest(spark, manifest, table, day)
+        agents = agents_since(events, lookup, day, source)
     else:
+        if manifest is not None:
+            write_run_manifest(spark, manifest, table, None)
         agents = agent_set(events, source)
     n, batches, rows = load_agents(spark, agents, table, APPEND, batch_size)
     return RunResult(boot.mode, boot.namespace_created, n, batches, rows)
 
 
+def write_run_manifest(spark: SparkSession, path: str, table: str, cutoff: dt.date | None) -> None:
+    """Record a run's destination and cutoff day as a one-row JSON file in shared storage."""
+    spark.createDataFrame([(table, cutoff)], "table string, cutoff_day date").coalesce(1).write.mode(
+        "errorifexists"
+    ).json(path)
+
+
+def read_run_manifest(spark: SparkSession, path: str) -> tuple[str, dt.date | None]:
+    row = spark.read.schema("table string, cutoff_day date").json(path).first()
+    return row["table"], row["cutoff_day"]
+
+
+def resume_refresh(
+    spark: SparkSession,
+    events: DataFrame,
+    manifest: str,
+    source: EventSource = TRACKS,
+    batch_size: int = BATCH_SIZE,
+) -> RunResult:
+    """Finish a run that stopped after some of its rows were committed.
+
+    The run's own cutoff day is read back from its manifest (not recomputed from the
+    table, whose newest rows may now be later), and the agents the table already holds are
+    skipped, so no agent is lost and none is loaded twice.
+    """
+    table, day = read_run_manifest(spark, manifest)
+    agents = agents_since(events, spark.table(table), day, source)
+    n, batches, rows = load_agents(spark, agents, table, APPEND, batch_size)
+    return RunResult("resume", False, n, batches, rows)
+
+
 def write_agent_files(
     spark: SparkSession, agents: DataFrame, path: str, batch_size: int = BATCH_SIZE
 ) -> int:

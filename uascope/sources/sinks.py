@@ -159,3 +159,8 @@ def read_csv_lookup(spark: SparkSession, path: str) -> DataFrame:
     """Read staged lookup CSV with the lookup schema: the header is skipped, quoted newlines
     stay in their field and version texts such as 10.10 stay text."""
     return spark.read.schema(LOOKUP_SCHEMA).options(**CSV_OPTIONS).csv(path).select(*LOOKUP_COLUMNS)
+
+
+def load_csv(spark: SparkSession, path: str, table: str, mode: str = APPEND, batch_size: int = BATCH_SIZE) -> None:
+    """Load staged lookup CSV files into ``table`` by write mode, with the lookup schema."""
+    write_lookup(read_csv_lookup(spark, path), table, mode, batch_size)
