@@ -12,7 +12,6 @@ from pyspark.sql.window import Window
 from uascope.functions.text import is_usable
 from uascope.plans.refresh import EventSource, TRACKS, lookup_rows
 from uascope.schema import LOOKUP_COLUMNS
-from uascope.session import ensure_checkpoint_dir
 
 TRIGGER_RUN_SCHEDULE_SQL = """
 SELECT message_id, min(publish_time) AS publish_time, min(delivered_at) AS first_delivered_at,
@@ -99,7 +98,6 @@ def replay_runs(
     rows were already below an earlier, lower cutoff), so each run reads only its own slice
     of the pre-aggregated events, stored partitioned by run.
     """
-    ensure_checkpoint_dir(spark)
     schedule = trigger_run_schedule(triggers).orderBy("run_no").select("message_id", "first_delivered_at")
     runs = [(r["message_id"], r["first_delivered_at"]) for r in schedule.collect()]
     slices = f"{work_folder}/visible"
@@ -107,10 +105,14 @@ def replay_runs(
     if "loaded_by" not in spark.table(table).columns:
         raise ValueError(f"{table} needs a loaded_by column to record replayed runs")
     high = spark.table(table).agg(F.max("last_seen_timestamp")).first()[0]
-    # Runs that received anything (partition discovery; bounded by the number of runs).
-    active = {r["run"] for r in spark.read.parquet(slices).select("run").distinct().collect()}
+    # Latest receipt day per run (one row per run): a run whose slice ends before the
+    # current cutoff day cannot load anything and is skipped without a job.
+    last_day = {
+        r["run"]: r["day"]
+        for r in spark.read.parquet(slices).groupBy("run").agg(F.max("day").alias("day")).collect()
+    }
     for run_no, (message_id, _) in enumerate(runs, start=1):
-        if run_no not in active:
+        if run_no not in last_day or (high is not None and last_day[run_no] < high.date()):
             continue
         part = spark.read.parquet(f"{slices}/run={run_no}")
         if high is not None:
@@ -121,14 +123,14 @@ def replay_runs(
             agents.join(known, F.col("user_agent") == F.col("__known"), "left_outer")
             .where(F.col("__known").isNull())
             .drop("__known")
-            .checkpoint(eager=True)
         )
-        stats = fresh.agg(F.count(F.lit(1)), F.max("last_seen_timestamp")).first()
-        if stats[0] == 0:
-            continue
         rows = lookup_rows(fresh).withColumn("loaded_by", F.lit(message_id))
         rows.write.mode("append").format("parquet").saveAsTable(table)
-        if stats[1] is not None and (high is None or stats[1] > high):
-            high = stats[1]
+        # The run's own rows, read back after its commit, move the next cutoff.
+        newest = spark.table(table).where(F.col("loaded_by") == message_id).agg(
+            F.max("last_seen_timestamp")
+        ).first()[0]
+        if newest is not None and (high is None or newest > high):
+            high = newest
     return spark.table(table).select(*LOOKUP_COLUMNS, "loaded_by")
 

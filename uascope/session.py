@@ -69,4 +69,5 @@ def work_path(spark: SparkSession, label: str) -> str:
 
 def unique_name(prefix: str) -> str:
     """A catalog-safe unique identifier, for scratch namespaces and tables."""
-    return f"{prefix}_{uuid.uuid4().hex[:12]}"
+    safe = "".join(ch if ch.isalnum() or ch == "_" else "_" for ch in prefix)
+    return f"{safe}_{uuid.uuid4().hex[:12]}"
