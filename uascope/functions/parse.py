@@ -192,6 +192,18 @@ def parse_columns(df: DataFrame, ua_col: str = "user_agent", only: Sequence[str]
     return out.drop(*[c for c in staged.columns if c.startswith(_T)])
 
 
+def spread_for_parsing(df: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Spread a set of distinct agents over the cluster's cores before parsing.
+
+    Parsing costs CPU per string rather than per byte: an agent set of a few megabytes
+    would become a single task after adaptive coalescing.  A round-robin repartition to an
+    explicit count (a shuffle of the distinct agents only, never of events) keeps every
+    core busy.
+    """
+    n = partitions or df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(max(1, n))
+
+
 def parse_agents(df: DataFrame, ua_col: str = "user_agent") -> DataFrame:
     """Apply every attribute extraction to each row of an agent table (narrow; no shuffle)."""
     return parse_columns(df, ua_col)

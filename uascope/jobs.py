@@ -48,6 +48,11 @@ def tracks_agents(spark: SparkSession, folder: str) -> DataFrame:
     return R.agent_set(tracks(spark, folder))
 
 
+def agent_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct usable agent strings of the event table, spread over all cores for parsing."""
+    return P.spread_for_parsing(tracks_agents(spark, folder).select("user_agent"))
+
+
 def scratch_destination(spark: SparkSession, label: str) -> tuple[str, str]:
     """A fresh destination table name in a namespace that does not exist yet, and the
     namespace's location in the shared folder."""
@@ -216,31 +221,31 @@ def attach_last_seen(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def extract_browser(spark: SparkSession, folder: str) -> DataFrame:
-    return P.extract_browser(tracks_agents(spark, folder).select("user_agent"))
+    return P.extract_browser(agent_strings(spark, folder))
 
 
 def extract_os(spark: SparkSession, folder: str) -> DataFrame:
-    return P.extract_os(tracks_agents(spark, folder).select("user_agent"))
+    return P.extract_os(agent_strings(spark, folder))
 
 
 def extract_device(spark: SparkSession, folder: str) -> DataFrame:
-    return P.extract_device(tracks_agents(spark, folder).select("user_agent"))
+    return P.extract_device(agent_strings(spark, folder))
 
 
 def flag_touch(spark: SparkSession, folder: str) -> DataFrame:
-    return P.flag_touch(tracks_agents(spark, folder).select("user_agent"))
+    return P.flag_touch(agent_strings(spark, folder))
 
 
 def flag_bot(spark: SparkSession, folder: str) -> DataFrame:
-    return P.flag_bot(tracks_agents(spark, folder).select("user_agent"))
+    return P.flag_bot(agent_strings(spark, folder))
 
 
 def classify_device(spark: SparkSession, folder: str) -> DataFrame:
-    return P.classify_device(tracks_agents(spark, folder).select("user_agent"))
+    return P.classify_device(agent_strings(spark, folder))
 
 
 def parse_agents(spark: SparkSession, folder: str) -> DataFrame:
-    return P.parse_agents(tracks_agents(spark, folder).select("user_agent"))
+    return P.parse_agents(agent_strings(spark, folder))
 
 
 # --- builds and writes ----------------------------------------------------------------

@@ -15,7 +15,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from uascope.functions.parse import classify_device
+from uascope.functions.parse import classify_device, spread_for_parsing
 from uascope.schema import UNKNOWN
 
 NUM_FEATURES = 1 << 18
@@ -41,7 +41,7 @@ def category_pipeline(smoothing: float = 0.5) -> Pipeline:
 
 def labelled_agents(agents: DataFrame) -> DataFrame:
     """Distinct agents with the rules' category (``user_agent`` column in, two columns out)."""
-    return classify_device(agents.select("user_agent").distinct(), "user_agent")
+    return classify_device(spread_for_parsing(agents.select("user_agent").distinct()), "user_agent")
 
 
 def train_category_model(labelled: DataFrame) -> PipelineModel:

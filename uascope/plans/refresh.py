@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from uascope.functions.parse import parse_agents
+from uascope.functions.parse import parse_agents, spread_for_parsing
 from uascope.operators.agents import (
     bind_columns,
     cutoff_condition,
@@ -60,8 +60,14 @@ def agent_set(events: DataFrame, source: EventSource = TRACKS, day: dt.date | No
     return distinct_agents(reject_blank_agents(bound), "user_agent", "event_time")
 
 
-def lookup_rows(agents: DataFrame) -> DataFrame:
-    """Parse an agent set into lookup rows in table order."""
+def lookup_rows(agents: DataFrame, spread: bool = True) -> DataFrame:
+    """Parse an agent set into lookup rows in table order.
+
+    With ``spread`` the agents are first spread over all cores; a caller that has laid the
+    agents out on purpose (the bounded file layout) passes False to keep that layout.
+    """
+    if spread:
+        agents = spread_for_parsing(agents)
     return parse_agents(agents, "user_agent").select(*LOOKUP_COLUMNS)
 
 
@@ -141,7 +147,8 @@ def merge_last_seen(events: DataFrame, lookup: DataFrame, source: EventSource =
 
 def reparse(lookup: DataFrame) -> DataFrame:
     """Recompute every stored row's attributes from its key; keys, times and row count stay."""
-    return parse_agents(lookup.select("user_agent", "last_seen_timestamp")).select(*LOOKUP_COLUMNS)
+    rows = spread_for_parsing(lookup.select("user_agent", "last_seen_timestamp"))
+    return parse_agents(rows).select(*LOOKUP_COLUMNS)
 
 
 @dataclass(frozen=True)
@@ -174,7 +181,7 @@ def load_agents(
     batches = math.ceil(n / batch_size)
     if n == 0:
         return 0, 0, None
-    rows = lookup_rows(bounded_layout(staged, n, batch_size))
+    rows = lookup_rows(bounded_layout(staged, n, batch_size), spread=False)
     write_lookup(rows, table, mode, batch_size)
     return n, batches, lookup_rows(staged)
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from uascope.functions.parse import parse_agents
+from uascope.functions.parse import parse_agents, spread_for_parsing
 from uascope.functions.text import (
     BLANK_PATTERN,
     is_padded,
@@ -587,7 +587,7 @@ def parse_event_agents(events: DataFrame, **skew) -> DataFrame:
     rule chain on every event; hot agents go through a bounded broadcast.
     """
     agents = events.where(is_usable(UA)).select(F.col(UA).alias("__key")).distinct()
-    parsed = parse_agents(agents, "__key")
+    parsed = parse_agents(spread_for_parsing(agents), "__key")
     joined = split_hot_join(events, parsed, UA, "__key", "left", **skew)
     return joined.select("id", "received_at", UA, *ATTRIBUTES)
 
@@ -596,7 +596,7 @@ def reparse_diff(lookup: DataFrame) -> DataFrame:
     """Stored attributes that a fresh parse under the current rules would change, one row
     per (stored row, column) that differs, with both values as text."""
     rows = lookup.select("user_agent", *ATTRIBUTES).distinct()
-    fresh = parse_agents(rows.select("user_agent").distinct(), "user_agent").select(
+    fresh = parse_agents(spread_for_parsing(rows.select("user_agent").distinct()), "user_agent").select(
         "user_agent", *[F.col(a).alias("__new_" + a) for a in ATTRIBUTES]
     )
     both = rows.join(fresh, "user_agent")
