@@ -102,6 +102,14 @@ def test_split_hot_join_equals_plain_join(spark, small):
     assert split.count() == events.count()
 
 
+def test_split_anti_join_equals_plain_anti_join(spark, odd):
+    events = jobs.tracks(spark, odd)
+    lookup = jobs.device_lookup(spark, odd)
+    split = jobs.A.anti_join_known(events, lookup, "context_user_agent", min_hot_rows=3, max_hot_keys=50)
+    plain = jobs.A.anti_join_known(events, lookup, "context_user_agent", min_hot_rows=10**12)
+    assert sorted(split.collect()) == sorted(plain.collect())
+
+
 def test_parse_event_agents_blank_rows_get_nulls(spark, odd):
     df = jobs.parse_event_agents(spark, odd)
     assert df.count() == jobs.tracks(spark, odd).count()

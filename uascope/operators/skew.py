@@ -50,6 +50,10 @@ def split_hot_join(
 ) -> DataFrame:
     """Join ``facts`` to ``dim`` (one row per ``dim_key``) with hot keys split off.
 
+    ``how`` is a join type driven by the fact rows ('left', 'inner', 'left_anti',
+    'left_semi'); each fact row is decided by its own key alone, so splitting the rows by
+    key cannot change the result.
+
     Rows of hot keys join a broadcast of at most ``max_hot_keys`` dimension rows, so they
     are never shuffled; all other rows use an ordinary shuffle join, where adaptive
     execution may still pick a broadcast when the measured dimension is small.

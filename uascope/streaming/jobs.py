@@ -110,30 +110,29 @@ def stream_category_counts(
 ) -> DataFrame:
     """Hourly event counts per device category by event time, with a watermark.
 
+    The stream keeps one count per (window, agent) in its state store: a stateful
+    aggregation that combines a heavy agent's rows map-side, with no join of raw events.
     Window state lives in the checkpoint; the watermark trails the largest event time by
-    ``watermark`` and drops rows older than that, which bounds the state.  Counts are
-    emitted in update mode into per-micro-batch folders (overwritten on replay); the
-    current count of a window is its row from the latest micro-batch.
+    ``watermark``, drops rows older than that and lets old windows leave the state.
+    Counts are emitted in update mode into per-micro-batch folders (overwritten on
+    replay).  Reading the sink takes each (window, agent)'s latest count and labels it
+    with the category of the lookup row chosen for the agent ('Unknown' for none).
     """
-    cats = agent_categories(lookup)
     # Watermarks need an instant: read the zone-less event time as UTC, independent of the
     # session time zone, and turn window bounds back into zone-less times the same way.
     instant = F.timestamp_micros(F.expr(f"timestampdiff(MICROSECOND, {_EPOCH}, ts)"))
     timed = (
         events.where(F.col("ts").isNotNull())
-        .select(F.col("context_user_agent"), instant.alias("event_time"))
+        .select(F.col("context_user_agent").alias("user_agent"), instant.alias("event_time"))
         .withWatermark("event_time", watermark)
     )
-    labelled = timed.join(cats, F.col("context_user_agent") == F.col("__key"), "left").select(
-        "event_time", F.coalesce("device_category", F.lit(UNKNOWN)).alias("device_category")
-    )
-    counts = labelled.groupBy(F.window("event_time", window).alias("w"), "device_category").agg(
+    counts = timed.groupBy(F.window("event_time", window).alias("w"), "user_agent").agg(
         F.count(F.lit(1)).alias("events")
     )
     flat = counts.select(
         _zoneless(F.col("w.start")).alias("window_start"),
         _zoneless(F.col("w.end")).alias("window_end"),
-        "device_category",
+        "user_agent",
         "events",
     )
 
@@ -141,15 +140,19 @@ def stream_category_counts(
         batch.write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
 
     _run(flat.writeStream.outputMode("update").foreachBatch(write), checkpoint)
-    return latest_window_counts(spark.read.parquet(sink))
+    return category_window_counts(spark.read.parquet(sink), lookup)
 
 
-def latest_window_counts(emitted: DataFrame) -> DataFrame:
-    """The latest emitted count of each (window, category)."""
-    newest = Window.partitionBy("window_start", "device_category").orderBy(F.desc("batch_id"))
-    return (
-        emitted.withColumn("__r", F.row_number().over(newest))
-        .where(F.col("__r") == 1)
-        .select("window_start", "window_end", "device_category", "events")
-    )
+def category_window_counts(emitted: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Per (window, category) totals from the latest emitted count of each (window, agent).
 
+    The join sees one row per window and agent, never raw events.
+    """
+    newest = Window.partitionBy("window_start", "user_agent").orderBy(F.desc("batch_id"))
+    latest = emitted.withColumn("__r", F.row_number().over(newest)).where(F.col("__r") == 1)
+    labelled = latest.join(
+        agent_categories(lookup), F.col("user_agent") == F.col("__key"), "left"
+    ).withColumn("device_category", F.coalesce("device_category", F.lit(UNKNOWN)))
+    return labelled.groupBy("window_start", "window_end", "device_category").agg(
+        F.sum("events").alias("events")
+    )
