@@ -4,6 +4,7 @@ import os
 import shutil
 import tempfile
 
+from helpers import rows_of
 from pyspark.sql import functions as F
 
 from uascope import jobs
@@ -98,7 +99,7 @@ def test_split_hot_join_equals_plain_join(spark, small):
     lookup = jobs.device_lookup(spark, small)
     split = reports.enrich_events(events, lookup, min_hot_rows=5, max_hot_keys=10)
     plain = reports.enrich_events(events, lookup, min_hot_rows=10**12)
-    assert sorted(split.collect()) == sorted(plain.collect())
+    assert rows_of(split) == rows_of(plain)
     assert split.count() == events.count()
 
 
@@ -107,7 +108,7 @@ def test_split_anti_join_equals_plain_anti_join(spark, odd):
     lookup = jobs.device_lookup(spark, odd)
     split = jobs.A.anti_join_known(events, lookup, "context_user_agent", min_hot_rows=3, max_hot_keys=50)
     plain = jobs.A.anti_join_known(events, lookup, "context_user_agent", min_hot_rows=10**12)
-    assert sorted(split.collect()) == sorted(plain.collect())
+    assert rows_of(split) == rows_of(plain)
 
 
 def test_parse_event_agents_blank_rows_get_nulls(spark, odd):
