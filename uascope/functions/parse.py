@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -154,9 +155,17 @@ def device_category(ua: Column, os: Column, bot: Column) -> Column:
 _T = "__ua_"
 
 
-def _raw_stage(df: DataFrame, ua: Column) -> DataFrame:
-    return df.withColumns(
-        {
+def _expressions(ua_col: str) -> tuple[dict[str, Column], dict[str, Column]]:
+    """The raw-token and derived attribute expressions for one agent column.
+
+    Building the rule chains takes thousands of calls into the JVM, so the finished
+    expressions are kept per Spark application and agent column and reused by every plan.
+    """
+    sc = SparkContext._active_spark_context
+    key = (sc.applicationId if sc is not None else None, ua_col)
+    if key not in _EXPRESSIONS:
+        ua = F.col(ua_col)
+        raw = {
             _T + "br": browser_family(ua),
             _T + "brv": browser_version(ua),
             _T + "os": os_family(ua),
@@ -164,32 +173,39 @@ def _raw_stage(df: DataFrame, ua: Column) -> DataFrame:
             _T + "bot": is_bot(ua),
             _T + "am": android_model(ua),
         }
-    )
+        os, bot, model = F.col(_T + "os"), F.col(_T + "bot"), F.col(_T + "am")
+        derived = {
+            "device_browser": F.col(_T + "br"),
+            "device_browser_version": F.col(_T + "brv"),
+            "device_os": os,
+            "device_os_version": F.col(_T + "osv"),
+            "device_brand": device_brand(ua, os, model),
+            "device_model": device_model(ua, os, model),
+            "device_is_touch_capable": touch_capable(ua, os),
+            "is_bot": bot,
+            "device_category": device_category(ua, os, bot),
+        }
+        cleaned = {c: fill_unknown_column(c, e).alias(c) for c, e in derived.items()}
+        _EXPRESSIONS[key] = (raw, cleaned)
+    return _EXPRESSIONS[key]
+
+
+_EXPRESSIONS: dict[tuple[str | None, str], tuple[dict[str, Column], dict[str, Column]]] = {}
 
 
 def parse_columns(df: DataFrame, ua_col: str = "user_agent", only: Sequence[str] | None = None) -> DataFrame:
     """Add the nine cleaned lookup attributes (or the subset ``only``) parsed from ``ua_col``.
 
     Attributes depend on the string alone.  Text attributes are never NULL or blank
-    ('Unknown' when missing) and flags are never NULL.
+    ('Unknown' when missing) and flags are never NULL.  Two projections: raw tokens first
+    (browser, OS, crawler flag, Android model), then the attributes derived from them, so
+    a shared result such as the OS family is evaluated once per row.
     """
-    ua = F.col(ua_col)
-    staged = _raw_stage(df, ua)
-    os, bot, model = F.col(_T + "os"), F.col(_T + "bot"), F.col(_T + "am")
-    derived = {
-        "device_browser": F.col(_T + "br"),
-        "device_browser_version": F.col(_T + "brv"),
-        "device_os": os,
-        "device_os_version": F.col(_T + "osv"),
-        "device_brand": device_brand(ua, os, model),
-        "device_model": device_model(ua, os, model),
-        "device_is_touch_capable": touch_capable(ua, os),
-        "is_bot": bot,
-        "device_category": device_category(ua, os, bot),
-    }
+    raw, cleaned = _expressions(ua_col)
     wanted = list(ATTRIBUTES) if only is None else list(only)
-    out = staged.withColumns({c: fill_unknown_column(c, derived[c]) for c in wanted})
-    return out.drop(*[c for c in staged.columns if c.startswith(_T)])
+    keep = [c for c in df.columns if c not in wanted]
+    staged = df.select(*keep, *[e.alias(name) for name, e in raw.items()])
+    return staged.select(*keep, *[cleaned[c] for c in wanted])
 
 
 def spread_for_parsing(df: DataFrame, partitions: int | None = None) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -124,12 +124,13 @@ def replay_runs(
             .where(F.col("__known").isNull())
             .drop("__known")
         )
-        rows = lookup_rows(fresh).withColumn("loaded_by", F.lit(message_id))
+        # The run's count and newest time are observed while its rows are written, so the
+        # next cutoff needs no extra pass over the table.
+        seen = Observation(f"run_{run_no}")
+        rows = lookup_rows(fresh, spread=False).withColumn("loaded_by", F.lit(message_id))
+        rows = rows.observe(seen, F.max("last_seen_timestamp").alias("newest"))
         rows.write.mode("append").format("parquet").saveAsTable(table)
-        # The run's own rows, read back after its commit, move the next cutoff.
-        newest = spark.table(table).where(F.col("loaded_by") == message_id).agg(
-            F.max("last_seen_timestamp")
-        ).first()[0]
+        newest = seen.get["newest"]
         if newest is not None and (high is None or newest > high):
             high = newest
     return spark.table(table).select(*LOOKUP_COLUMNS, "loaded_by")
