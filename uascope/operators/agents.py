@@ -82,10 +82,6 @@ def read_high_water_day(lookup: DataFrame) -> dt.date | None:
     return high_water_day(lookup).first()["high_water_day"]
 
 
-def day_start(day: dt.date) -> dt.datetime:
-    return dt.datetime(day.year, day.month, day.day)
-
-
 def cutoff_condition(partition: Column, day: dt.date | None, partition_is_date: bool = False) -> Column:
     """Partition day on or after ``day``; everything passes when there is no cutoff.
 
@@ -94,7 +90,8 @@ def cutoff_condition(partition: Column, day: dt.date | None, partition_is_date:
     """
     if day is None:
         return F.lit(True)
-    bound = F.lit(day) if partition_is_date else F.lit(day_start(day)).cast("timestamp_ntz")
+    # A text literal cast to a zone-less time: no time zone of the driver or session applies.
+    bound = F.lit(day) if partition_is_date else F.lit(f"{day.isoformat()} 00:00:00").cast("timestamp_ntz")
     return partition >= bound
 
 
