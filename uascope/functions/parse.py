@@ -25,10 +25,21 @@ def _crawler_token_match(ua: Column) -> Column:
     return ua.rlike(R.CRAWLER_TOKEN) & ~name.isin(*R.NOT_CRAWLERS)
 
 
+def _hinted(ua: Column, hints: Sequence[str], test: Column) -> Column:
+    """``test`` guarded by a substring check on the lower-cased string (evaluated first)."""
+    if not hints:
+        return test
+    lowered = F.lower(ua)
+    present = None
+    for h in hints:
+        present = lowered.contains(h) if present is None else present | lowered.contains(h)
+    return present & test
+
+
 def _matches(ua: Column, rule: R.Rule) -> Column:
     if rule.pattern == R.CRAWLER_TOKEN:
-        return _crawler_token_match(ua)
-    return ua.rlike(rule.pattern)
+        return _hinted(ua, rule.hints, _crawler_token_match(ua))
+    return _hinted(ua, rule.hints, ua.rlike(rule.pattern))
 
 
 def _extract(ua: Column, pattern: str, group: int) -> Column:
@@ -36,10 +47,20 @@ def _extract(ua: Column, pattern: str, group: int) -> Column:
     return F.nullif(F.regexp_extract(ua, pattern, group), F.lit(""))
 
 
-def _first_match(ua: Column, rules: Sequence[R.Rule], value, default) -> Column:
+def rule_index(ua: Column, rules: Sequence[R.Rule]) -> Column:
+    """Position of the first rule whose pattern matches, or NULL: the one place a chain's
+    patterns are tested, so families and versions only run the winning rule's pattern."""
     expr = None
-    for rule in rules:
+    for i, rule in enumerate(rules):
         cond = _matches(ua, rule)
+        expr = F.when(cond, F.lit(i)) if expr is None else expr.when(cond, F.lit(i))
+    return expr
+
+
+def _by_index(index: Column, rules: Sequence[R.Rule], value, default: Column) -> Column:
+    expr = None
+    for i, rule in enumerate(rules):
+        cond = index == F.lit(i)
         expr = F.when(cond, value(rule)) if expr is None else expr.when(cond, value(rule))
     return expr.otherwise(default)
 
@@ -56,16 +77,12 @@ def _version(ua: Column, rule: R.Rule) -> Column:
     return _extract(ua, rule.pattern, rule.version_group)
 
 
-def browser_family(ua: Column, rules: Sequence[R.Rule] = R.BROWSER_RULES) -> Column:
-    return _first_match(ua, rules, lambda r: _family(ua, r), F.lit(R.BROWSER_DEFAULT))
-
-
-def browser_version(ua: Column, rules: Sequence[R.Rule] = R.BROWSER_RULES) -> Column:
-    return _first_match(ua, rules, lambda r: _version(ua, r), F.lit(None).cast("string"))
+def family_of(ua: Column, index: Column, rules: Sequence[R.Rule], default: str) -> Column:
+    return _by_index(index, rules, lambda r: _family(ua, r), F.lit(default))
 
 
-def os_family(ua: Column, rules: Sequence[R.Rule] = R.OS_RULES) -> Column:
-    return _first_match(ua, rules, lambda r: _family(ua, r), F.lit(R.OS_DEFAULT))
+def version_of(ua: Column, index: Column, rules: Sequence[R.Rule]) -> Column:
+    return _by_index(index, rules, lambda r: _version(ua, r), F.lit(None).cast("string"))
 
 
 def _os_version_value(ua: Column, rule: R.Rule) -> Column:
@@ -80,15 +97,36 @@ def _os_version_value(ua: Column, rule: R.Rule) -> Column:
     return v
 
 
+def os_version_of(ua: Column, index: Column, rules: Sequence[R.Rule] = R.OS_RULES) -> Column:
+    return _by_index(index, rules, lambda r: _os_version_value(ua, r), F.lit(None).cast("string"))
+
+
+def crawler_of(index: Column, rules: Sequence[R.Rule] = R.BROWSER_RULES) -> Column:
+    """Crawler flag: the winning browser rule is a crawler rule (a product name ending in
+    bot, spider or crawler, or a compatible comment with a URL)."""
+    crawlers = [i for i, r in enumerate(rules) if r.crawler]
+    return F.coalesce(index.isin(*crawlers), F.lit(False))
+
+
+def browser_family(ua: Column, rules: Sequence[R.Rule] = R.BROWSER_RULES) -> Column:
+    return family_of(ua, rule_index(ua, rules), rules, R.BROWSER_DEFAULT)
+
+
+def browser_version(ua: Column, rules: Sequence[R.Rule] = R.BROWSER_RULES) -> Column:
+    return version_of(ua, rule_index(ua, rules), rules)
+
+
+def os_family(ua: Column, rules: Sequence[R.Rule] = R.OS_RULES) -> Column:
+    return family_of(ua, rule_index(ua, rules), rules, R.OS_DEFAULT)
+
+
 def os_version(ua: Column, rules: Sequence[R.Rule] = R.OS_RULES) -> Column:
-    return _first_match(
-        ua, rules, lambda r: _os_version_value(ua, r), F.lit(None).cast("string")
-    )
+    return os_version_of(ua, rule_index(ua, rules), rules)
 
 
 def is_bot(ua: Column) -> Column:
-    """Crawler flag: a product name ending in bot/spider/crawler, or a compatible-URL comment."""
-    return _crawler_token_match(ua) | ua.rlike(R.CRAWLER_COMPATIBLE)
+    """Crawler flag computed on its own (see ``crawler_of``)."""
+    return crawler_of(rule_index(ua, R.BROWSER_RULES[:2]), R.BROWSER_RULES[:2])
 
 
 def android_model(ua: Column) -> Column:
@@ -107,35 +145,35 @@ def brand_of_model(model: Column, brands: Sequence[tuple[str, str]] = R.MODEL_BR
     return expr.otherwise(maker)
 
 
-def _apple_chain(ua: Column, value) -> Column:
-    expr = None
-    for pattern, model in R.APPLE_DEVICES:
-        cond = ua.rlike(pattern)
-        expr = F.when(cond, value(model)) if expr is None else expr.when(cond, value(model))
-    return expr
+def apple_index(ua: Column) -> Column:
+    """Position of the Apple device token in the string (iPhone, iPad, iPod, Mac), or NULL."""
+    return rule_index(ua, R.APPLE_DEVICES)
 
 
-def device_brand(ua: Column, os: Column, model: Column) -> Column:
-    return _apple_chain(ua, lambda _m: F.lit(R.APPLE_BRAND)).when(
+def device_brand(apple: Column, os: Column, model: Column) -> Column:
+    return F.when(apple.isNotNull(), F.lit(R.APPLE_BRAND)).when(
         (os == "Android") & model.isNotNull(), brand_of_model(model)
     )
 
 
-def device_model(ua: Column, os: Column, model: Column) -> Column:
-    return _apple_chain(ua, F.lit).when(os == "Android", model)
+def device_model(apple: Column, os: Column, model: Column) -> Column:
+    models = F.array(*[F.lit(r.family) for r in R.APPLE_DEVICES])
+    return F.when(apple.isNotNull(), F.element_at(models, apple + F.lit(1))).when(
+        os == "Android", model
+    )
 
 
 def touch_capable(ua: Column, os: Column) -> Column:
-    return os.isin(*R.TOUCH_OS) | ua.rlike(R.TOUCH_COMMENT)
+    return os.isin(*R.TOUCH_OS) | _matches(ua, R.TOUCH_COMMENT)
 
 
 def device_category(ua: Column, os: Column, bot: Column) -> Column:
     """Category with the lookup's precedence: Mobile, Tablet, Desktop, Bot, else Unknown."""
     android = os == "Android"
-    mobile_token = ua.rlike(R.MOBILE_TOKEN)
-    tablet_token = ua.rlike(R.TABLET_TOKEN)
+    mobile_token = _matches(ua, R.MOBILE_TOKEN)
+    tablet_token = _matches(ua, R.TABLET_TOKEN)
     mobile = (
-        ua.rlike(R.PHONE_TOKEN)
+        _matches(ua, R.PHONE_TOKEN)
         | (os == "Windows Phone")
         | (android & mobile_token)
         | (mobile_token & ~tablet_token & ~android & (os == R.OS_DEFAULT))
@@ -166,21 +204,22 @@ def _expressions(ua_col: str) -> tuple[dict[str, Column], dict[str, Column]]:
     if key not in _EXPRESSIONS:
         ua = F.col(ua_col)
         raw = {
-            _T + "br": browser_family(ua),
-            _T + "brv": browser_version(ua),
-            _T + "os": os_family(ua),
-            _T + "osv": os_version(ua),
-            _T + "bot": is_bot(ua),
+            _T + "bri": rule_index(ua, R.BROWSER_RULES),
+            _T + "osi": rule_index(ua, R.OS_RULES),
             _T + "am": android_model(ua),
+            _T + "apple": apple_index(ua),
         }
-        os, bot, model = F.col(_T + "os"), F.col(_T + "bot"), F.col(_T + "am")
+        bri, osi, model = F.col(_T + "bri"), F.col(_T + "osi"), F.col(_T + "am")
+        apple = F.col(_T + "apple")
+        os = family_of(ua, osi, R.OS_RULES, R.OS_DEFAULT)
+        bot = crawler_of(bri)
         derived = {
-            "device_browser": F.col(_T + "br"),
-            "device_browser_version": F.col(_T + "brv"),
+            "device_browser": family_of(ua, bri, R.BROWSER_RULES, R.BROWSER_DEFAULT),
+            "device_browser_version": version_of(ua, bri, R.BROWSER_RULES),
             "device_os": os,
-            "device_os_version": F.col(_T + "osv"),
-            "device_brand": device_brand(ua, os, model),
-            "device_model": device_model(ua, os, model),
+            "device_os_version": os_version_of(ua, osi),
+            "device_brand": device_brand(apple, os, model),
+            "device_model": device_model(apple, os, model),
             "device_is_touch_capable": touch_capable(ua, os),
             "is_bot": bot,
             "device_category": device_category(ua, os, bot),

@@ -27,13 +27,18 @@ class Rule:
 
     ``family`` is a fixed name, or None to take the family from capture group
     ``family_group``.  ``version_group`` names the capture group holding the version,
-    or None when the rule gives no version.
+    or None when the rule gives no version.  ``hints`` are lower-case fragments of which
+    the lower-cased string must contain at least one for the pattern to have a chance:
+    a cheap substring test that skips the regular expression on most strings.  A match
+    of a ``crawler`` rule marks the string as a crawler.
     """
 
     pattern: str
     family: str | None
     version_group: int | None = 1
     family_group: int | None = None
+    hints: tuple[str, ...] = ()
+    crawler: bool = False
 
 
 # A product name ending in bot, spider or crawler, followed by '/', ';', ')' or the end.
@@ -47,30 +52,35 @@ CRAWLER_COMPATIBLE = r"(?i)\(compatible; ?([^;/()]{1,64}?)/" + V + r"[0-9.]*; ?\
 NOT_CRAWLERS = ("cubot",)
 
 BROWSER_RULES = (
-    Rule(CRAWLER_TOKEN, None, version_group=2, family_group=1),
-    Rule(CRAWLER_COMPATIBLE, None, version_group=2, family_group=1),
-    Rule(r"(?i)\bEdg(?:e|A|iOS)?/" + V, "Edge"),
-    Rule(r"(?i)\bOPR/" + V, "Opera"),
-    Rule(r"(?i)\bOPiOS/" + V, "Opera Mini"),
-    Rule(r"(?i)\bSamsungBrowser/" + V, "Samsung Internet"),
-    Rule(r"(?i)\bYaBrowser/" + V, "Yandex Browser"),
-    Rule(r"(?i)\bUCBrowser/" + V, "UC Browser"),
-    Rule(r"(?i)\bVivaldi/" + V, "Vivaldi"),
-    Rule(r"(?i)\bCriOS/" + V, "Chrome Mobile iOS"),
-    Rule(r"(?i)\bFxiOS/" + V, "Firefox iOS"),
-    Rule(r"(?i)\b(?:Mobile|Tablet);.*\bFirefox/" + V, "Firefox Mobile"),
-    Rule(r"(?i)\bFirefox/" + V, "Firefox"),
-    Rule(r"(?i)\bHeadlessChrome/" + V, "HeadlessChrome"),
-    Rule(r"(?i); wv\).*\bChrome/" + V, "Chrome Mobile WebView"),
-    Rule(r"(?i)\bChrome/" + V + r"[0-9.]* Mobile\b", "Chrome Mobile"),
-    Rule(r"(?i)\bChrome/" + V, "Chrome"),
-    Rule(r"(?i)\bVersion/" + V + r".*\bMobile\b.*\bSafari/", "Mobile Safari"),
-    Rule(r"(?i)\((?:iPhone|iPad|iPod)\b[^)]*\).*\bAppleWebKit/.*\bMobile/", "Mobile Safari UI/WKWebView", None),
-    Rule(r"(?i)\bVersion/" + V + r".*\bSafari/", "Safari"),
-    Rule(r"(?i)\bMSIE " + V, "IE"),
-    Rule(r"(?i)\bTrident/[0-9.]+.*\brv:" + V, "IE"),
+    Rule(CRAWLER_TOKEN, None, 2, 1, hints=("bot", "spider", "crawler"), crawler=True),
+    Rule(CRAWLER_COMPATIBLE, None, 2, 1, hints=("compatible",), crawler=True),
+    Rule(r"(?i)\bEdg(?:e|A|iOS)?/" + V, "Edge", hints=("edg",)),
+    Rule(r"(?i)\bOPR/" + V, "Opera", hints=("opr/",)),
+    Rule(r"(?i)\bOPiOS/" + V, "Opera Mini", hints=("opios/",)),
+    Rule(r"(?i)\bSamsungBrowser/" + V, "Samsung Internet", hints=("samsungbrowser/",)),
+    Rule(r"(?i)\bYaBrowser/" + V, "Yandex Browser", hints=("yabrowser/",)),
+    Rule(r"(?i)\bUCBrowser/" + V, "UC Browser", hints=("ucbrowser/",)),
+    Rule(r"(?i)\bVivaldi/" + V, "Vivaldi", hints=("vivaldi/",)),
+    Rule(r"(?i)\bCriOS/" + V, "Chrome Mobile iOS", hints=("crios/",)),
+    Rule(r"(?i)\bFxiOS/" + V, "Firefox iOS", hints=("fxios/",)),
+    Rule(r"(?i)\b(?:Mobile|Tablet);.*\bFirefox/" + V, "Firefox Mobile", hints=("firefox/",)),
+    Rule(r"(?i)\bFirefox/" + V, "Firefox", hints=("firefox/",)),
+    Rule(r"(?i)\bHeadlessChrome/" + V, "HeadlessChrome", hints=("headlesschrome/",)),
+    Rule(r"(?i); wv\).*\bChrome/" + V, "Chrome Mobile WebView", hints=("; wv)",)),
+    Rule(r"(?i)\bChrome/" + V + r"[0-9.]* Mobile\b", "Chrome Mobile", hints=("chrome/",)),
+    Rule(r"(?i)\bChrome/" + V, "Chrome", hints=("chrome/",)),
+    Rule(r"(?i)\bVersion/" + V + r".*\bMobile\b.*\bSafari/", "Mobile Safari", hints=("version/",)),
+    Rule(
+        r"(?i)\((?:iPhone|iPad|iPod)\b[^)]*\).*\bAppleWebKit/.*\bMobile/",
+        "Mobile Safari UI/WKWebView",
+        None,
+        hints=("applewebkit/",),
+    ),
+    Rule(r"(?i)\bVersion/" + V + r".*\bSafari/", "Safari", hints=("version/",)),
+    Rule(r"(?i)\bMSIE " + V, "IE", hints=("msie ",)),
+    Rule(r"(?i)\bTrident/[0-9.]+.*\brv:" + V, "IE", hints=("trident/",)),
     # A string that is one product token, such as curl/8.1.0 or okhttp/4.9: a tool or library.
-    Rule(r"(?i)^([a-z][a-z0-9_.-]{0,49})/" + V + r"[0-9.]*$", None, version_group=2, family_group=1),
+    Rule(r"(?i)^([a-z][a-z0-9_.-]{0,49})/" + V + r"[0-9.]*$", None, version_group=2, family_group=1, hints=("/",)),
 )
 BROWSER_DEFAULT = "Other"
 
@@ -87,18 +97,18 @@ WINDOWS_NT_RELEASES = {
 }
 
 OS_RULES = (
-    Rule(r"(?i)\bWindows Phone(?: OS)? " + V, "Windows Phone"),
-    Rule(r"(?i)\bWindows NT ([0-9]+\.[0-9]+)", "Windows"),
-    Rule(r"(?i)\bWindows\b", "Windows", None),
-    Rule(r"(?i)\b(?:iPhone|CPU) OS " + VU, "iOS"),
-    Rule(r"(?i)\b(?:iPhone|iPad|iPod)\b", "iOS", None),
-    Rule(r"(?i)\bAndroid[ /]?" + V, "Android"),
-    Rule(r"(?i)\bAndroid\b", "Android", None),
-    Rule(r"(?i)\bCrOS [^ )]+ " + V, "Chrome OS"),
-    Rule(r"(?i)\bCrOS\b", "Chrome OS", None),
-    Rule(r"(?i)\bMac OS X " + VU, "Mac OS X"),
-    Rule(r"(?i)\bMacintosh\b", "Mac OS X", None),
-    Rule(r"(?i)\b(?:Linux|X11)\b", "Linux", None),
+    Rule(r"(?i)\bWindows Phone(?: OS)? " + V, "Windows Phone", hints=("windows phone",)),
+    Rule(r"(?i)\bWindows NT ([0-9]+\.[0-9]+)", "Windows", hints=("windows nt ",)),
+    Rule(r"(?i)\bWindows\b", "Windows", None, hints=("windows",)),
+    Rule(r"(?i)\b(?:iPhone|CPU) OS " + VU, "iOS", hints=(" os ",)),
+    Rule(r"(?i)\b(?:iPhone|iPad|iPod)\b", "iOS", None, hints=("iphone", "ipad", "ipod")),
+    Rule(r"(?i)\bAndroid[ /]?" + V, "Android", hints=("android",)),
+    Rule(r"(?i)\bAndroid\b", "Android", None, hints=("android",)),
+    Rule(r"(?i)\bCrOS [^ )]+ " + V, "Chrome OS", hints=("cros ",)),
+    Rule(r"(?i)\bCrOS\b", "Chrome OS", None, hints=("cros",)),
+    Rule(r"(?i)\bMac OS X " + VU, "Mac OS X", hints=("mac os x ",)),
+    Rule(r"(?i)\bMacintosh\b", "Mac OS X", None, hints=("macintosh",)),
+    Rule(r"(?i)\b(?:Linux|X11)\b", "Linux", None, hints=("linux", "x11")),
 )
 OS_DEFAULT = "Other"
 # Families whose versions are written with underscores.
@@ -106,10 +116,10 @@ UNDERSCORE_VERSION_OS = ("iOS", "Mac OS X")
 
 # Apple devices: the token names the model.
 APPLE_DEVICES = (
-    (r"(?i)\biPhone\b", "iPhone"),
-    (r"(?i)\biPad\b", "iPad"),
-    (r"(?i)\biPod\b", "iPod"),
-    (r"(?i)\bMacintosh\b", "Mac"),
+    Rule(r"(?i)\biPhone\b", "iPhone", None, hints=("iphone",)),
+    Rule(r"(?i)\biPad\b", "iPad", None, hints=("ipad",)),
+    Rule(r"(?i)\biPod\b", "iPod", None, hints=("ipod",)),
+    Rule(r"(?i)\bMacintosh\b", "Mac", None, hints=("macintosh",)),
 )
 APPLE_BRAND = "Apple"
 
@@ -145,11 +155,13 @@ MODEL_BRANDS = (
 MODEL_MAKER_WORD = r"^(\p{Lu}\p{Ll}{2,}) \S"
 
 # Comment field that marks a touch screen on Windows.
-TOUCH_COMMENT = r"(?i)[(;] *Touch *[;)]"
+TOUCH_COMMENT = Rule(r"(?i)[(;] *Touch *[;)]", "touch", None, hints=("touch",))
 TOUCH_OS = ("iOS", "Android", "Windows Phone")
 
 # Category tests.
-PHONE_TOKEN = r"(?i)\b(?:iPhone|iPod)\b"
-TABLET_TOKEN = r"(?i)\b(?:iPad|Tablet|Kindle|Silk)\b"
-MOBILE_TOKEN = r"(?i)\bMobile\b"
+PHONE_TOKEN = Rule(r"(?i)\b(?:iPhone|iPod)\b", "phone", None, hints=("iphone", "ipod"))
+TABLET_TOKEN = Rule(
+    r"(?i)\b(?:iPad|Tablet|Kindle|Silk)\b", "tablet", None, hints=("ipad", "tablet", "kindle", "silk")
+)
+MOBILE_TOKEN = Rule(r"(?i)\bMobile\b", "mobile", None, hints=("mobile",))
 DESKTOP_OS = ("Windows", "Mac OS X", "Linux", "Chrome OS")
