@@ -38,6 +38,8 @@ CASES = {
         reports.BROWSER_VERSION_ADOPTION_DAILY_SQL,
     ),
     "agents_missed_by_cutoff": (jobs.agents_missed_by_cutoff, reports.AGENTS_MISSED_BY_CUTOFF_SQL),
+    "os_share_daily": (jobs.os_share_daily, reports.OS_SHARE_DAILY_SQL),
+    "lookup_coverage_daily": (jobs.lookup_coverage_daily, reports.LOOKUP_COVERAGE_DAILY_SQL),
     "agent_variants_report": (jobs.agent_variants_report, reports.AGENT_VARIANTS_REPORT_SQL),
     "trigger_run_schedule": (jobs.trigger_run_schedule, schedule.TRIGGER_RUN_SCHEDULE_SQL),
     "stream_enrich_events": (jobs.stream_enrich_events, reports.ENRICH_EVENTS_WITH_DEVICE_SQL),

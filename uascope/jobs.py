@@ -427,6 +427,16 @@ def browser_version_adoption_daily(spark: SparkSession, folder: str) -> DataFram
     return Q.browser_version_adoption_daily(tracks(spark, folder), device_lookup(spark, folder))
 
 
+def os_share_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily event shares by operating system family and major version."""
+    return Q.os_share_daily(tracks(spark, folder), device_lookup(spark, folder))
+
+
+def lookup_coverage_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily share of received events whose agent the lookup already holds."""
+    return Q.lookup_coverage_daily(tracks(spark, folder), device_lookup(spark, folder))
+
+
 def agents_missed_by_cutoff(spark: SparkSession, folder: str) -> DataFrame:
     return Q.agents_missed_by_cutoff(tracks(spark, folder), device_lookup(spark, folder))
 

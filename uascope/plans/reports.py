@@ -608,3 +608,70 @@ def reparse_diff(lookup: DataFrame) -> DataFrame:
         F.expr(f"stack({len(ATTRIBUTES)}, {pairs}) AS (column_name, stored_value, parsed_value)"),
     )
     return long.where(~F.col("stored_value").eqNullSafe(F.col("parsed_value")))
+
+
+# --- monitoring ------------------------------------------------------------------------------
+
+OS_SHARE_DAILY_SQL = f"""
+WITH d AS ({DEDUPED_EVENTS_SQL}), c AS ({CHOSEN_LOOKUP_SQL}),
+j AS (SELECT CAST(d.ts AS DATE) AS day, coalesce(c.device_os, 'Unknown') AS device_os,
+             coalesce(split_part(c.device_os_version, '.', 1), 'Unknown') AS os_major
+      FROM d LEFT JOIN c ON d.context_user_agent = c.user_agent WHERE d.ts IS NOT NULL)
+SELECT day, device_os, os_major, count(*) AS events,
+       count(*) / sum(count(*)) OVER (PARTITION BY day) AS share
+FROM j GROUP BY 1, 2, 3
+"""
+
+
+def os_share_daily(events: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Daily distinct events and shares by operating system family and major version
+    (lookup attributes per agent; 'Unknown' for agents the lookup lacks)."""
+    deduped = dedupe_events(events).where(F.col("ts").isNotNull())
+    counts = _agent_counts(deduped, F.to_date("ts").alias("day"))
+    labelled = _with_chosen(counts, lookup).select(
+        "day",
+        F.coalesce(F.col("device_os"), F.lit(UNKNOWN)).alias("device_os"),
+        F.coalesce(F.split(F.col("device_os_version"), r"\.").getItem(0), F.lit(UNKNOWN)).alias("os_major"),
+        "__n",
+    )
+    daily = labelled.groupBy("day", "device_os", "os_major").agg(F.sum("__n").alias("events"))
+    return daily.withColumn("share", F.col("events") / F.sum("events").over(Window.partitionBy("day")))
+
+
+LOOKUP_COVERAGE_DAILY_SQL = f"""
+WITH k AS (SELECT DISTINCT user_agent FROM device_lookup),
+j AS (SELECT CAST(t.received_at AS DATE) AS day, {UA_BLANK_SQL} AS blank,
+             k.user_agent IS NOT NULL AS covered
+      FROM tracks t LEFT JOIN k ON t.context_user_agent = k.user_agent
+      WHERE t.received_at IS NOT NULL)
+SELECT day, count(*) AS events,
+       count(*) FILTER (WHERE covered) AS covered_events,
+       count(*) FILTER (WHERE NOT covered AND NOT blank) AS missing_events,
+       count(*) FILTER (WHERE blank) AS blank_events,
+       CASE WHEN count(*) FILTER (WHERE NOT blank) = 0 THEN NULL
+            ELSE count(*) FILTER (WHERE covered) / count(*) FILTER (WHERE NOT blank) END AS coverage
+FROM j GROUP BY 1
+"""
+
+
+def lookup_coverage_daily(events: DataFrame, lookup: DataFrame) -> DataFrame:
+    """How current the lookup is: per receipt day, received rows whose agent is a lookup
+    key, usable rows whose agent is missing, blank rows, and the covered share of usable
+    rows.  A falling coverage means the scheduled refresh is behind or stalled."""
+    counts = _agent_counts(events.where(F.col("received_at").isNotNull()), F.to_date("received_at").alias("day"))
+    keys = lookup.select(F.col("user_agent").alias("__key")).distinct().withColumn("__known", F.lit(True))
+    joined = counts.join(keys, F.col("__ua") == F.col("__key"), "left")
+    blank = ~is_usable("__ua")
+    covered = F.col("__known").isNotNull()
+    n = F.col("__n")
+    daily = joined.groupBy("day").agg(
+        F.sum(n).alias("events"),
+        F.sum(F.when(covered, n).otherwise(0)).alias("covered_events"),
+        F.sum(F.when(~covered & ~blank, n).otherwise(0)).alias("missing_events"),
+        F.sum(F.when(blank, n).otherwise(0)).alias("blank_events"),
+    )
+    usable_rows = F.col("covered_events") + F.col("missing_events")
+    return daily.withColumn(
+        "coverage",
+        F.when(usable_rows == 0, F.lit(None)).otherwise(F.col("covered_events") / usable_rows),
+    )
