@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from uascope.functions.parse import classify_device, spread_for_parsing
 from uascope.schema import UNKNOWN
+from uascope.session import ensure_checkpoint_dir
 
 NUM_FEATURES = 1 << 18
 
@@ -40,8 +41,14 @@ def category_pipeline(smoothing: float = 0.5) -> Pipeline:
 
 
 def labelled_agents(agents: DataFrame) -> DataFrame:
-    """Distinct agents with the rules' category (``user_agent`` column in, two columns out)."""
-    return classify_device(spread_for_parsing(agents.select("user_agent").distinct()), "user_agent")
+    """Distinct agents with the rules' category (``user_agent`` column in, two columns out).
+
+    The labelled set is checkpointed to the shared folder: model fitting passes over it
+    several times, and each pass then reads the stored labels instead of parsing again.
+    """
+    ensure_checkpoint_dir(agents.sparkSession)
+    labelled = classify_device(spread_for_parsing(agents.select("user_agent").distinct()), "user_agent")
+    return labelled.checkpoint(eager=True)
 
 
 def train_category_model(labelled: DataFrame) -> PipelineModel:
