@@ -5,13 +5,15 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from uascope.functions.text import is_usable
-from uascope.plans.refresh import EventSource, TRACKS, lookup_rows
+from uascope.operators.agents import unseen_agents
+from uascope.plans.refresh import TRACKS, EventSource, lookup_rows
 from uascope.schema import LOOKUP_COLUMNS
+from uascope.session import ensure_checkpoint_dir
 
 TRIGGER_RUN_SCHEDULE_SQL = """
 SELECT message_id, min(publish_time) AS publish_time, min(delivered_at) AS first_delivered_at,
@@ -93,45 +95,61 @@ def replay_runs(
 
     Each distinct message starts one incremental run at its first delivery time T: the run
     sees events received by T, takes the cutoff day from the table as it stands, and
-    appends the unseen agents (``loaded_by`` = the message id) before the next run starts.
-    A new agent can only qualify through rows that arrived since the previous run (older
-    rows were already below an earlier, lower cutoff), so each run reads only its own slice
-    of the pre-aggregated events, stored partitioned by run.
+    appends the unseen agents with ``loaded_by`` = the message id.
+
+    Two facts keep this cheap.  A new agent can only qualify through rows that arrived
+    since the previous run (older rows were already below an earlier, lower cutoff), so
+    run r's candidates come from its own slice of the events, pre-aggregated once per
+    (run, agent, receipt day).  And while the cutoff day stays put, consecutive runs cannot
+    see each other's appends except as keys already taken, so a stretch of runs is solved
+    in one job: each agent goes to the first run of the stretch in which it qualifies.  The
+    stretch ends at the first run whose appended rows move the cutoff day; its runs are
+    appended (in one commit, each row tagged with its own run) before the next stretch
+    reads the table.  The number of jobs follows the number of cutoff moves, not of runs.
     """
     schedule = trigger_run_schedule(triggers).orderBy("run_no").select("message_id", "first_delivered_at")
     runs = [(r["message_id"], r["first_delivered_at"]) for r in schedule.collect()]
-    slices = f"{work_folder}/visible"
-    visible_agent_days(events, [t for _, t in runs], source).write.partitionBy("run").parquet(slices)
     if "loaded_by" not in spark.table(table).columns:
         raise ValueError(f"{table} needs a loaded_by column to record replayed runs")
+    slices = f"{work_folder}/visible"
+    visible_agent_days(events, [t for _, t in runs], source).write.partitionBy("run").parquet(slices)
+    visible = spark.read.parquet(slices)
+    # One row per scheduled message: bounded by the schedule, not by the events.
+    messages = spark.createDataFrame(
+        [(i, m) for i, (m, _) in enumerate(runs, start=1)], "run int, loaded_by string"
+    )
+    ensure_checkpoint_dir(spark)
     high = spark.table(table).agg(F.max("last_seen_timestamp")).first()[0]
-    # Latest receipt day per run (one row per run): a run whose slice ends before the
-    # current cutoff day cannot load anything and is skipped without a job.
-    last_day = {
-        r["run"]: r["day"]
-        for r in spark.read.parquet(slices).groupBy("run").agg(F.max("day").alias("day")).collect()
-    }
-    for run_no, (message_id, _) in enumerate(runs, start=1):
-        if run_no not in last_day or (high is not None and last_day[run_no] < high.date()):
-            continue
-        part = spark.read.parquet(f"{slices}/run={run_no}")
-        if high is not None:
-            part = part.where(F.col("day") >= F.lit(high.date()))
-        agents = part.groupBy("user_agent").agg(F.max("last_seen_timestamp").alias("last_seen_timestamp"))
-        known = spark.table(table).select(F.col("user_agent").alias("__known")).distinct()
-        fresh = (
-            agents.join(known, F.col("user_agent") == F.col("__known"), "left_outer")
-            .where(F.col("__known").isNull())
-            .drop("__known")
+    first_open = 1
+    while first_open <= len(runs):
+        cutoff = high.date() if high is not None else None
+        part = visible.where(F.col("run") >= first_open)
+        if cutoff is not None:
+            part = part.where(F.col("day") >= F.lit(cutoff))
+        per_run = part.groupBy("user_agent", "run").agg(F.max("last_seen_timestamp").alias("ls"))
+        first = per_run.groupBy("user_agent").agg(F.min(F.struct("run", "ls")).alias("f")).select(
+            "user_agent", F.col("f.run").alias("run"), F.col("f.ls").alias("last_seen_timestamp")
+        )
+        fresh = unseen_agents(first, spark.table(table)).checkpoint(eager=True)
+        newest = {
+            r["run"]: r["newest"]
+            for r in fresh.groupBy("run").agg(F.max("last_seen_timestamp").alias("newest")).collect()
+        }
+        moves = [
+            r
+            for r, t in sorted(newest.items())
+            if t is not None and (high is None or t.date() > high.date())
+        ]
+        last = moves[0] if moves else len(runs)
+        committed = fresh.where(F.col("run") <= last)
+        rows = lookup_rows(committed.select("user_agent", "last_seen_timestamp"), spread=False).join(
+            committed.select("user_agent", "run"), "user_agent"
         )
-        # The run's count and newest time are observed while its rows are written, so the
-        # next cutoff needs no extra pass over the table.
-        seen = Observation(f"run_{run_no}")
-        rows = lookup_rows(fresh, spread=False).withColumn("loaded_by", F.lit(message_id))
-        rows = rows.observe(seen, F.max("last_seen_timestamp").alias("newest"))
-        rows.write.mode("append").format("parquet").saveAsTable(table)
-        newest = seen.get["newest"]
-        if newest is not None and (high is None or newest > high):
-            high = newest
+        rows = rows.join(F.broadcast(messages), "run").select(*LOOKUP_COLUMNS, "loaded_by")
+        if newest:
+            rows.write.mode("append").format("parquet").saveAsTable(table)
+        times = [t for r, t in newest.items() if r <= last and t is not None]
+        if times and (high is None or max(times) > high):
+            high = max(times)
+        first_open = last + 1
     return spark.table(table).select(*LOOKUP_COLUMNS, "loaded_by")
-
