@@ -126,3 +126,14 @@ def test_csv_round_trip_keeps_every_key(spark):
     S.write_csv(df.repartition(2), path)
     back = S.read_csv_lookup(spark, path)
     assert sorted(back.collect()) == sorted(df.collect())
+
+
+def test_command_line_refresh_then_rerun(spark, small):
+    from uascope.__main__ import main
+
+    table = f"{unique_name('test_cli')}.lookup"
+    events = os.path.join(small, "tracks.parquet")
+    first = main(["refresh", "--events", events, "--table", table, "--namespace-location", work_path(spark, "cli")])
+    assert first["mode"] == "full" and first["agents"] == spark.table(table).count() > 0
+    again = main(["refresh", "--events", events, "--table", table])
+    assert again == {"mode": "incremental", "namespace_created": False, "agents": 0, "batches": 0}
