@@ -361,14 +361,16 @@ FROM tracks t LEFT JOIN c ON t.context_user_agent = c.user_agent
 """
 
 
-def enrich_events(events: DataFrame, lookup: DataFrame, **skew) -> DataFrame:
+def enrich_events(events: DataFrame, lookup: DataFrame, chosen: bool = False, **skew) -> DataFrame:
     """Each event row with the attributes of the lookup row chosen for its agent (NULL when
     there is none); never more or fewer rows than the events.
 
-    The chosen lookup has one row per key; hot agents are joined through a bounded
-    broadcast and the rest through a shuffle join (see ``split_hot_join``).
+    The chosen lookup has one row per key (pass ``chosen=True`` when ``lookup`` already
+    is); hot agents are joined through a bounded broadcast and the rest through a shuffle
+    join (see ``split_hot_join``).
     """
-    dim = choose_lookup_rows(lookup).select(F.col("user_agent").alias("__key"), *ATTRIBUTES)
+    one_per_key = lookup if chosen else choose_lookup_rows(lookup)
+    dim = one_per_key.select(F.col("user_agent").alias("__key"), *ATTRIBUTES)
     joined = split_hot_join(events, dim, UA, "__key", "left", **skew)
     return joined.select("id", "received_at", UA, *ATTRIBUTES)
 
