@@ -1,6 +1,8 @@
 """Parsing rules: hand-written expected values and the laws every parse must obey."""
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from uascope.functions.parse import parse_agents
@@ -171,3 +173,26 @@ def test_blank_detection(spark):
     df = spark.createDataFrame([(v,) for v in values], "v string")
     got = {r["v"]: r["b"] for r in df.select("v", is_blank(F.col("v")).alias("b")).collect()}
     assert [got[v] for v in values] == [True] * 8 + [False, False, False, False, True]
+
+
+TOKENS = st.sampled_from(
+    ["Mozilla/5.0", "(", ")", ";", " ", "iPhone", "iPad", "Android 14", "Mobile", "Chrome/120.0.1",
+     "Safari/605.1", "Version/17.2", "Windows NT 10.0", "Mac OS X 10_15_7", "CrOS x86_64 1.2.3",
+     "Edg/120.1", "bot", "Spider/1.0", "compatible", "+https://x", "Touch", "\t", " ", "星河"]
+)
+AGENT = st.one_of(st.text(max_size=300), st.lists(TOKENS, max_size=40).map("".join))
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.too_slow])
+@given(st.lists(AGENT, min_size=1, max_size=200))
+def test_arbitrary_text_parses_to_lawful_rows(spark, agents):
+    # Generated strings, made up for the test: random text and shuffled agent tokens.
+    distinct = sorted(set(agents))
+    got = parse(spark, distinct)
+    assert set(got) == set(distinct)
+    for attrs in got.values():
+        for v in attrs:
+            assert v is not None
+            if isinstance(v, str):
+                assert v.strip() != "" and not all(c.isspace() for c in v)
+        assert attrs[8] in CATEGORIES
