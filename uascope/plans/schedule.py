@@ -5,13 +5,14 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from uascope.functions.text import is_usable
 from uascope.operators.agents import unseen_agents
-from uascope.plans.refresh import TRACKS, EventSource, lookup_rows
+from uascope.functions.parse import parse_agents, spread_for_parsing
+from uascope.plans.refresh import TRACKS, EventSource
 from uascope.schema import LOOKUP_COLUMNS
 from uascope.session import ensure_checkpoint_dir
 
@@ -100,7 +101,7 @@ def replay_runs(
     Two facts keep this cheap.  A new agent can only qualify through rows that arrived
     since the previous run (older rows were already below an earlier, lower cutoff), so
     run r's candidates come from its own slice of the events, pre-aggregated once per
-    (run, agent, receipt day).  And while the cutoff day stays put, consecutive runs cannot
+    (run, agent, receipt day) and stored sorted by run.  And while the cutoff day stays put, consecutive runs cannot
     see each other's appends except as keys already taken, so a stretch of runs is solved
     in one job: each agent goes to the first run of the stretch in which it qualifies.  The
     stretch ends at the first run whose appended rows move the cutoff day; its runs are
@@ -112,13 +113,18 @@ def replay_runs(
     if "loaded_by" not in spark.table(table).columns:
         raise ValueError(f"{table} needs a loaded_by column to record replayed runs")
     slices = f"{work_folder}/visible"
-    visible_agent_days(events, [t for _, t in runs], source).write.partitionBy("run").parquet(slices)
+    # Sorted by run, so each stretch's "run >= r" filter skips whole files and row groups.
+    visible_agent_days(events, [t for _, t in runs], source).orderBy("run").write.parquet(slices)
     visible = spark.read.parquet(slices)
     # One row per scheduled message: bounded by the schedule, not by the events.
     messages = spark.createDataFrame(
         [(i, m) for i, (m, _) in enumerate(runs, start=1)], "run int, loaded_by string"
     )
     ensure_checkpoint_dir(spark)
+    # Every agent a run could load, parsed once up front (attributes depend on the string
+    # alone), so the per-stretch writes are plain joins.
+    candidates = unseen_agents(visible.select("user_agent").distinct(), spark.table(table))
+    attributes = parse_agents(spread_for_parsing(candidates)).checkpoint(eager=True)
     high = spark.table(table).agg(F.max("last_seen_timestamp")).first()[0]
     first_open = 1
     while first_open <= len(runs):
@@ -130,26 +136,28 @@ def replay_runs(
         first = per_run.groupBy("user_agent").agg(F.min(F.struct("run", "ls")).alias("f")).select(
             "user_agent", F.col("f.run").alias("run"), F.col("f.ls").alias("last_seen_timestamp")
         )
-        fresh = unseen_agents(first, spark.table(table)).checkpoint(eager=True)
-        newest = {
-            r["run"]: r["newest"]
-            for r in fresh.groupBy("run").agg(F.max("last_seen_timestamp").alias("newest")).collect()
-        }
-        moves = [
-            r
-            for r, t in sorted(newest.items())
-            if t is not None and (high is None or t.date() > high.date())
-        ]
-        last = moves[0] if moves else len(runs)
-        committed = fresh.where(F.col("run") <= last)
-        rows = lookup_rows(committed.select("user_agent", "last_seen_timestamp"), spread=False).join(
-            committed.select("user_agent", "run"), "user_agent"
+        # The first run whose appends would move the cutoff day ends the stretch; it is
+        # observed while the candidates are checkpointed, so it costs no extra pass.
+        moves_day = F.col("last_seen_timestamp").isNotNull()
+        if cutoff is not None:
+            moves_day = moves_day & (F.to_date("last_seen_timestamp") > F.lit(cutoff))
+        stretch = Observation(f"stretch_{first_open}")
+        fresh = (
+            unseen_agents(first, spark.table(table))
+            .observe(stretch, F.min(F.when(moves_day, F.col("run"))).alias("moves_at"), F.count(F.lit(1)).alias("n"))
+            .checkpoint(eager=True)
         )
-        rows = rows.join(F.broadcast(messages), "run").select(*LOOKUP_COLUMNS, "loaded_by")
-        if newest:
+        metrics = stretch.get
+        last = metrics["moves_at"] if metrics["moves_at"] is not None else len(runs)
+        if metrics["n"]:
+            committed = fresh.where(F.col("run") <= last)
+            newest = Observation(f"newest_{first_open}")
+            rows = committed.join(attributes, "user_agent").join(F.broadcast(messages), "run")
+            rows = rows.select(*LOOKUP_COLUMNS, "loaded_by")
+            rows = rows.observe(newest, F.max("last_seen_timestamp").alias("t"))
             rows.write.mode("append").format("parquet").saveAsTable(table)
-        times = [t for r, t in newest.items() if r <= last and t is not None]
-        if times and (high is None or max(times) > high):
-            high = max(times)
+            t = newest.get["t"]
+            if t is not None and (high is None or t > high):
+                high = t
         first_open = last + 1
     return spark.table(table).select(*LOOKUP_COLUMNS, "loaded_by")
