@@ -6,6 +6,7 @@ import os
 
 import pyarrow.parquet as pq
 import pytest
+from helpers import rows_of
 from pyspark.sql import functions as F
 
 from uascope import jobs
@@ -121,11 +122,12 @@ def test_csv_round_trip_keeps_every_key(spark):
     rows = [(k, "B", "10.10", "OS", "8.1", "Unknown", "Unknown", True, False, "Desktop",
              dt.datetime(2025, 3, 1, 12, 0, 0, 123456)) for k in keys]
     rows.append(("null-time", "B", "1", "OS", "1", "U", "U", False, True, "Bot", None))
+    rows.append(("", "", None, '""', "", "U", None, None, True, "Bot", None))
     df = lookup_rows(spark, rows)
     path = work_path(spark, "csv")
     S.write_csv(df.repartition(2), path)
     back = S.read_csv_lookup(spark, path)
-    assert sorted(back.collect()) == sorted(df.collect())
+    assert rows_of(back) == rows_of(df)
 
 
 def test_command_line_refresh_then_rerun(spark, small):

@@ -173,13 +173,14 @@ def load_agents(
 
     The agent set is checkpointed to the shared folder first: its lineage reads the
     destination, which the write changes, and the count must describe exactly the rows
-    written.  With no agents nothing is written and no table is created.
+    written.  With no agents nothing is written and no table is created, except that a
+    truncating write still empties the table.
     """
     ensure_checkpoint_dir(spark)
     staged = agents.checkpoint(eager=True)
     n = staged.count()
     batches = math.ceil(n / batch_size)
-    if n == 0:
+    if n == 0 and mode != TRUNCATE:
         return 0, 0, None
     rows = lookup_rows(bounded_layout(staged, n, batch_size), spread=False)
     write_lookup(rows, table, mode, batch_size)

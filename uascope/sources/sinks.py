@@ -34,8 +34,14 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
     "nullValue": "",
-    "emptyValue": '""',
 }
+# NULL is written as an empty field and the empty string as "", so the two stay apart.
+# When reading, an unquoted empty field takes the parser's null marker and a quoted one
+# the empty string; the marker must be text no field holds, because Spark turns every
+# field equal to it into NULL.
+CSV_NULL_MARKER = "\u0000null\u0000"
+CSV_WRITE_OPTIONS = {**CSV_OPTIONS, "emptyValue": '""'}
+CSV_READ_OPTIONS = {**CSV_OPTIONS, "emptyValue": "", "nullValue": CSV_NULL_MARKER}
 
 
 class DestinationNotEmpty(RuntimeError):
@@ -152,13 +158,13 @@ def write_csv(df: DataFrame, path: str) -> None:
     Leading and trailing spaces are kept (Spark's CSV writer trims them by default), so
     every key comes back byte for byte.
     """
-    df.write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
+    df.write.mode("errorifexists").options(**CSV_WRITE_OPTIONS).csv(path)
 
 
 def read_csv_lookup(spark: SparkSession, path: str) -> DataFrame:
     """Read staged lookup CSV with the lookup schema: the header is skipped, quoted newlines
     stay in their field and version texts such as 10.10 stay text."""
-    return spark.read.schema(LOOKUP_SCHEMA).options(**CSV_OPTIONS).csv(path).select(*LOOKUP_COLUMNS)
+    return spark.read.schema(LOOKUP_SCHEMA).options(**CSV_READ_OPTIONS).csv(path).select(*LOOKUP_COLUMNS)
 
 
 def load_csv(spark: SparkSession, path: str, table: str, mode: str = APPEND, batch_size: int = BATCH_SIZE) -> None:
