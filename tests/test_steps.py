@@ -27,10 +27,15 @@ def test_scan_fails_on_a_missing_column(spark, small):
 
 def test_quarantine_lanes_hold_every_row_once(spark, odd):
     events = jobs.tracks(spark, odd)
-    clean, bad = reports.split_bad_events(events, work_path(spark, "lanes"))
-    n_clean, n_bad = spark.read.parquet(clean).count(), spark.read.parquet(bad).count()
-    assert n_clean + n_bad == events.count()
-    assert spark.read.parquet(clean).where(F.col("reason").isNotNull()).count() == 0
+    path = work_path(spark, "lanes")
+    reports.split_bad_events(events, path)
+    clean, bad = reports.read_lane(spark, path, "clean"), reports.read_lane(spark, path, "quarantine")
+    assert clean.count() + bad.count() == events.count()
+    assert clean.where(F.col("reason").isNotNull()).count() == 0
+    # A lane that received no rows reads as empty.
+    empty = work_path(spark, "lanes-clean-only")
+    reports.split_bad_events(events.where(F.lit(False)), empty)
+    assert reports.read_lane(spark, empty, "quarantine").count() == 0
 
 
 def test_windowed_counts_survive_restart(spark, small):

@@ -403,8 +403,9 @@ def validate_lookup(spark: SparkSession, folder: str) -> DataFrame:
 
 def quarantine_bad_events(spark: SparkSession, folder: str) -> DataFrame:
     """Split events into clean and quarantined lanes; the quarantined rows with their reason."""
-    _, bad = Q.split_bad_events(tracks(spark, folder), work_path(spark, "quarantine"))
-    return spark.read.parquet(bad).select("id", "received_at", "reason")
+    path = work_path(spark, "quarantine")
+    Q.split_bad_events(tracks(spark, folder), path)
+    return Q.read_lane(spark, path, "quarantine").select("id", "received_at", "reason")
 
 
 def enrich_events_with_device(spark: SparkSession, folder: str) -> DataFrame:

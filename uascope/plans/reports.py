@@ -9,8 +9,9 @@ it reads are named after the tables.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from uascope.functions.parse import parse_agents, spread_for_parsing
@@ -25,7 +26,7 @@ from uascope.functions.text import (
 from uascope.operators.agents import read_high_water_day, unseen_agents
 from uascope.operators.lookup import choose_lookup_rows
 from uascope.operators.skew import split_hot_join
-from uascope.schema import ATTRIBUTES, CATEGORIES, FLAG_ATTRIBUTES, TEXT_ATTRIBUTES, UNKNOWN
+from uascope.schema import ATTRIBUTES, CATEGORIES, FLAG_ATTRIBUTES, TEXT_ATTRIBUTES, TRACKS_SCHEMA, UNKNOWN
 
 UA = "context_user_agent"
 EVENT_COLUMNS = (
@@ -338,7 +339,13 @@ def quarantine_reason(events: DataFrame) -> Column:
     )
 
 
-def split_bad_events(events: DataFrame, path: str) -> tuple[str, str]:
+LANED_EVENTS_SCHEMA = T.StructType(
+    TRACKS_SCHEMA.fields
+    + [T.StructField("reason", T.StringType()), T.StructField("lane", T.StringType())]
+)
+
+
+def split_bad_events(events: DataFrame, path: str) -> None:
     """Write clean events and quarantined events (with their reason) in one job.
 
     The rows are written partitioned by lane, so every input row lands in exactly one of
@@ -348,7 +355,11 @@ def split_bad_events(events: DataFrame, path: str) -> tuple[str, str]:
         "lane", F.when(F.col("reason").isNull(), "clean").otherwise("quarantine")
     )
     laned.write.mode("errorifexists").partitionBy("lane").parquet(path)
-    return f"{path}/lane=clean", f"{path}/lane=quarantine"
+
+
+def read_lane(spark: SparkSession, path: str, lane: str) -> DataFrame:
+    """One lane written by ``split_bad_events`` (empty when the lane got no rows)."""
+    return spark.read.schema(LANED_EVENTS_SCHEMA).parquet(path).where(F.col("lane") == lane).drop("lane")
 
 
 # --- lookup attributes on events ------------------------------------------------------------
