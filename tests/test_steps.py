@@ -65,3 +65,18 @@ def test_write_if_empty_refuses_a_filled_table(spark, small):
     with pytest.raises(S.DestinationNotEmpty):
         R.load_agents(spark, R.agent_set(jobs.tracks(spark, small)), table, S.IF_EMPTY)
     assert spark.table(table).count() == before
+
+
+def test_streams_over_an_empty_folder(spark):
+    import tempfile
+
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    lookup = spark.createDataFrame([], jobs.S.LOOKUP_SCHEMA)
+    enriched = ST.stream_enrich_events(
+        spark, ST.event_stream(spark, folder), lookup, work_path(spark, "e"), work_path(spark, "e-ckpt")
+    )
+    assert enriched.count() == 0
+    counts = ST.stream_category_counts(
+        spark, ST.event_stream(spark, folder), lookup, work_path(spark, "w"), work_path(spark, "w-ckpt")
+    )
+    assert counts.count() == 0

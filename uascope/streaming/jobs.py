@@ -9,15 +9,17 @@ replayed after a failure never adds a row twice.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from uascope.operators.agents import unseen_agents
 from uascope.operators.lookup import choose_lookup_rows
 from uascope.plans.refresh import TRACKS, EventSource, agent_set, load_agents
 from uascope.plans.reports import enrich_events
-from uascope.schema import TRACKS_SCHEMA, UNKNOWN
+from uascope.schema import ATTRIBUTES, LOOKUP_SCHEMA, TRACKS_SCHEMA, UNKNOWN
 from uascope.session import ensure_checkpoint_dir
 from uascope.sources.sinks import APPEND
 
@@ -32,6 +34,37 @@ def event_stream(
     return reader.parquet(folder)
 
 
+def _field(schema: T.StructType, name: str) -> T.StructField:
+    return next(f for f in schema.fields if f.name == name)
+
+
+# What the per-micro-batch sinks hold; batch_id is the folder each micro-batch writes.
+ENRICHED_SCHEMA = T.StructType(
+    [_field(TRACKS_SCHEMA, c) for c in ("id", "received_at", "context_user_agent")]
+    + [_field(LOOKUP_SCHEMA, c) for c in ATTRIBUTES]
+    + [T.StructField("batch_id", T.LongType())]
+)
+WINDOW_COUNTS_SCHEMA = T.StructType(
+    [
+        T.StructField("window_start", T.TimestampNTZType()),
+        T.StructField("window_end", T.TimestampNTZType()),
+        T.StructField("user_agent", T.StringType()),
+        T.StructField("events", T.LongType()),
+        T.StructField("batch_id", T.LongType()),
+    ]
+)
+
+
+def read_sink(spark: SparkSession, sink: str, schema: T.StructType) -> DataFrame:
+    """The rows of a per-micro-batch sink; empty when no micro-batch has written yet."""
+    try:
+        return spark.read.schema(schema).parquet(sink)
+    except AnalysisException as error:
+        if "PATH_NOT_FOUND" not in str(error):
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def _run(writer, checkpoint: str, available_now: bool = True) -> None:
     writer = writer.option("checkpointLocation", checkpoint)
     if available_now:
@@ -89,7 +122,7 @@ def stream_enrich_events(
         enriched.write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
 
     _run(events.writeStream.foreachBatch(write), checkpoint)
-    return spark.read.parquet(sink).drop("batch_id")
+    return read_sink(spark, sink, ENRICHED_SCHEMA).drop("batch_id")
 
 
 _EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
@@ -145,7 +178,7 @@ def stream_category_counts(
         batch.write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
 
     _run(flat.writeStream.outputMode("update").foreachBatch(write), checkpoint)
-    return category_window_counts(spark.read.parquet(sink), lookup)
+    return category_window_counts(read_sink(spark, sink, WINDOW_COUNTS_SCHEMA), lookup)
 
 
 def category_window_counts(emitted: DataFrame, lookup: DataFrame) -> DataFrame:
