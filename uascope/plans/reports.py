@@ -429,19 +429,22 @@ SELECT * FROM r WHERE rank <= 10
 def browser_share_top10(events: DataFrame, lookup: DataFrame, top: int = 10) -> DataFrame:
     """The ``top`` browser families by distinct events, with their share of all events.
 
-    The final ranking window runs over one row per family, a set that does not grow with
-    the number of events.
+    Families can be many (every tool name is one), so the ranking is a distributed top-k
+    (each partition keeps its best ``top``, then they are merged), and only those ``top``
+    rows are numbered.  The share's denominator is one aggregated number.
     """
     counts = _agent_counts(dedupe_events(events))
     family = F.coalesce(F.col("device_browser"), F.lit(UNKNOWN)).alias("device_browser")
     families = _with_chosen(counts, lookup).groupBy(family).agg(F.sum("__n").alias("events"))
-    ranked = families.select(
+    total = counts.agg(F.sum("__n")).first()[0] or 0
+    best = families.orderBy(F.desc("events"), F.asc("device_browser")).limit(top)
+    ranked = best.select(
         F.row_number().over(Window.orderBy(F.desc("events"), F.asc("device_browser"))).cast("int").alias("rank"),
         "device_browser",
         "events",
-        (F.col("events") / F.sum("events").over(Window.partitionBy())).alias("share"),
+        (F.col("events") / F.lit(total)).alias("share"),
     )
-    return ranked.where(F.col("rank") <= top)
+    return ranked
 
 
 BOT_TRAFFIC_DAILY_SQL = f"""
