@@ -26,6 +26,7 @@ from uascope.functions.text import (
 from uascope.operators.agents import read_high_water_day, unseen_agents
 from uascope.operators.lookup import choose_lookup_rows
 from uascope.operators.skew import split_hot_join
+from uascope.session import ensure_checkpoint_dir
 from uascope.schema import ATTRIBUTES, CATEGORIES, FLAG_ATTRIBUTES, TEXT_ATTRIBUTES, TRACKS_SCHEMA, UNKNOWN
 
 UA = "context_user_agent"
@@ -431,12 +432,17 @@ def browser_share_top10(events: DataFrame, lookup: DataFrame, top: int = 10) ->
 
     Families can be many (every tool name is one), so the ranking is a distributed top-k
     (each partition keeps its best ``top``, then they are merged), and only those ``top``
-    rows are numbered.  The share's denominator is one aggregated number.
+    rows are numbered.  The share's denominator is the sum over all families.
     """
     counts = _agent_counts(dedupe_events(events))
     family = F.coalesce(F.col("device_browser"), F.lit(UNKNOWN)).alias("device_browser")
-    families = _with_chosen(counts, lookup).groupBy(family).agg(F.sum("__n").alias("events"))
-    total = counts.agg(F.sum("__n")).first()[0] or 0
+    # One row per family, stored once so that the total and the ranking share one pass
+    # over the events.
+    ensure_checkpoint_dir(events.sparkSession)
+    families = (
+        _with_chosen(counts, lookup).groupBy(family).agg(F.sum("__n").alias("events")).checkpoint(eager=True)
+    )
+    total = families.agg(F.sum("events")).first()[0] or 0
     best = families.orderBy(F.desc("events"), F.asc("device_browser")).limit(top)
     ranked = best.select(
         F.row_number().over(Window.orderBy(F.desc("events"), F.asc("device_browser"))).cast("int").alias("rank"),
