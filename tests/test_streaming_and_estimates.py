@@ -8,7 +8,6 @@ from helpers import rows_of
 from pyspark.sql import functions as F
 
 from uascope import jobs
-from uascope.operators.skew import split_hot_join
 from uascope.plans import learn, reports
 from uascope.streaming import jobs as ST
 from uascope.session import unique_name, work_path
