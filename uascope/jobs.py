@@ -28,18 +28,22 @@ from uascope.streaming import jobs as ST
 
 
 def tracks(spark: SparkSession, folder: str) -> DataFrame:
+    """The flat client event table of the folder, with its declared schema."""
     return T.scan_events(spark, f"{folder}/tracks.parquet")
 
 
 def page_views(spark: SparkSession, folder: str) -> DataFrame:
+    """The page event table of the folder (agent nested in a context struct)."""
     return T.scan_page_views(spark, f"{folder}/page_views.parquet")
 
 
 def device_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    """The lookup table as earlier runs left it, in table order."""
     return T.read_lookup(spark, f"{folder}/device_lookup.parquet")
 
 
 def trigger_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """Scheduler deliveries that start refresh runs."""
     return T.scan_triggers(spark, f"{folder}/trigger_messages.parquet")
 
 
@@ -68,6 +72,7 @@ def seeded_destination(spark: SparkSession, folder: str, label: str) -> str:
 
 
 def read_table(spark: SparkSession, table: str) -> DataFrame:
+    """A lookup table in table order."""
     return spark.table(table).select(*LOOKUP_COLUMNS)
 
 
@@ -221,30 +226,37 @@ def attach_last_seen(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def extract_browser(spark: SparkSession, folder: str) -> DataFrame:
+    """Browser family and version text of every distinct usable agent."""
     return P.extract_browser(agent_strings(spark, folder))
 
 
 def extract_os(spark: SparkSession, folder: str) -> DataFrame:
+    """Operating-system family and version text of every distinct usable agent."""
     return P.extract_os(agent_strings(spark, folder))
 
 
 def extract_device(spark: SparkSession, folder: str) -> DataFrame:
+    """Device maker and model of every distinct usable agent."""
     return P.extract_device(agent_strings(spark, folder))
 
 
 def flag_touch(spark: SparkSession, folder: str) -> DataFrame:
+    """Touch-capable flag of every distinct usable agent."""
     return P.flag_touch(agent_strings(spark, folder))
 
 
 def flag_bot(spark: SparkSession, folder: str) -> DataFrame:
+    """Crawler flag of every distinct usable agent."""
     return P.flag_bot(agent_strings(spark, folder))
 
 
 def classify_device(spark: SparkSession, folder: str) -> DataFrame:
+    """Device category (Mobile, Tablet, Desktop, Bot, Unknown) of every distinct usable agent."""
     return P.classify_device(agent_strings(spark, folder))
 
 
 def parse_agents(spark: SparkSession, folder: str) -> DataFrame:
+    """All nine lookup attributes of every distinct usable agent."""
     return P.parse_agents(agent_strings(spark, folder))
 
 
@@ -378,26 +390,32 @@ def dedupe_events(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def agent_activity_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per agent value: distinct events, rows, visitors, first and last event time."""
     return Q.agent_activity_summary(tracks(spark, folder))
 
 
 def new_agents_per_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct usable agents first seen on each day."""
     return Q.new_agents_per_day(tracks(spark, folder))
 
 
 def future_dated_agents(spark: SparkSession, folder: str) -> DataFrame:
+    """Agents with event times more than a day after their receipt."""
     return Q.future_dated_agents(tracks(spark, folder))
 
 
 def stale_last_seen_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Lookup keys whose stored last-seen time lags the events."""
     return Q.stale_last_seen_report(device_lookup(spark, folder), tracks(spark, folder))
 
 
 def unparsed_agent_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored agents the parser could not name, with their traffic."""
     return Q.unparsed_agent_report(device_lookup(spark, folder), tracks(spark, folder))
 
 
 def validate_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    """Every (key, rule) the stored lookup breaks, with the offending row count."""
     return Q.validate_lookup(device_lookup(spark, folder))
 
 
@@ -409,22 +427,27 @@ def quarantine_bad_events(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def enrich_events_with_device(spark: SparkSession, folder: str) -> DataFrame:
+    """Every event row with the attributes of the lookup row chosen for its agent."""
     return Q.enrich_events(tracks(spark, folder), device_lookup(spark, folder))
 
 
 def device_category_daily_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily distinct events and shares by device category."""
     return Q.device_category_daily_share(tracks(spark, folder), device_lookup(spark, folder))
 
 
 def browser_share_top10(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten browser families with the most distinct events and their shares."""
     return Q.browser_share_top10(tracks(spark, folder), device_lookup(spark, folder))
 
 
 def bot_traffic_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily share of received rows from agents the lookup flags as crawlers."""
     return Q.bot_traffic_daily(tracks(spark, folder), device_lookup(spark, folder))
 
 
 def browser_version_adoption_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily spread of browser versions within each family."""
     return Q.browser_version_adoption_daily(tracks(spark, folder), device_lookup(spark, folder))
 
 
@@ -439,26 +462,32 @@ def lookup_coverage_daily(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def agents_missed_by_cutoff(spark: SparkSession, folder: str) -> DataFrame:
+    """Usable agents an incremental run can never load because of its cutoff."""
     return Q.agents_missed_by_cutoff(tracks(spark, folder), device_lookup(spark, folder))
 
 
 def agent_variants_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Agents that differ only in case, padding or Unicode form."""
     return Q.agent_variants_report(tracks(spark, folder))
 
 
 def approx_distinct_agents_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct usable agents per event day."""
     return Q.approx_distinct_agents_daily(tracks(spark, folder))
 
 
 def approx_top_agents(spark: SparkSession, folder: str) -> DataFrame:
+    """Heavy agents and approximate row counts from one sketch pass."""
     return Q.approx_top_agents(tracks(spark, folder))
 
 
 def parse_event_agents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every event row with the parsed attributes of its own agent."""
     return Q.parse_event_agents(tracks(spark, folder))
 
 
 def reparse_diff(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored attributes that the current rules would change, one row per column."""
     return Q.reparse_diff(device_lookup(spark, folder))
 
 
@@ -475,6 +504,7 @@ def learn_category_for_other_agents(spark: SparkSession, folder: str) -> DataFra
 
 
 def trigger_run_schedule(spark: SparkSession, folder: str) -> DataFrame:
+    """One run per distinct scheduler message, at its first delivery."""
     return SCH.trigger_run_schedule(trigger_messages(spark, folder))
 
 
