@@ -2,7 +2,7 @@
 
 Real traffic is dominated by a few agents; one string can carry a third of all events.  A
 plain shuffle join sends every row of such a key to one task.  ``split_hot_join`` finds the
-heavy keys first (a partial aggregation over the key column only), joins their rows to a
+heavy keys first (a frequent-items sketch over the key column), joins their rows to a
 broadcast of just those dimension rows, and shuffle-joins the rest.  The broadcast side is
 bounded by ``max_hot_keys`` rows, whatever the size of the data.
 """
@@ -23,19 +23,15 @@ def hot_keys(
     min_rows: int = DEFAULT_MIN_HOT_ROWS,
     max_keys: int = DEFAULT_MAX_HOT_KEYS,
 ) -> list:
-    """Keys with at least ``min_rows`` rows, heaviest first, at most ``max_keys`` of them.
+    """Keys with about ``min_rows`` rows or more, heaviest first, at most ``max_keys``.
 
-    Only the bounded list reaches the driver; the counting is a distributed aggregation.
+    One pass with a frequent-items sketch per partition (merged into one small sketch), so
+    finding the heavy keys never shuffles the key set.  The choice only steers how rows are
+    joined, never what the join returns, so an estimated count is enough.
     """
-    counts = (
-        facts.where(F.col(key).isNotNull())
-        .groupBy(key)
-        .agg(F.count(F.lit(1)).alias("__rows"))
-        .where(F.col("__rows") >= min_rows)
-        .orderBy(F.desc("__rows"))
-        .limit(max_keys)
-    )
-    return [r[0] for r in counts.collect()]
+    sketch = F.expr(f"approx_top_k(`{key}`, {max_keys}, {max_keys * 10})")
+    top = facts.where(F.col(key).isNotNull()).agg(sketch.alias("__top")).first()["__top"] or []
+    return [item["item"] for item in top if item["count"] >= min_rows]
 
 
 def split_hot_join(
