@@ -71,6 +71,18 @@ GOLDEN = [
         "Mozilla/5.0 (Windows NT 6.3; Trident/7.0; Touch; rv:11.0) like Gecko",
         ("IE", "11.0", "Windows", "8.1", "Unknown", "Unknown", True, False, "Desktop"),
     ),
+    (
+        "Mozilla/5.0 (SMART-TV; Linux; Tizen 6.0) AppleWebKit/537.36 (KHTML, like Gecko) SamsungBrowser/4.0 Chrome/76.0.3809.146 TV Safari/537.36",
+        ("Samsung Internet", "4.0", "Tizen", "6.0", "Unknown", "Unknown", False, False, "Unknown"),
+    ),
+    (
+        "Mozilla/5.0 (iPhone; CPU iPhone OS 17_2 like Mac OS X) AppleWebKit/605.1.15 (KHTML, like Gecko) Mobile/21C62 [FBAN/FBIOS;FBAV/447.0.0.39.108;FBBV/1]",
+        ("Facebook", "447.0.0", "iOS", "17.2", "Apple", "iPhone", True, False, "Mobile"),
+    ),
+    (
+        "facebookexternalhit/1.1 (+http://www.facebook.com/externalhit_uatext.php)",
+        ("facebookexternalhit", "1.1", "Other", "Unknown", "Unknown", "Unknown", False, True, "Bot"),
+    ),
     (' odd "quoted", agent 7 ', ("Other", "Unknown", "Other", "Unknown", "Unknown", "Unknown", False, False, "Unknown")),
     ("Unknown", ("Other", "Unknown", "Other", "Unknown", "Unknown", "Unknown", False, False, "Unknown")),
 ]

@@ -126,7 +126,8 @@ def os_version(ua: Column, rules: Sequence[R.Rule] = R.OS_RULES) -> Column:
 
 def is_bot(ua: Column) -> Column:
     """Crawler flag computed on its own (see ``crawler_of``)."""
-    return crawler_of(rule_index(ua, R.BROWSER_RULES[:2]), R.BROWSER_RULES[:2])
+    crawlers = [r for r in R.BROWSER_RULES if r.crawler]
+    return crawler_of(rule_index(ua, crawlers), crawlers)
 
 
 def android_model(ua: Column) -> Column:

@@ -48,12 +48,27 @@ CRAWLER_TOKEN = (
 )
 # A "(compatible; Name/1.2; +https://...)" comment: the conventional crawler signature.
 CRAWLER_COMPATIBLE = r"(?i)\(compatible; ?([^;/()]{1,64}?)/" + V + r"[0-9.]*; ?\+https?://"
+# Well-known crawlers whose product names do not end in bot, spider or crawler.
+CRAWLER_NAMES = (
+    r"(?i)\b(facebookexternalhit|Slurp|ia_archiver|BingPreview|Mediapartners-Google|AdsBot-Google(?:-Mobile)?)"
+    r"(?:/" + V + r")?"
+)
 # Phone brands whose names happen to end in "bot"; never crawlers.
 NOT_CRAWLERS = ("cubot",)
 
 BROWSER_RULES = (
     Rule(CRAWLER_TOKEN, None, 2, 1, hints=("bot", "spider", "crawler"), crawler=True),
     Rule(CRAWLER_COMPATIBLE, None, 2, 1, hints=("compatible",), crawler=True),
+    Rule(
+        CRAWLER_NAMES,
+        None,
+        2,
+        1,
+        hints=("facebookexternalhit", "slurp", "ia_archiver", "bingpreview", "-google"),
+        crawler=True,
+    ),
+    Rule(r"(?i)\bFBAV/" + V, "Facebook", hints=("fbav/",)),
+    Rule(r"(?i)\bInstagram " + V, "Instagram", hints=("instagram ",)),
     Rule(r"(?i)\bEdg(?:e|A|iOS)?/" + V, "Edge", hints=("edg",)),
     Rule(r"(?i)\bOPR/" + V, "Opera", hints=("opr/",)),
     Rule(r"(?i)\bOPiOS/" + V, "Opera Mini", hints=("opios/",)),
@@ -104,6 +119,10 @@ OS_RULES = (
     Rule(r"(?i)\b(?:iPhone|iPad|iPod)\b", "iOS", None, hints=("iphone", "ipad", "ipod")),
     Rule(r"(?i)\bAndroid[ /]?" + V, "Android", hints=("android",)),
     Rule(r"(?i)\bAndroid\b", "Android", None, hints=("android",)),
+    Rule(r"(?i)\bTizen[ /]?" + V, "Tizen", hints=("tizen",)),
+    Rule(r"(?i)\b(?:Web0S|webOS)\b", "webOS", None, hints=("web0s", "webos")),
+    Rule(r"(?i)\bKAIOS/" + V, "KaiOS", hints=("kaios/",)),
+    Rule(r"(?i)\bPlayStation \d+ " + V, "PlayStation", hints=("playstation ",)),
     Rule(r"(?i)\bCrOS [^ )]+ " + V, "Chrome OS", hints=("cros ",)),
     Rule(r"(?i)\bCrOS\b", "Chrome OS", None, hints=("cros",)),
     Rule(r"(?i)\bMac OS X " + VU, "Mac OS X", hints=("mac os x ",)),
