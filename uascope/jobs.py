@@ -20,7 +20,7 @@ from uascope.plans import learn as ML
 from uascope.plans import refresh as R
 from uascope.plans import reports as Q
 from uascope.plans import schedule as SCH
-from uascope.schema import LOOKUP_COLUMNS
+from uascope.schema import LOOKUP_COLUMNS, LOOKUP_SCHEMA
 from uascope.session import unique_name, work_path
 from uascope.sources import sinks as S
 from uascope.sources import tables as T
@@ -274,7 +274,7 @@ def incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Incremental run against the stored lookup; returns the rows it appended."""
     table = seeded_destination(spark, folder, "incr")
     result = R.refresh_lookup(spark, tracks(spark, folder), table)
-    return result.rows if result.rows is not None else spark.table(table).limit(0).select(*LOOKUP_COLUMNS)
+    return result.rows if result.rows is not None else spark.createDataFrame([], LOOKUP_SCHEMA)
 
 
 def refresh_lookup(spark: SparkSession, folder: str) -> DataFrame:
@@ -288,7 +288,7 @@ def backfill_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Repair run without the day cutoff; returns the rows it appended."""
     table = seeded_destination(spark, folder, "backfill")
     result = R.refresh_lookup(spark, tracks(spark, folder), table, use_cutoff=False)
-    return result.rows if result.rows is not None else spark.table(table).limit(0).select(*LOOKUP_COLUMNS)
+    return result.rows if result.rows is not None else spark.createDataFrame([], LOOKUP_SCHEMA)
 
 
 def refresh_lookup_page_views(spark: SparkSession, folder: str) -> DataFrame:
@@ -528,7 +528,7 @@ def stream_lookup(spark: SparkSession, folder: str) -> DataFrame:
     S.bootstrap_destination(spark, table, location)
     ST.stream_lookup(spark, ST.event_stream(spark, folder), table, work_path(spark, "stream-ckpt"))
     if not spark.catalog.tableExists(table):
-        return spark.createDataFrame([], S.LOOKUP_SCHEMA)
+        return spark.createDataFrame([], LOOKUP_SCHEMA)
     return read_table(spark, table)
 
 
