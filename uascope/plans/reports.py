@@ -526,7 +526,7 @@ def agents_missed_by_cutoff(events: DataFrame, lookup: DataFrame) -> DataFrame:
         )
     )
     if day is None:
-        return agents.limit(0).select("user_agent", "events", "last_seen_timestamp")
+        return agents.where(F.lit(False)).select("user_agent", "events", "last_seen_timestamp")
     bound = F.lit(f"{day.isoformat()} 00:00:00").cast("timestamp_ntz")
     missed = agents.where(F.col("__last_received").isNull() | (F.col("__last_received") < bound))
     return unseen_agents(missed, lookup).select("user_agent", "events", "last_seen_timestamp")
