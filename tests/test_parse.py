@@ -83,6 +83,10 @@ GOLDEN = [
         "facebookexternalhit/1.1 (+http://www.facebook.com/externalhit_uatext.php)",
         ("facebookexternalhit", "1.1", "Other", "Unknown", "Unknown", "Unknown", False, True, "Bot"),
     ),
+    (
+        "Mozilla/5.0 (Linux; Android 9; KFTRWI) AppleWebKit/537.36 (KHTML, like Gecko) Silk/120.3.1 like Chrome/120.0.6099.230 Safari/537.36",
+        ("Amazon Silk", "120.3.1", "Android", "9", "Amazon", "KFTRWI", True, False, "Tablet"),
+    ),
     (' odd "quoted", agent 7 ', ("Other", "Unknown", "Other", "Unknown", "Unknown", "Unknown", False, False, "Unknown")),
     ("Unknown", ("Other", "Unknown", "Other", "Unknown", "Unknown", "Unknown", False, False, "Unknown")),
 ]
@@ -208,3 +212,13 @@ def test_arbitrary_text_parses_to_lawful_rows(spark, agents):
             if isinstance(v, str):
                 assert v.strip() != "" and not all(c.isspace() for c in v)
         assert attrs[8] in CATEGORIES
+
+
+def test_hot_agents_join_through_a_bounded_broadcast(spark, small):
+    from uascope import jobs
+    from uascope.plans import reports
+
+    events, lookup = jobs.tracks(spark, small), jobs.device_lookup(spark, small)
+    df = reports.enrich_events(events, lookup, min_hot_rows=5, max_hot_keys=10)
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "Union" in plan

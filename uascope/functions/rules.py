@@ -76,6 +76,10 @@ BROWSER_RULES = (
     Rule(r"(?i)\bYaBrowser/" + V, "Yandex Browser", hints=("yabrowser/",)),
     Rule(r"(?i)\bUCBrowser/" + V, "UC Browser", hints=("ucbrowser/",)),
     Rule(r"(?i)\bVivaldi/" + V, "Vivaldi", hints=("vivaldi/",)),
+    Rule(r"(?i)\bDuckDuckGo/" + V, "DuckDuckGo Mobile", hints=("duckduckgo/",)),
+    Rule(r"(?i)\bMiuiBrowser/" + V, "MiuiBrowser", hints=("miuibrowser/",)),
+    Rule(r"(?i)\bHuaweiBrowser/" + V, "Huawei Browser", hints=("huaweibrowser/",)),
+    Rule(r"(?i)\bSilk/" + V, "Amazon Silk", hints=("silk/",)),
     Rule(r"(?i)\bCriOS/" + V, "Chrome Mobile iOS", hints=("crios/",)),
     Rule(r"(?i)\bFxiOS/" + V, "Firefox iOS", hints=("fxios/",)),
     Rule(r"(?i)\b(?:Mobile|Tablet);.*\bFirefox/" + V, "Firefox Mobile", hints=("firefox/",)),
