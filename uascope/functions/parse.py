@@ -1,10 +1,10 @@
 """User-agent parsing as native Spark expressions.
 
-Each attribute is a first-match chain of ``rlike`` tests built from the rule tables in
-``uascope.functions.rules``; versions come from ``regexp_extract``.  The whole parse is a
-few narrow projections, so it stays in whole-stage code generation and never leaves the
-JVM.  The work is staged in three projections (raw tokens, derived attributes, cleaning) so
-that shared sub-results such as the OS family are computed once per row.
+Each rule table is a first-match chain: the first projection tests the chain once per
+string and keeps only the position of the winning rule (a cheap substring test guards each
+regular expression), and the second projection turns positions into families, versions,
+device and flags, running ``regexp_extract`` only for the winning rule.  Both are narrow
+projections, so the parse stays in whole-stage code generation and never leaves the JVM.
 """
 
 from __future__ import annotations
