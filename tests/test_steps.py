@@ -80,3 +80,25 @@ def test_streams_over_an_empty_folder(spark):
         spark, ST.event_stream(spark, folder), lookup, work_path(spark, "w"), work_path(spark, "w-ckpt")
     )
     assert counts.count() == 0
+
+
+def test_append_mode_emits_only_final_windows(spark, small):
+    lookup = jobs.device_lookup(spark, small)
+    every = ST.stream_category_counts(
+        spark, ST.event_stream(spark, small), lookup, work_path(spark, "u"), work_path(spark, "u-ckpt")
+    )
+    final = ST.stream_category_counts(
+        spark,
+        ST.event_stream(spark, small),
+        lookup,
+        work_path(spark, "a"),
+        work_path(spark, "a-ckpt"),
+        output_mode="append",
+    )
+    everything = {(r["window_start"], r["device_category"]): r["events"] for r in every.collect()}
+    emitted = {(r["window_start"], r["device_category"]): r["events"] for r in final.collect()}
+    # Windows the watermark has passed come out once, with their complete count; the
+    # newest windows stay in the state store.
+    assert emitted and len(emitted) < len(everything)
+    for key, n in emitted.items():
+        assert everything[key] == n

@@ -145,9 +145,14 @@ def stream_category_counts(
     checkpoint: str,
     window: str = "1 hour",
     watermark: str = "2 days",
+    output_mode: str = "update",
 ) -> DataFrame:
     """Hourly event counts per device category by event time, with a watermark.
 
+    ``output_mode="update"`` emits a window's running count whenever it changes, so the
+    sink always holds every window seen so far; ``"append"`` emits each window once, when
+    the watermark has passed its end, so the sink holds only final counts.
+
     The stream keeps one count per (window, agent) in its state store: a stateful
     aggregation that combines a heavy agent's rows map-side, with no join of raw events.
     Window state lives in the checkpoint; the watermark trails the largest event time by
@@ -177,7 +182,9 @@ def stream_category_counts(
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
 
-    _run(flat.writeStream.outputMode("update").foreachBatch(write), checkpoint)
+    if output_mode not in ("update", "append"):
+        raise ValueError(f"unknown output mode {output_mode!r}")
+    _run(flat.writeStream.outputMode(output_mode).foreachBatch(write), checkpoint)
     return category_window_counts(read_sink(spark, sink, WINDOW_COUNTS_SCHEMA), lookup)
 
 
