@@ -219,6 +219,12 @@ def test_hot_agents_join_through_a_bounded_broadcast(spark, small):
     from uascope.plans import reports
 
     events, lookup = jobs.tracks(spark, small), jobs.device_lookup(spark, small)
-    df = reports.enrich_events(events, lookup, min_hot_rows=5, max_hot_keys=10)
+    # A lookup too large to broadcast whole: only the hot agents' rows are broadcast.
+    df = reports.enrich_events(events, lookup, max_broadcast_bytes=0, min_hot_rows=5, max_hot_keys=10)
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan and "Union" in plan
+    # A small lookup is broadcast whole and the events are not shuffled for the join.
+    whole = reports.enrich_events(events, lookup)
+    whole.collect()
+    final = whole._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in final and "Union" not in final

@@ -96,18 +96,21 @@ def test_category_model_held_out_accuracy(spark, medium):
 def test_split_hot_join_equals_plain_join(spark, small):
     events = jobs.tracks(spark, small)
     lookup = jobs.device_lookup(spark, small)
-    split = reports.enrich_events(events, lookup, min_hot_rows=5, max_hot_keys=10)
-    plain = reports.enrich_events(events, lookup, min_hot_rows=10**12)
-    assert rows_of(split) == rows_of(plain)
+    split = reports.enrich_events(events, lookup, max_broadcast_bytes=0, min_hot_rows=5, max_hot_keys=10)
+    plain = reports.enrich_events(events, lookup, max_broadcast_bytes=0, min_hot_rows=10**12)
+    broadcast = reports.enrich_events(events, lookup)
+    assert rows_of(split) == rows_of(plain) == rows_of(broadcast)
     assert split.count() == events.count()
 
 
 def test_split_anti_join_equals_plain_anti_join(spark, odd):
     events = jobs.tracks(spark, odd)
     lookup = jobs.device_lookup(spark, odd)
-    split = jobs.A.anti_join_known(events, lookup, "context_user_agent", min_hot_rows=3, max_hot_keys=50)
-    plain = jobs.A.anti_join_known(events, lookup, "context_user_agent", min_hot_rows=10**12)
-    assert rows_of(split) == rows_of(plain)
+    ua = "context_user_agent"
+    split = jobs.A.anti_join_known(events, lookup, ua, max_broadcast_bytes=0, min_hot_rows=3, max_hot_keys=50)
+    plain = jobs.A.anti_join_known(events, lookup, ua, max_broadcast_bytes=0, min_hot_rows=10**12)
+    broadcast = jobs.A.anti_join_known(events, lookup, ua)
+    assert rows_of(split) == rows_of(plain) == rows_of(broadcast)
 
 
 def test_parse_event_agents_blank_rows_get_nulls(spark, odd):

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from uascope.functions.text import is_usable
-from uascope.operators.skew import split_hot_join
+from uascope.operators.skew import lookup_join
 from uascope.schema import BATCH_SIZE
 from uascope.session import ensure_checkpoint_dir
 
@@ -47,11 +47,12 @@ def anti_join_known(
     """Rows whose agent is not a key of the lookup, by exact case-sensitive equality.
 
     A left anti join: a key stored several times removes its rows once and never
-    duplicates one; rows with a NULL agent stay, since NULL equals nothing.  Heavy agents
-    are checked against a broadcast of just their own keys, so their rows never shuffle.
+    duplicates one; rows with a NULL agent stay, since NULL equals nothing.  The known keys
+    are broadcast when small enough; otherwise heavy agents are checked against a
+    broadcast of just their own keys (see ``lookup_join``).
     """
     keys = lookup.select(F.col("user_agent").alias("__known")).distinct()
-    return split_hot_join(events, keys, ua_col, "__known", "left_anti", **skew)
+    return lookup_join(events, keys, ua_col, "__known", "left_anti", **skew)
 
 
 def distinct_agents(

@@ -1,5 +1,8 @@
 """Joins of a large fact table to a dimension keyed by user agent, safe against hot keys.
 
+``lookup_join`` measures the dimension and broadcasts it when it is small enough, so the
+facts are never shuffled; larger dimensions go through ``split_hot_join``.
+
 Real traffic is dominated by a few agents; one string can carry a third of all events.  A
 plain shuffle join sends every row of such a key to one task.  ``split_hot_join`` finds the
 heavy keys first (a frequent-items sketch over the key column), joins their rows to a
@@ -9,9 +12,13 @@ bounded by ``max_hot_keys`` rows, whatever the size of the data.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from uascope.session import ensure_checkpoint_dir
+
 # A key is hot once it holds more rows than one task should sort and join on its own.
 DEFAULT_MIN_HOT_ROWS = 2_000_000
 DEFAULT_MAX_HOT_KEYS = 1_000
@@ -65,3 +72,66 @@ def split_hot_join(
         dim.where(~dim_hot), cond, how
     )
     return hot_part.unionByName(cold_part)
+
+
+# Largest dimension, in estimated bytes, that a lookup join sends to every executor.
+DEFAULT_MAX_BROADCAST_BYTES = 512 * 1024 * 1024
+
+
+def estimated_bytes(df: DataFrame) -> int:
+    """Estimated in-memory size of ``df``: string bytes plus eight bytes per other value and
+    a fixed overhead per row, from one aggregation over ``df``."""
+    width = F.lit(32)
+    for field in df.schema.fields:
+        if field.dataType.simpleString() == "string":
+            width = width + F.coalesce(F.octet_length(F.col(field.name)), F.lit(0))
+        else:
+            width = width + F.lit(8)
+    total = df.agg(F.sum(width.cast("long")).alias("b")).first()["b"]
+    return int(total or 0)
+
+
+@dataclass(frozen=True)
+class MeasuredDimension:
+    """A dimension stored in the shared folder, with whether it may be broadcast."""
+
+    rows: DataFrame
+    broadcast: bool
+
+
+def measure_dimension(dim: DataFrame, max_broadcast_bytes: int = DEFAULT_MAX_BROADCAST_BYTES) -> MeasuredDimension:
+    """Store ``dim`` once in the shared checkpoint folder and decide, from its estimated
+    size, whether joins may broadcast it."""
+    ensure_checkpoint_dir(dim.sparkSession)
+    stored = dim.checkpoint(eager=True)
+    return MeasuredDimension(stored, estimated_bytes(stored) <= max_broadcast_bytes)
+
+
+def join_measured(
+    facts: DataFrame, dim: MeasuredDimension, fact_key: str, dim_key: str, how: str = "left", **skew
+) -> DataFrame:
+    """Broadcast a small measured dimension; shuffle-join a large one with hot keys split."""
+    if dim.broadcast:
+        return facts.join(F.broadcast(dim.rows), F.col(fact_key) == F.col(dim_key), how)
+    return split_hot_join(facts, dim.rows, fact_key, dim_key, how, **skew)
+
+
+def lookup_join(
+    facts: DataFrame,
+    dim: DataFrame,
+    fact_key: str,
+    dim_key: str,
+    how: str = "left",
+    *,
+    max_broadcast_bytes: int = DEFAULT_MAX_BROADCAST_BYTES,
+    **skew,
+) -> DataFrame:
+    """Join a fact table to a dimension with one row per key, choosing the strategy by the
+    measured size of the dimension.
+
+    The dimension is stored once in the shared checkpoint folder and measured.  Up to
+    ``max_broadcast_bytes`` it is broadcast, so the facts are never shuffled (and a hot key
+    costs nothing extra); beyond that the facts are shuffle-joined with their hot keys split
+    off (``split_hot_join``).
+    """
+    return join_measured(facts, measure_dimension(dim, max_broadcast_bytes), fact_key, dim_key, how, **skew)

@@ -25,7 +25,13 @@ from uascope.functions.text import (
 )
 from uascope.operators.agents import read_high_water_day, unseen_agents
 from uascope.operators.lookup import choose_lookup_rows
-from uascope.operators.skew import split_hot_join
+from uascope.operators.skew import (
+    DEFAULT_MAX_BROADCAST_BYTES,
+    MeasuredDimension,
+    join_measured,
+    lookup_join,
+    measure_dimension,
+)
 from uascope.schema import ATTRIBUTES, CATEGORIES, FLAG_ATTRIBUTES, TEXT_ATTRIBUTES, TRACKS_SCHEMA, UNKNOWN
 from uascope.session import ensure_checkpoint_dir
 
@@ -373,17 +379,29 @@ FROM tracks t LEFT JOIN c ON t.context_user_agent = c.user_agent
 """
 
 
+def enrich_with(events: DataFrame, dim: MeasuredDimension, **skew) -> DataFrame:
+    """Each event row with the attributes of a measured one-row-per-key lookup."""
+    joined = join_measured(events, dim, UA, "__key", "left", **skew)
+    return joined.select("id", "received_at", UA, *ATTRIBUTES)
+
+
+def lookup_dimension(lookup: DataFrame, max_broadcast_bytes: int = DEFAULT_MAX_BROADCAST_BYTES) -> MeasuredDimension:
+    """The lookup row chosen per key, keyed ``__key``, stored and measured for joins."""
+    dim = choose_lookup_rows(lookup).select(F.col("user_agent").alias("__key"), *ATTRIBUTES)
+    return measure_dimension(dim, max_broadcast_bytes)
+
+
 def enrich_events(events: DataFrame, lookup: DataFrame, chosen: bool = False, **skew) -> DataFrame:
     """Each event row with the attributes of the lookup row chosen for its agent (NULL when
     there is none); never more or fewer rows than the events.
 
     The chosen lookup has one row per key (pass ``chosen=True`` when ``lookup`` already
-    is); hot agents are joined through a bounded broadcast and the rest through a shuffle
-    join (see ``split_hot_join``).
+    is).  The join strategy follows the lookup's measured size (see ``lookup_join``): a
+    broadcast when it is small enough, else a shuffle join with hot agents split off.
     """
     one_per_key = lookup if chosen else choose_lookup_rows(lookup)
     dim = one_per_key.select(F.col("user_agent").alias("__key"), *ATTRIBUTES)
-    joined = split_hot_join(events, dim, UA, "__key", "left", **skew)
+    joined = lookup_join(events, dim, UA, "__key", "left", **skew)
     return joined.select("id", "received_at", UA, *ATTRIBUTES)
 
 
@@ -606,11 +624,11 @@ def parse_event_agents(events: DataFrame, **skew) -> DataFrame:
     """Every event row with the parsed attributes of its own agent (NULL for blank agents).
 
     Each distinct usable agent is parsed once and joined back, rather than running the
-    rule chain on every event; hot agents go through a bounded broadcast.
+    rule chain on every event (see ``lookup_join`` for the join strategy).
     """
     agents = events.where(is_usable(UA)).select(F.col(UA).alias("__key")).distinct()
     parsed = parse_agents(spread_for_parsing(agents), "__key")
-    joined = split_hot_join(events, parsed, UA, "__key", "left", **skew)
+    joined = lookup_join(events, parsed, UA, "__key", "left", **skew)
     return joined.select("id", "received_at", UA, *ATTRIBUTES)
 
 

@@ -18,7 +18,7 @@ from pyspark.sql.window import Window
 from uascope.operators.agents import unseen_agents
 from uascope.operators.lookup import choose_lookup_rows
 from uascope.plans.refresh import TRACKS, EventSource, agent_set, load_agents
-from uascope.plans.reports import enrich_events
+from uascope.plans.reports import enrich_with, lookup_dimension
 from uascope.schema import ATTRIBUTES, LOOKUP_SCHEMA, TRACKS_SCHEMA, UNKNOWN
 from uascope.session import ensure_checkpoint_dir
 from uascope.sources.sinks import APPEND
@@ -113,12 +113,11 @@ def stream_enrich_events(
     is a static table read once; hot agents are joined through a bounded broadcast.
     """
 
-    # The lookup row per key is chosen once and kept in the shared folder for all batches.
-    ensure_checkpoint_dir(spark)
-    chosen = choose_lookup_rows(lookup).checkpoint(eager=True)
+    # The lookup row per key is chosen, stored and measured once for all micro-batches.
+    dim = lookup_dimension(lookup)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        enriched = enrich_events(batch, chosen, chosen=True)
+        enriched = enrich_with(batch, dim)
         enriched.write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
 
     _run(events.writeStream.foreachBatch(write), checkpoint)
