@@ -20,7 +20,6 @@ from uascope.operators.lookup import choose_lookup_rows
 from uascope.plans.refresh import TRACKS, EventSource, agent_set, load_agents
 from uascope.plans.reports import enrich_with, lookup_dimension
 from uascope.schema import ATTRIBUTES, LOOKUP_SCHEMA, TRACKS_SCHEMA, UNKNOWN
-from uascope.session import ensure_checkpoint_dir
 from uascope.sources.sinks import APPEND
 
 
