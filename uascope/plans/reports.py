@@ -411,8 +411,12 @@ def _agent_counts(events: DataFrame, *group: Column) -> DataFrame:
 
 
 def _with_chosen(counts: DataFrame, lookup: DataFrame, how: str = "left") -> DataFrame:
-    dim = choose_lookup_rows(lookup).select(F.col("user_agent").alias("__key"), *ATTRIBUTES)
-    return counts.join(dim, F.col("__ua") == F.col("__key"), how)
+    """Per-(group, agent) counts with the attributes of the lookup row chosen per agent.
+
+    The counts already hold one row per agent and group; the lookup side is measured and
+    broadcast when small, so the counts need not be shuffled again for the join.
+    """
+    return join_measured(counts, lookup_dimension(lookup), "__ua", "__key", how)
 
 
 DEVICE_CATEGORY_DAILY_SHARE_SQL = f"""
