@@ -8,7 +8,7 @@ from uascope import jobs
 from uascope.plans import refresh as R
 from uascope.plans import reports
 from uascope.schema import TRACKS_SCHEMA
-from uascope.session import work_path
+from uascope.session import unique_name, work_path
 from uascope.sources import sinks as S
 from uascope.sources import tables
 from uascope.streaming import jobs as ST
@@ -102,3 +102,29 @@ def test_append_mode_emits_only_final_windows(spark, small):
     assert emitted and len(emitted) < len(everything)
     for key, n in emitted.items():
         assert everything[key] == n
+
+
+def test_estimated_bytes_counts_strings_and_values(spark):
+    from uascope.operators.skew import estimated_bytes, measure_dimension
+
+    df = spark.createDataFrame([("abc", 1), ("", 2), (None, 3)], "s string, n long")
+    # Three rows: 32 overhead + 8 for the long each, plus 3 string bytes.
+    assert estimated_bytes(df) == 3 * (32 + 8) + 3
+    assert measure_dimension(df, max_broadcast_bytes=10**6).broadcast
+    assert not measure_dimension(df, max_broadcast_bytes=10).broadcast
+
+
+def test_command_line_resume_and_stream(spark, small):
+    from uascope.__main__ import main
+
+    table = jobs.seeded_destination(spark, small, "cli_resume")
+    manifest = work_path(spark, "cli-manifest")
+    events = f"{small}/tracks.parquet"
+    first = main(["refresh", "--events", events, "--table", table, "--manifest", manifest])
+    assert first["mode"] == "incremental"
+    again = main(["resume", "--events", events, "--manifest", manifest])
+    assert again["agents"] == 0
+    streamed = f"{unique_name('test_cli_stream')}.lookup"
+    S.bootstrap_destination(spark, streamed, work_path(spark, "cli-stream"))
+    out = main(["stream", "--events-dir", small, "--glob", "tracks.parquet", "--table", streamed])
+    assert out["mode"] == "stream" and spark.table(streamed).count() == jobs.tracks_agents(spark, small).count()
