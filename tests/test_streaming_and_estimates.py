@@ -130,7 +130,23 @@ def test_cutoff_reaches_parquet_scan(spark, medium):
 
 
 def test_unseen_agents_joins_after_the_aggregation(spark, medium):
-    agents = jobs.R.new_agents(jobs.tracks(spark, medium), jobs.device_lookup(spark, medium))
-    plan = agents._jdf.queryExecution().optimizedPlan().toString()
+    from uascope.operators.agents import unseen_agents
+
+    agents = jobs.R.agent_set(jobs.tracks(spark, medium))
+    plan = unseen_agents(agents, jobs.device_lookup(spark, medium))._jdf.queryExecution().optimizedPlan().toString()
     # The outer join sits above the agent aggregation, never on raw events.
     assert plan.index("Join LeftOuter") < plan.index("Aggregate [user_agent")
+
+
+def test_small_agent_sets_probe_the_lookup_by_broadcast(spark, medium):
+    from uascope.operators.agents import unseen_agents
+
+    agents = jobs.R.new_agents(jobs.tracks(spark, medium), jobs.device_lookup(spark, medium))
+    agents.collect()
+    plan = agents._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "LeftAnti" in plan
+    expected = unseen_agents(
+        jobs.R.agent_set(jobs.tracks(spark, medium), day=jobs.A.read_high_water_day(jobs.device_lookup(spark, medium))),
+        jobs.device_lookup(spark, medium),
+    )
+    assert rows_of(agents) == rows_of(expected)

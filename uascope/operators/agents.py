@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from uascope.functions.text import is_usable
-from uascope.operators.skew import lookup_join
+from uascope.operators.skew import DEFAULT_MAX_BROADCAST_BYTES, lookup_join, measure_dimension
 from uascope.schema import BATCH_SIZE
 from uascope.session import ensure_checkpoint_dir
 
@@ -115,6 +115,29 @@ def unseen_agents(agents: DataFrame, lookup: DataFrame) -> DataFrame:
     return joined.where(F.col("__known").isNull()).drop("__known")
 
 
+def unseen_agents_measured(
+    agents: DataFrame, lookup: DataFrame, max_broadcast_bytes: int = DEFAULT_MAX_BROADCAST_BYTES
+) -> DataFrame:
+    """``unseen_agents`` for an agent set that may be much smaller than the lookup.
+
+    The agent set (new agents of one run) is stored and measured first.  When it can be
+    broadcast, the lookup's keys are streamed past it once: the known agents are found by a
+    broadcast join, with no shuffle of the lookup, and only those few are removed from the
+    agent set.  A large agent set takes the shuffle join of ``unseen_agents``.
+    """
+    measured = measure_dimension(agents, max_broadcast_bytes)
+    if not measured.broadcast:
+        return unseen_agents(measured.rows, lookup)
+    keys = measured.rows.select(F.col("user_agent").alias("__candidate"))
+    known = (
+        lookup.select(F.col("user_agent").alias("__known"))
+        .join(F.broadcast(keys), F.col("__known") == F.col("__candidate"))
+        .select("__known")
+        .distinct()
+    )
+    return measured.rows.join(known, F.col("user_agent") == F.col("__known"), "left_anti")
+
+
 def refresh_counts(agents: DataFrame, batch_size: int = BATCH_SIZE) -> DataFrame:
     """One row: how many agents a run loads and how many ``batch_size`` batches they fill."""
     n = F.count(F.lit(1))

@@ -22,7 +22,7 @@ from uascope.operators.agents import (
     distinct_agents,
     read_high_water_day,
     reject_blank_agents,
-    unseen_agents,
+    unseen_agents_measured,
 )
 from uascope.operators.lookup import choose_lookup_rows
 from uascope.schema import ATTRIBUTES, BATCH_SIZE, LOOKUP_COLUMNS
@@ -95,8 +95,10 @@ def new_agents(
 def agents_since(
     events: DataFrame, lookup: DataFrame, day: dt.date | None, source: EventSource = TRACKS
 ) -> DataFrame:
-    """Usable agents with events received on or after ``day`` (all, if None) that the lookup lacks."""
-    return unseen_agents(agent_set(events, source, day), lookup)
+    """Usable agents with events received on or after ``day`` (all, if None) that the lookup
+    lacks.  The run's agent set is usually far smaller than the lookup, so it is measured and,
+    when small, broadcast against the lookup's keys instead of shuffling them."""
+    return unseen_agents_measured(agent_set(events, source, day), lookup)
 
 
 def incremental_refresh(

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
-from uascope.operators.agents import unseen_agents
+from uascope.operators.agents import unseen_agents_measured
 from uascope.operators.lookup import choose_lookup_rows
 from uascope.plans.refresh import TRACKS, EventSource, agent_set, load_agents
 from uascope.plans.reports import enrich_with, lookup_dimension
@@ -92,7 +92,7 @@ def stream_lookup(
         session = batch.sparkSession
         agents = agent_set(batch, source)
         if session.catalog.tableExists(table):
-            agents = unseen_agents(agents, session.table(table))
+            agents = unseen_agents_measured(agents, session.table(table))
         load_agents(session, agents, table, APPEND)
 
     _run(events.writeStream.foreachBatch(load), checkpoint)
