@@ -128,3 +128,12 @@ def test_command_line_resume_and_stream(spark, small):
     S.bootstrap_destination(spark, streamed, work_path(spark, "cli-stream"))
     out = main(["stream", "--events-dir", small, "--glob", "tracks.parquet", "--table", streamed])
     assert out["mode"] == "stream" and spark.table(streamed).count() == jobs.tracks_agents(spark, small).count()
+
+
+def test_command_line_runs_a_job(spark, small):
+    from uascope.__main__ import job_names, main
+
+    assert {"full_refresh", "device_category_daily_share", "stream_lookup"} <= set(job_names())
+    out = work_path(spark, "cli-run")
+    main(["run", "validate_lookup", "--folder", small, "--out", out])
+    assert spark.read.parquet(out).count() == jobs.validate_lookup(spark, small).count()

@@ -5,6 +5,7 @@ Commands:
            incremental otherwise); prints what the run did as one JSON line
   resume   finish a run from the manifest it recorded
   stream   keep the lookup current from a folder of event files (available-now trigger)
+  run      run one job of ``uascope.jobs`` over a folder of tables and store its result
 
 Settings that a serverless deployment would take from environment variables are
 arguments here; Spark settings (master, spark.checkpoint.dir, ...) come from spark-submit.
@@ -13,6 +14,7 @@ arguments here; Spark settings (master, spark.checkpoint.dir, ...) come from spa
 from __future__ import annotations
 
 import argparse
+import inspect
 import json
 import sys
 
@@ -59,9 +61,27 @@ def parser() -> argparse.ArgumentParser:
     stream.add_argument("--table", required=True)
     stream.add_argument("--checkpoint", help="streaming checkpoint folder (default: in the shared folder)")
     _add_source_args(stream)
+
+    run = sub.add_parser("run", help="run one job over a folder of tables")
+    run.add_argument("job", choices=sorted(job_names()), metavar="JOB", help="a job of uascope.jobs")
+    run.add_argument("--folder", required=True, help="folder holding tracks, page_views, device_lookup, ...")
+    run.add_argument("--out", required=True, help="where to write the job's result as Parquet")
     return top
 
 
+def job_names() -> list[str]:
+    """Functions of ``uascope.jobs`` that take (spark, folder) and return a DataFrame."""
+    from uascope import jobs
+
+    names = []
+    for name, fn in vars(jobs).items():
+        if inspect.isfunction(fn) and fn.__module__ == jobs.__name__ and not name.startswith("_"):
+            params = list(inspect.signature(fn).parameters)
+            if params == ["spark", "folder"]:
+                names.append(name)
+    return names
+
+
 def main(argv: list[str] | None = None) -> dict:
     args = parser().parse_args(argv)
     spark = build_session(app_name=f"uascope-{args.command}")
@@ -86,6 +106,12 @@ def main(argv: list[str] | None = None) -> dict:
     elif args.command == "resume":
         result = resume_refresh(spark, read_source(spark, args.events), args.manifest, _source(args), args.batch_size)
         report = {"mode": result.mode, "agents": result.agents, "batches": result.batches}
+    elif args.command == "run":
+        from uascope import jobs
+
+        result = getattr(jobs, args.job)(spark, args.folder)
+        result.write.mode("errorifexists").parquet(args.out)
+        report = {"mode": "run", "job": args.job, "out": args.out}
     else:
         checkpoint = args.checkpoint or work_path(spark, "stream-checkpoint")
         stream_lookup(spark, event_stream(spark, args.events_dir, args.glob), args.table, checkpoint, _source(args))
