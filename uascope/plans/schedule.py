@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from uascope.functions.text import is_usable
-from uascope.operators.agents import unseen_agents
+from uascope.operators.agents import unseen_agents, unseen_agents_measured
 from uascope.functions.parse import parse_agents, spread_for_parsing
 from uascope.plans.refresh import TRACKS, EventSource
 from uascope.schema import LOOKUP_COLUMNS
@@ -143,7 +143,7 @@ def replay_runs(
             moves_day = moves_day & (F.to_date("last_seen_timestamp") > F.lit(cutoff))
         stretch = Observation(f"stretch_{first_open}")
         fresh = (
-            unseen_agents(first, spark.table(table))
+            unseen_agents_measured(first, spark.table(table))
             .observe(stretch, F.min(F.when(moves_day, F.col("run"))).alias("moves_at"), F.count(F.lit(1)).alias("n"))
             .checkpoint(eager=True)
         )
