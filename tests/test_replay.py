@@ -52,3 +52,18 @@ def test_replay_matches_brute_force(spark, request, folder_name):
     )
     got = rows_of(result.select("user_agent", "last_seen_timestamp", "loaded_by"))
     assert got == brute_force_replay(folder)
+
+
+def test_run_log_counts_every_loaded_agent(spark, small):
+    table, location = jobs.scratch_destination(spark, "replay_log")
+    S.bootstrap_destination(spark, table, location)
+    start = jobs.device_lookup(spark, small).withColumn("loaded_by", F.lit(None).cast("string"))
+    start.write.format("parquet").saveAsTable(table)
+    work = work_path(spark, "replay-log")
+    result = schedule.replay_runs(spark, jobs.tracks(spark, small), jobs.trigger_messages(spark, small), table, work)
+    log = schedule.replay_run_log(spark, work, table)
+    runs = jobs.trigger_run_schedule(spark, small).count()
+    assert log.count() == runs
+    assert log.agg(F.sum("agents_loaded")).first()[0] == result.where(F.col("loaded_by").isNotNull()).count()
+    days = [r["cutoff_day"] for r in log.orderBy("run_no").collect() if r["cutoff_day"] is not None]
+    assert days == sorted(days)

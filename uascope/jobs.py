@@ -508,15 +508,25 @@ def trigger_run_schedule(spark: SparkSession, folder: str) -> DataFrame:
     return SCH.trigger_run_schedule(trigger_messages(spark, folder))
 
 
-def scheduled_refresh_replay(spark: SparkSession, folder: str) -> DataFrame:
-    """Replay every scheduled delivery as an incremental run over the stored lookup."""
+def _replay(spark: SparkSession, folder: str) -> tuple[DataFrame, str, str]:
     table, location = scratch_destination(spark, "replay")
     S.bootstrap_destination(spark, table, location)
     start = device_lookup(spark, folder).withColumn("loaded_by", F.lit(None).cast("string"))
     start.write.format("parquet").saveAsTable(table)
-    return SCH.replay_runs(
-        spark, tracks(spark, folder), trigger_messages(spark, folder), table, work_path(spark, "replay")
-    )
+    work = work_path(spark, "replay")
+    result = SCH.replay_runs(spark, tracks(spark, folder), trigger_messages(spark, folder), table, work)
+    return result, table, work
+
+
+def scheduled_refresh_replay(spark: SparkSession, folder: str) -> DataFrame:
+    """Replay every scheduled delivery as an incremental run over the stored lookup."""
+    return _replay(spark, folder)[0]
+
+
+def lookup_growth_per_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Per replayed scheduled run: the cutoff day it used and how many agents it loaded."""
+    _, table, work = _replay(spark, folder)
+    return SCH.replay_run_log(spark, work, table)
 
 
 # --- streaming ------------------------------------------------------------------------------

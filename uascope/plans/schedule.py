@@ -101,12 +101,16 @@ def replay_runs(
     Two facts keep this cheap.  A new agent can only qualify through rows that arrived
     since the previous run (older rows were already below an earlier, lower cutoff), so
     run r's candidates come from its own slice of the events, pre-aggregated once per
-    (run, agent, receipt day) and stored sorted by run.  And while the cutoff day stays put, consecutive runs cannot
-    see each other's appends except as keys already taken, so a stretch of runs is solved
-    in one job: each agent goes to the first run of the stretch in which it qualifies.  The
-    stretch ends at the first run whose appended rows move the cutoff day; its runs are
-    appended (in one commit, each row tagged with its own run) before the next stretch
-    reads the table.  The number of jobs follows the number of cutoff moves, not of runs.
+    (run, agent, receipt day) and stored sorted by run.  And while the cutoff day stays
+    put, consecutive runs cannot see each other's appends except as keys already taken, so
+    a stretch of runs is solved in one job: each agent goes to the first run of the stretch
+    in which it qualifies.  The stretch ends at the first run whose appended rows move the
+    cutoff day; its runs are appended (in one commit, each row tagged with its own run)
+    before the next stretch reads the table.  The number of jobs follows the number of
+    cutoff moves, not of runs.
+
+    A run log (one row per run: its number, message, start time and cutoff day) is written
+    to ``<work_folder>/runs``; ``replay_run_log`` adds how many agents each run loaded.
     """
     schedule = trigger_run_schedule(triggers).orderBy("run_no").select("message_id", "first_delivered_at")
     runs = [(r["message_id"], r["first_delivered_at"]) for r in schedule.collect()]
@@ -126,6 +130,7 @@ def replay_runs(
     candidates = unseen_agents(visible.select("user_agent").distinct(), spark.table(table))
     attributes = parse_agents(spread_for_parsing(candidates)).checkpoint(eager=True)
     high = spark.table(table).agg(F.max("last_seen_timestamp")).first()[0]
+    log: list[tuple[int, str, dt.datetime, dt.date | None]] = []
     first_open = 1
     while first_open <= len(runs):
         cutoff = high.date() if high is not None else None
@@ -149,6 +154,7 @@ def replay_runs(
         )
         metrics = stretch.get
         last = metrics["moves_at"] if metrics["moves_at"] is not None else len(runs)
+        log.extend((r, runs[r - 1][0], runs[r - 1][1], cutoff) for r in range(first_open, last + 1))
         if metrics["n"]:
             committed = fresh.where(F.col("run") <= last)
             newest = Observation(f"newest_{first_open}")
@@ -160,4 +166,24 @@ def replay_runs(
             if t is not None and (high is None or t > high):
                 high = t
         first_open = last + 1
+    spark.createDataFrame(log, RUN_LOG_SCHEMA).coalesce(1).write.parquet(f"{work_folder}/runs")
     return spark.table(table).select(*LOOKUP_COLUMNS, "loaded_by")
+
+
+RUN_LOG_SCHEMA = "run_no int, message_id string, started_at timestamp_ntz, cutoff_day date"
+
+
+def replay_run_log(spark: SparkSession, work_folder: str, table: str) -> DataFrame:
+    """Per replayed run: its number, message, start time, the cutoff day it used and how
+    many agents it loaded (0 for runs that loaded nothing)."""
+    loaded = spark.table(table).where(F.col("loaded_by").isNotNull()).groupBy(
+        F.col("loaded_by").alias("message_id")
+    ).agg(F.count(F.lit(1)).alias("agents_loaded"))
+    runs = spark.read.schema(RUN_LOG_SCHEMA).parquet(f"{work_folder}/runs")
+    return runs.join(loaded, "message_id", "left").select(
+        "run_no",
+        "message_id",
+        "started_at",
+        "cutoff_day",
+        F.coalesce("agents_loaded", F.lit(0)).cast("bigint").alias("agents_loaded"),
+    )
