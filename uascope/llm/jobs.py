@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from uascope.llm import dedup, packing, quality, secrets, sharding
+from uascope.llm import dedup, mixing, packing, quality, secrets, sharding
 from uascope.llm.text import describe_spans
 
 
@@ -50,3 +50,19 @@ def shard_assignment(spark: SparkSession, folder: str) -> DataFrame:
 def packed_windows(spark: SparkSession, folder: str) -> DataFrame:
     """All documents in windows of 4,096 tokens."""
     return packing.pack_documents(documents(spark, folder))
+
+
+DOMAIN_TARGETS = {"good": 0.96, "poor": 0.03, "toxic": 0.01}
+
+
+def domain_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """The labelled documents, each as good, poor or toxic text."""
+    domain = F.when(F.col("toxic") == 1, "toxic").when(F.col("quality") == 0, "poor").when(F.col("quality") == 1, "good")
+    return spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", domain.alias("domain"))
+
+
+def mixture(spark: SparkSession, folder: str) -> DataFrame:
+    """Rates and copies that bring good, poor and toxic text to their target shares."""
+    rates = mixing.mixing_rates(documents(spark, folder), domain_labels(spark, folder), DOMAIN_TARGETS)
+    shares = [F.coalesce(F.try_element_at("posterior", F.lit(d)), F.lit(0.0)).alias(f"p_{d}") for d in DOMAIN_TARGETS]
+    return rates.select("doc_id", "n_tokens", *shares, "rate", "copies")
