@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from uascope.llm import dedup, mixing, packing, quality, secrets, sharding
+from uascope.llm import dedup, mixing, packing, personal, quality, secrets, sharding
 from uascope.llm.text import describe_spans
 
 
@@ -66,3 +66,9 @@ def mixture(spark: SparkSession, folder: str) -> DataFrame:
     rates = mixing.mixing_rates(documents(spark, folder), domain_labels(spark, folder), DOMAIN_TARGETS)
     shares = [F.coalesce(F.try_element_at("posterior", F.lit(d)), F.lit(0.0)).alias(f"p_{d}") for d in DOMAIN_TARGETS]
     return rates.select("doc_id", "n_tokens", *shares, "rate", "copies")
+
+
+def personal_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document: counts of the strict kinds and all spans."""
+    found = personal.find_personal_data(documents(spark, folder))
+    return found.select("doc_id", *_digest(F.col("spans"), personal.STRICT))
