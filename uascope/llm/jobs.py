@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from uascope.llm import dedup, mixing, packing, personal, quality, secrets, sharding
+from uascope.llm import dedup, mixing, packing, personal, quality, scoring, secrets, sharding
 from uascope.llm.text import describe_spans
 
 
@@ -72,3 +72,9 @@ def personal_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Personal data in every document: counts of the strict kinds and all spans."""
     found = personal.find_personal_data(documents(spark, folder))
     return found.select("doc_id", *_digest(F.col("spans"), personal.STRICT))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probabilities of all documents, learnt from about nine in ten of them."""
+    remainder = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 10
+    return scoring.score_texts(documents(spark, folder), remainder == 0)
