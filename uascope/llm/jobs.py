@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from uascope.llm import dedup, mixing, packing, personal, quality, scoring, secrets, sharding
+from uascope.llm import dedup, html, mixing, packing, personal, quality, scoring, secrets, sharding
 from uascope.llm.text import describe_spans
 
 
@@ -78,3 +78,8 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Log probabilities of all documents, learnt from about nine in ten of them."""
     remainder = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 10
     return scoring.score_texts(documents(spark, folder), remainder == 0)
+
+
+def main_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    return html.extract_text(spark.read.parquet(f"{folder}/pages.parquet"))
