@@ -99,18 +99,26 @@ def _place(name: str, size: int) -> int:
     return zlib.crc32(name.encode()) % size
 
 
+@lru_cache(maxsize=100_000)
+def _path_row(path: tuple[str, ...]) -> np.ndarray:
+    row = np.zeros(PATH_SIZE, np.float32)
+    row[[_place(name, PATH_SIZE) for name in (*path, ">".join(path[-2:]))]] = 1
+    return row
+
+
 def features(blocks: list[Block]) -> np.ndarray:
-    """One row per block: hashed path, hashed words, length and share of links."""
-    found = np.zeros((len(blocks), PATH_SIZE + WORD_SIZE + 3), np.float32)
-    for row, block in zip(found, blocks):
-        for name in block.path:
-            row[_place(name, PATH_SIZE)] = 1
-        if block.path:
-            row[_place(">".join(block.path[-2:]), PATH_SIZE)] = 1
-        heard = np.bincount([_place(w, WORD_SIZE) for w in block.text.lower().split()], minlength=WORD_SIZE)
-        row[PATH_SIZE:-3] = 0.3 * heard / np.sqrt((heard**2).sum())
-        row[-3:] = 1, np.log1p(len(block.text)) / 8, block.linked
-    return found
+    """One row per block: hashed path, hashed words, length and share of links.
+
+    A word's hash mixes its first and last byte and its length.
+    """
+    letters = np.frombuffer(("\n" + "\n".join(b.text for b in blocks) + "\n").encode("utf-8", "replace"), np.uint8).astype(np.int64)
+    gaps = np.flatnonzero((letters == 32) | (letters == 10))  # blocks have no other white space in ASCII
+    codes = (letters[gaps[:-1] + 1] * 31 + letters[gaps[1:] - 1] * 7 + np.diff(gaps)) % WORD_SIZE
+    owner = np.cumsum(letters[gaps] == 10)[:-1] - 1
+    heard = np.bincount(owner * WORD_SIZE + codes, minlength=len(blocks) * WORD_SIZE).reshape(-1, WORD_SIZE)
+    rest = [(1, np.log1p(len(b.text)) / 8, b.linked) for b in blocks]
+    share = 0.3 * heard / np.sqrt((heard**2).sum(1, keepdims=True))
+    return np.concatenate([[_path_row(b.path) for b in blocks], share, rest], 1, dtype=np.float32)
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -124,7 +132,7 @@ class Labeller:
         rng, inputs = np.random.default_rng(seed), PATH_SIZE + WORD_SIZE + 3
         self.weights = {}
         for side in "fb":
-            self.weights[f"{side}x"] = rng.normal(0, 0.1, (inputs, 4 * STATES))
+            self.weights[f"{side}x"] = rng.normal(0, 0.1, (inputs, 4 * STATES)).astype(np.float32)
             self.weights[f"{side}h"] = rng.normal(0, 0.1, (STATES, 4 * STATES))
         self.weights["out"] = rng.normal(0, 0.1, 2 * STATES + 1)
 
@@ -191,13 +199,14 @@ INSIDE = [k for k, o in enumerate(OTHER) if re.search(r"aside$|ad|banner|form|sh
 def example_pages(count: int, seed: int = 5) -> list[tuple[list[Block], list[int]]]:
     """Made-up pages as blocks with their labels."""
     rng = np.random.default_rng(seed)
+    pool = ["".join(rng.choice(list("aeinorstlhdu"), rng.integers(1, 10))) for _ in range(3000)]
 
     def path(container: str, leaf: str) -> tuple[str, ...]:
         steps = f"html body {container}".replace("body body", "body").split()
         return tuple(n if k == 0 else f".{n}" for step in steps for k, n in enumerate(step.split("."))) + ((leaf,) if leaf else ())
 
     def say(words: int) -> str:
-        return " ".join("".join(rng.choice(list("aeinorstlhdu"), rng.integers(1, 9))) for _ in range(words))
+        return " ".join(pool[k] for k in rng.integers(0, len(pool), words))
 
     def other(container: str) -> Iterator[tuple[Block, int]]:
         leaf = "li" if container[-2:] in ("ul", "ol") else rng.choice(["", "", "p", "div", "h3"])
@@ -218,7 +227,7 @@ def example_pages(count: int, seed: int = 5) -> list[tuple[list[Block], list[int
     return pages
 
 
-def train_labeller(count: int = 1500, rounds: int = 6, together: int = 50) -> Labeller:
+def train_labeller(count: int = 800, rounds: int = 7, together: int = 50) -> Labeller:
     """Fit a labeller to made-up pages with Adam."""
     pages = [(features(blocks), np.array(y)) for blocks, y in example_pages(count)]
     model, rng, turn = Labeller(), np.random.default_rng(11), 0
@@ -233,7 +242,8 @@ def train_labeller(count: int = 1500, rounds: int = 6, together: int = 50) -> La
             for k, slope in model.slopes(x, mask, y).items():
                 mean[k] = 0.9 * mean[k] + 0.1 * slope
                 square[k] = 0.99 * square[k] + 0.01 * slope**2
-                model.weights[k] -= 0.02 * (mean[k] / (1 - 0.9**turn)) / (np.sqrt(square[k] / (1 - 0.99**turn)) + 1e-8)
+                step = (mean[k] / (1 - 0.9**turn)) / (np.sqrt(square[k] / (1 - 0.99**turn)) + 1e-8)
+                model.weights[k] -= (0.02 * step).astype(model.weights[k].dtype)
     return model
 
 
