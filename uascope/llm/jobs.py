@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from uascope.llm import dedup, html, mixing, packing, personal, quality, scoring, secrets, sharding
+from uascope.llm import dedup, html, mixing, packing, personal, quality, scoring, search, secrets, sharding
 from uascope.llm.text import describe_spans
 
 
@@ -83,3 +83,8 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
 def main_text(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every web page."""
     return html.extract_text(spark.read.parquet(f"{folder}/pages.parquet"))
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten best matches of every fiftieth document among all documents."""
+    return search.search_similar(documents(spark, folder), F.col("doc_id") % 50 == 0)
