@@ -5,8 +5,8 @@ Each text becomes the set of its hashed word shingles.  One hash per shingle is
 borrows from a bin that a hash of its own number picks (optimal densification).  Texts that
 agree on a whole band share a bucket.  A bucket links its members to one centre only, so a
 bucket of n texts costs n pairs.  Every proposed pair is confirmed on the full shingle sets.
-Later passes pick other centres in the buckets that still hold several groups, until a pass
-finds no new link.
+Later passes pick other centres in the buckets that still hold several groups: twice in all
+of them, and then around new links until there are none.
 
 Texts with equal sets are folded into one before any pairing, so large groups of copies
 cost one row each.  All state between passes is written to the shared work folder.
@@ -14,6 +14,7 @@ cost one row each.  All state between passes is written to the shared work folde
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -115,8 +116,8 @@ def near_duplicates(
     docs: DataFrame,
     shingle_words: int = 5,
     percent: int = 80,
-    bands: int = 25,
-    rows: int = 5,
+    rows: int = 7,
+    miss: float = 1e-5,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
@@ -130,6 +131,10 @@ def near_duplicates(
     document.  A row without an id is linked with nothing, has no component and is kept.
     An empty table gives an empty result, and other columns of ``docs`` are not looked at.
     """
+    # A pair at the threshold agrees on a band of ``rows`` values with this chance; enough
+    # bands leave it without any shared bucket with a chance of ``miss`` at most.
+    agree = (percent / 100) ** rows
+    bands = 1 if agree == 1 else math.ceil(math.log(miss) / math.log(1 - agree))
     sets = shingle_sets(docs, id_col, text_col, shingle_words)
     summary = stage(sets.mapInArrow(_summaries(bands, rows), SUMMARY), "signatures")
     usable = summary.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
@@ -168,12 +173,15 @@ def _linked(docs, folded, shingle_words, percent, id_col, text_col) -> DataFrame
         return pairs.join(left, "a").join(right, "b").where(_similar(common, F.size("x"), F.size("y"), percent)).select("a", "b")
 
     def stars(members: DataFrame, turn: int) -> DataFrame:
-        """Pairs of each bucket's centre with its other members; the centre changes with the turn."""
+        """Pairs (a, b) of each bucket's centre a with members of other groups and a like size.
+
+        The centre changes with the turn.
+        """
         salt = (turn * 0x9E3779B97F4A7C15) % 2**62
-        centres = members.groupBy("bucket").agg(F.min(F.col("node").bitwiseXOR(F.lit(salt))).alias("c"))
-        centres = stage(centres.select("bucket", F.col("c").bitwiseXOR(F.lit(salt)).alias("a")), "centres")
-        sizes = members.select(F.col("bucket"), F.col("node").alias("b"), F.col("n"), F.col("root").alias("root_b"))
-        return sizes.join(centres, "bucket").where("a != b")
+        centres = members.groupBy("bucket").agg(F.min(F.struct(F.col("node").bitwiseXOR(F.lit(salt)), "node", "n", "root")).alias("c"))
+        centres = stage(centres.select("bucket", "c.node", "c.n", "c.root").toDF("bucket", "a", "n_a", "root_a"), "centres")
+        pairs = members.withColumnRenamed("node", "b").join(centres, "bucket").where("root <> root_a")
+        return pairs.where(100 * F.least("n", "n_a") >= percent * F.greatest("n", "n_a"))
 
     links = confirmed(stage(stars(entries.withColumn("root", F.col("node")), 0).groupBy("b").agg(F.min("a").alias("a")), "pairs"))
     links = stage(links, "links")
@@ -185,12 +193,15 @@ def _linked(docs, folded, shingle_words, percent, id_col, text_col) -> DataFrame
         rooted = stage(rooted, "rooted")
         open_buckets = stage(rooted.groupBy("bucket").agg(F.min("root").alias("l"), F.max("root").alias("h")).where("l < h"), "open")
         entries = stage(rooted.join(open_buckets.select("bucket"), "bucket"), "entries")
-        own = roots.select(F.col("node").alias("a"), F.col("root").alias("root_a"))
-        pairs = stars(entries, turn).join(own, "a", "left").where(F.coalesce("root_a", "a") != F.col("root_b"))
+        pairs = stars(entries, turn)
         found = stage(confirmed(stage(pairs.select("a", "b").distinct(), "pairs")), "links")
         entries = entries.drop("root")
         if found.isEmpty():
             return roots
+        if turn > 1:  # from here on, only buckets that hold a newly linked text can change
+            fresh = found.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+            near = stage(entries.join(fresh, "node").select("bucket").distinct(), "near-new-links")
+            entries = stage(entries.join(near, "bucket"), "entries")
         links = stage(links.union(found), "links")
 
 
