@@ -68,9 +68,11 @@ def test_write_if_empty_refuses_a_filled_table(spark, small):
 
 
 def test_streams_over_an_empty_folder(spark):
+    import os
     import tempfile
 
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    os.mkdir(f"{folder}/tracks.parquet")
     lookup = spark.createDataFrame([], jobs.S.LOOKUP_SCHEMA)
     enriched = ST.stream_enrich_events(
         spark, ST.event_stream(spark, folder), lookup, work_path(spark, "e"), work_path(spark, "e-ckpt")

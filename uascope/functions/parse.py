@@ -20,11 +20,6 @@ from uascope.functions.clean import fill_unknown_column
 from uascope.schema import ATTRIBUTES, UNKNOWN
 
 
-def _crawler_token_match(ua: Column) -> Column:
-    name = F.lower(F.regexp_extract(ua, R.CRAWLER_TOKEN, 1))
-    return ua.rlike(R.CRAWLER_TOKEN) & ~name.isin(*R.NOT_CRAWLERS)
-
-
 def _hinted(ua: Column, hints: Sequence[str], test: Column) -> Column:
     """``test`` guarded by a substring check on the lower-cased string (evaluated first)."""
     if not hints:
@@ -37,8 +32,6 @@ def _hinted(ua: Column, hints: Sequence[str], test: Column) -> Column:
 
 
 def _matches(ua: Column, rule: R.Rule) -> Column:
-    if rule.pattern == R.CRAWLER_TOKEN:
-        return _hinted(ua, rule.hints, _crawler_token_match(ua))
     return _hinted(ua, rule.hints, ua.rlike(rule.pattern))
 
 
@@ -152,14 +145,14 @@ def apple_index(ua: Column) -> Column:
 
 
 def device_brand(apple: Column, os: Column, model: Column) -> Column:
-    return F.when(apple.isNotNull(), F.lit(R.APPLE_BRAND)).when(
+    return F.when(apple.isNotNull() & os.isin(*R.APPLE_OS), F.lit(R.APPLE_BRAND)).when(
         (os == "Android") & model.isNotNull(), brand_of_model(model)
     )
 
 
 def device_model(apple: Column, os: Column, model: Column) -> Column:
     models = F.array(*[F.lit(r.family) for r in R.APPLE_DEVICES])
-    return F.when(apple.isNotNull(), F.element_at(models, apple + F.lit(1))).when(
+    return F.when(apple.isNotNull() & os.isin(*R.APPLE_OS), F.element_at(models, apple + F.lit(1))).when(
         os == "Android", model
     )
 
@@ -174,7 +167,7 @@ def device_category(ua: Column, os: Column, bot: Column) -> Column:
     mobile_token = _matches(ua, R.MOBILE_TOKEN)
     tablet_token = _matches(ua, R.TABLET_TOKEN)
     mobile = (
-        _matches(ua, R.PHONE_TOKEN)
+        (_matches(ua, R.PHONE_TOKEN) & ~_matches(ua, R.IPAD))
         | (os == "Windows Phone")
         | (android & mobile_token)
         | (mobile_token & ~tablet_token & ~android & (os == R.OS_DEFAULT))
@@ -254,9 +247,12 @@ def spread_for_parsing(df: DataFrame, partitions: int | None = None) -> DataFram
     Parsing costs CPU per string rather than per byte: an agent set of a few megabytes
     would become a single task after adaptive coalescing.  A round-robin repartition to an
     explicit count (a shuffle of the distinct agents only, never of events) keeps every
-    core busy.
+    core busy.  A caller that knows the number of agents passes ``partitions``; otherwise it
+    is the session's number of shuffle partitions, which is sized for the data, and never
+    fewer than there are cores.
     """
-    n = partitions or df.sparkSession.sparkContext.defaultParallelism
+    spark = df.sparkSession
+    n = partitions or max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
     return df.repartition(max(1, n))
 
 

@@ -5,7 +5,7 @@ section 10.1.5).  Browsers repeat each other's tokens, so each table runs from t
 specific rule to the most general and the first rule whose pattern matches wins.
 
 Every pattern is a Java regular expression (Spark's ``rlike``/``regexp_extract``) without
-lookaround or backreferences, so it runs in linear-ish time on hostile input such as 12 KB
+backreferences, and with lookahead for fixed words only, so it runs in linear-ish time on hostile input such as 12 KB
 strings or unbalanced parentheses.  Matching is case-insensitive: clients that upper- or
 lower-case the header still parse, while captured text (models, bot names) keeps its case.
 Callers can pass their own tables to the functions in ``uascope.functions.parse``.
@@ -41,20 +41,18 @@ class Rule:
     crawler: bool = False
 
 
-# A product name ending in bot, spider or crawler, followed by '/', ';', ')' or the end.
+# A product name ending in bot, spider or crawler, followed by a version, '/', ';', ')' or the
+# end.  CUBOT is a phone brand, never a crawler.
 CRAWLER_TOKEN = (
-    r"(?i)(?:^|[\s(;,+])([a-z0-9][a-z0-9._-]{0,63}?(?:bot|spider|crawler))"
-    r"(?:/" + V + r"[0-9.]*)?(?:[/;)]|$)"
+    r"(?i)(?:^|[\s(;,+])(?!cubot(?:[/;)]|$))([^\s(;,+/)]*?(?:bot|spider|crawler))(?:/" + V + r"|[/;)]|$)"
 )
 # A "(compatible; Name/1.2; +https://...)" comment: the conventional crawler signature.
-CRAWLER_COMPATIBLE = r"(?i)\(compatible; ?([^;/()]{1,64}?)/" + V + r"[0-9.]*; ?\+https?://"
+CRAWLER_COMPATIBLE = r"(?i)\(compatible; ?([^;/()]+?)/" + V + r"[0-9.]*; ?\+https?://"
 # Well-known crawlers whose product names do not end in bot, spider or crawler.
 CRAWLER_NAMES = (
     r"(?i)\b(facebookexternalhit|Slurp|ia_archiver|BingPreview|Mediapartners-Google|AdsBot-Google(?:-Mobile)?)"
     r"(?:/" + V + r")?"
 )
-# Phone brands whose names happen to end in "bot"; never crawlers.
-NOT_CRAWLERS = ("cubot",)
 
 BROWSER_RULES = (
     Rule(CRAWLER_TOKEN, None, 2, 1, hints=("bot", "spider", "crawler"), crawler=True),
@@ -99,7 +97,7 @@ BROWSER_RULES = (
     Rule(r"(?i)\bMSIE " + V, "IE", hints=("msie ",)),
     Rule(r"(?i)\bTrident/[0-9.]+.*\brv:" + V, "IE", hints=("trident/",)),
     # A string that is one product token, such as curl/8.1.0 or okhttp/4.9: a tool or library.
-    Rule(r"(?i)^([a-z][a-z0-9_.-]{0,49})/" + V + r"[0-9.]*$", None, version_group=2, family_group=1, hints=("/",)),
+    Rule(r"(?i)^([a-z][a-z0-9_.-]*)/" + V + r"[0-9.]*$", None, version_group=2, family_group=1, hints=("/",)),
 )
 BROWSER_DEFAULT = "Other"
 
@@ -137,18 +135,21 @@ OS_DEFAULT = "Other"
 # Families whose versions are written with underscores.
 UNDERSCORE_VERSION_OS = ("iOS", "Mac OS X")
 
-# Apple devices: the token names the model.
+# Apple devices: the token names the model.  An iPad may also say "CPU iPhone OS".
+IPAD = Rule(r"(?i)\biPad\b", "iPad", None, hints=("ipad",))
 APPLE_DEVICES = (
+    IPAD,
     Rule(r"(?i)\biPhone\b", "iPhone", None, hints=("iphone",)),
-    Rule(r"(?i)\biPad\b", "iPad", None, hints=("ipad",)),
     Rule(r"(?i)\biPod\b", "iPod", None, hints=("ipod",)),
     Rule(r"(?i)\bMacintosh\b", "Mac", None, hints=("macintosh",)),
 )
 APPLE_BRAND = "Apple"
+APPLE_OS = ("iOS", "Mac OS X")  # other systems may claim to be "like iPhone"
 
 # On Android the model is the comment field after the version (an optional locale field
-# such as "en-us;" is skipped).  A trailing " Build/..." is not part of the model.
-ANDROID_MODEL = r"(?i)\bAndroid[ /]?[0-9._]*;(?: *[a-z]{2}[-_][a-z]{2};)? *([^;)]+)"
+# such as "en-us;" is skipped).  It may hold one level of brackets, as in "moto g(7)".  A
+# trailing " Build/..." is not part of the model.
+ANDROID_MODEL = r"(?i)\bAndroid[ /]?[0-9._]*;(?: *[a-z]{2}[-_][a-z]{2};)? *((?:[^;()]++|\([^()]*\))++)"
 BUILD_SUFFIX = r"(?i) +Build/.*$"
 
 # Model prefixes and the makers they belong to, most specific first.

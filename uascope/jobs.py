@@ -72,7 +72,9 @@ def seeded_destination(spark: SparkSession, folder: str, label: str) -> str:
 
 
 def read_table(spark: SparkSession, table: str) -> DataFrame:
-    """A lookup table in table order."""
+    """A lookup table in table order; no rows if no run has had any to write."""
+    if not spark.catalog.tableExists(table):
+        return spark.createDataFrame([], LOOKUP_SCHEMA)
     return spark.table(table).select(*LOOKUP_COLUMNS)
 
 

@@ -36,11 +36,28 @@ def hot_keys(
     finding the heavy keys never shuffles the key set.  The choice only steers how rows are
     joined, never what the join returns, so an estimated count is enough.
     """
-    sketch = F.expr(f"approx_top_k(`{key}`, {max_keys}, {max_keys * 10})")
-    top = facts.where(F.col(key).isNotNull()).agg(sketch.alias("__top")).first()["__top"] or []
+    top = frequent_items(facts.where(F.col(key).isNotNull()), key, max_keys, max_keys * 10).first()["items"] or []
     return [item["item"] for item in top if item["count"] >= min_rows]
 
 
+# Sketches that one task merges in the last step of ``frequent_items``.
+SKETCH_GROUPS = 64
+
+
+def frequent_items(df: DataFrame, key: str, most: int, tracked: int) -> DataFrame:
+    """One row with the ``most`` most frequent values of ``key`` (``items``: item, count) and
+    the number of rows (``total``), from sketches of ``tracked`` values.
+
+    The sketches of all input partitions are merged in groups first, so no task receives
+    one for every partition.
+    """
+    grouped = df.groupBy(F.pmod(F.spark_partition_id(), F.lit(SKETCH_GROUPS)).alias("__group")).agg(
+        F.expr(f"approx_top_k_accumulate(`{key}`, {tracked})").alias("__sketch"), F.count(F.lit(1)).alias("__rows")
+    )
+    merged = grouped.agg(F.expr(f"approx_top_k_combine(__sketch, {tracked})").alias("__all"), F.sum("__rows").alias("total"))
+    return merged.select(F.expr(f"CASE WHEN total > 0 THEN approx_top_k_estimate(__all, {most}) END").alias("items"), "total")
+
+
 def split_hot_join(
     facts: DataFrame,
     dim: DataFrame,

@@ -32,13 +32,17 @@ from uascope.sources.sinks import (
     TRUNCATE,
     bootstrap_destination,
     bounded_layout,
+    check_destination,
     write_lookup,
 )
 
 
 @dataclass(frozen=True)
 class EventSource:
-    """Where the agent, event time and partition time live in an event table."""
+    """Where the agent, event time and partition time live in an event table.
+
+    Without a partition column the event time itself bounds incremental runs.
+    """
 
     ua_col: str = "context_user_agent"
     ts_col: str = "ts"
@@ -52,7 +56,7 @@ PAGE_VIEWS = EventSource("context.user_agent", "event_time", "received_day", Tru
 
 def agent_set(events: DataFrame, source: EventSource = TRACKS, day: dt.date | None = None) -> DataFrame:
     """Distinct usable agents with their latest event time, optionally past a cutoff day."""
-    bound = bind_columns(events, source.ua_col, source.ts_col, source.partition_col)
+    bound = bind_columns(events, source.ua_col, source.ts_col, source.partition_col or source.ts_col)
     if day is not None:
         bound = bound.where(
             cutoff_condition(F.col("partition_time"), day, source.partition_is_date)
@@ -88,7 +92,7 @@ def new_agents(
     the Parquet scan can use to skip row groups and partitions.  With ``use_cutoff=False``
     (backfill and repair runs) every usable agent the lookup lacks is taken.
     """
-    day = read_high_water_day(lookup) if use_cutoff and source.partition_col else None
+    day = read_high_water_day(lookup) if use_cutoff else None
     return agents_since(events, lookup, day, source)
 
 
@@ -182,6 +186,7 @@ def load_agents(
     staged = agents.checkpoint(eager=True)
     n = staged.count()
     batches = math.ceil(n / batch_size)
+    check_destination(spark, table, mode)
     if n == 0 and mode != TRUNCATE:
         return 0, 0, None
     rows = lookup_rows(bounded_layout(staged, n, batch_size), spread=False)
@@ -210,7 +215,7 @@ def refresh_lookup(
     boot = bootstrap_destination(spark, table, namespace_location)
     if boot.table_exists:
         lookup = spark.table(table)
-        day = read_high_water_day(lookup) if use_cutoff and source.partition_col else None
+        day = read_high_water_day(lookup) if use_cutoff else None
         if manifest is not None:
             write_run_manifest(spark, manifest, table, day)
         agents = agents_since(events, lookup, day, source)
@@ -248,7 +253,10 @@ def resume_refresh(
     skipped, so no agent is lost and none is loaded twice.
     """
     table, day = read_run_manifest(spark, manifest)
-    agents = agents_since(events, spark.table(table), day, source)
+    if spark.catalog.tableExists(table):
+        agents = agents_since(events, spark.table(table), day, source)
+    else:  # a full build that stopped before its first commit
+        agents = agent_set(events, source, day)
     n, batches, rows = load_agents(spark, agents, table, APPEND, batch_size)
     return RunResult("resume", False, n, batches, rows)
 

@@ -9,6 +9,9 @@ it reads are named after the tables.
 
 from __future__ import annotations
 
+import math
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -28,6 +31,7 @@ from uascope.operators.lookup import choose_lookup_rows
 from uascope.operators.skew import (
     DEFAULT_MAX_BROADCAST_BYTES,
     MeasuredDimension,
+    frequent_items,
     join_measured,
     lookup_join,
     measure_dimension,
@@ -81,21 +85,26 @@ SELECT * EXCLUDE (rn) FROM (
 DEDUPE_EVENTS_SQL = DEDUPED_EVENTS_SQL
 
 
-def dedupe_events(events: DataFrame) -> DataFrame:
+def counted_events(events: DataFrame) -> DataFrame:
+    """De-duplicated events with the four columns that reports count by; others are not read."""
+    return dedupe_events(events, ("id", UA, "ts", "received_at"))
+
+
+def dedupe_events(events: DataFrame, columns: Sequence[str] = EVENT_COLUMNS) -> DataFrame:
     """One row per message id: its earliest receipt (NULL latest), ties to the smallest row
-    comparing the other columns in table order (NULL first, strings by code point).
+    comparing the other columns in the given order (NULL first, strings by code point).
 
-    A hash aggregation taking the ``min`` of an ordering struct: redeliveries are combined
-    map-side and no per-id sort is needed.
+    An aggregation taking the ``min`` of an ordering struct: redeliveries are combined before
+    the shuffle.  Spark plans it with a sort, since the struct has no fixed width.
     """
-    others = [c for c in EVENT_COLUMNS if c not in ("id", "received_at")]
+    others = [c for c in columns if c not in ("id", "received_at")]
     pick = F.struct(
         F.col("received_at").isNull().alias("__late"),
         F.col("received_at"),
         *[F.col(c) for c in others],
     )
     kept = events.groupBy("id").agg(F.min(pick).alias("__k"))
-    return kept.select(*[F.col("id") if c == "id" else F.col("__k")[c].alias(c) for c in EVENT_COLUMNS])
+    return kept.select(*[F.col("id") if c == "id" else F.col("__k")[c].alias(c) for c in columns])
 
 
 # --- per-agent activity ---------------------------------------------------------------------
@@ -413,10 +422,11 @@ def _agent_counts(events: DataFrame, *group: Column) -> DataFrame:
 def _with_chosen(counts: DataFrame, lookup: DataFrame, how: str = "left") -> DataFrame:
     """Per-(group, agent) counts with the attributes of the lookup row chosen per agent.
 
-    The counts already hold one row per agent and group; the lookup side is measured and
-    broadcast when small, so the counts need not be shuffled again for the join.
+    The counts already hold one row per agent and group, so no key is hot and a plain join
+    reads them once; the lookup side is measured and broadcast when small.
     """
-    return join_measured(counts, lookup_dimension(lookup), "__ua", "__key", how)
+    dim = lookup_dimension(lookup)
+    return counts.join(F.broadcast(dim.rows) if dim.broadcast else dim.rows, F.col("__ua") == F.col("__key"), how)
 
 
 DEVICE_CATEGORY_DAILY_SHARE_SQL = f"""
@@ -431,7 +441,7 @@ FROM j GROUP BY 1, 2
 
 def device_category_daily_share(events: DataFrame, lookup: DataFrame) -> DataFrame:
     """Daily distinct events and shares by device category (lookup attributes per agent)."""
-    deduped = dedupe_events(events).where(F.col("ts").isNotNull())
+    deduped = counted_events(events).where(F.col("ts").isNotNull())
     counts = _agent_counts(deduped, F.to_date("ts").alias("day"))
     cat = F.coalesce(F.col("device_category"), F.lit(UNKNOWN)).alias("device_category")
     daily = _with_chosen(counts, lookup).groupBy("day", cat).agg(F.sum("__n").alias("events"))
@@ -456,7 +466,7 @@ def browser_share_top10(events: DataFrame, lookup: DataFrame, top: int = 10) ->
     (each partition keeps its best ``top``, then they are merged), and only those ``top``
     rows are numbered.  The share's denominator is the sum over all families.
     """
-    counts = _agent_counts(dedupe_events(events))
+    counts = _agent_counts(counted_events(events))
     family = F.coalesce(F.col("device_browser"), F.lit(UNKNOWN)).alias("device_browser")
     # One row per family, stored once so that the total and the ranking share one pass
     # over the events.
@@ -509,7 +519,7 @@ FROM j GROUP BY 1, 2, 3
 def browser_version_adoption_daily(events: DataFrame, lookup: DataFrame) -> DataFrame:
     """Daily spread of browser versions within each family (agents without a lookup row
     are left out)."""
-    deduped = dedupe_events(events).where(F.col("ts").isNotNull())
+    deduped = counted_events(events).where(F.col("ts").isNotNull())
     counts = _agent_counts(deduped, F.to_date("ts").alias("day"))
     daily = (
         _with_chosen(counts, lookup, "inner")
@@ -599,22 +609,19 @@ def approx_distinct_agents_daily(events: DataFrame, rsd: float = 0.01) -> DataFr
 def approx_top_agents(
     events: DataFrame,
     report_share: float = 0.0075,
-    max_items: int = 200,
     items_tracked: int = 50_000,
 ) -> DataFrame:
     """Heavy agents and approximate row counts from one pass with a frequent-items sketch.
 
     Agents whose estimated count reaches ``report_share`` of all usable rows are reported.
     The sketch tracks ``items_tracked`` items, which bounds the count error far below the
-    gap between the reporting thresholds; at most ``1/report_share`` agents can qualify,
-    which ``max_items`` covers.
+    gap between the reporting thresholds; it grows with the number of agents that can
+    qualify, which is ``1/report_share`` at most.
     """
     usable = events.where(is_usable(UA))
-    sketch = usable.agg(
-        F.count(F.lit(1)).alias("__n"),
-        F.expr(f"approx_top_k({UA}, {max_items}, {items_tracked})").alias("__top"),
-    )
-    items = sketch.select("__n", F.explode("__top").alias("__it"))
+    most = math.ceil(1 / report_share) + 1
+    found = frequent_items(usable, UA, most, max(items_tracked, 10 * most))
+    items = found.select(F.col("total").alias("__n"), F.explode("items").alias("__it"))
     return items.where(F.col("__it.count") >= F.col("__n") * F.lit(report_share)).select(
         F.col("__it.item").alias("user_agent"),
         F.col("__it.count").cast("double").alias("approx_rows"),
@@ -670,7 +677,7 @@ FROM j GROUP BY 1, 2, 3
 def os_share_daily(events: DataFrame, lookup: DataFrame) -> DataFrame:
     """Daily distinct events and shares by operating system family and major version
     (lookup attributes per agent; 'Unknown' for agents the lookup lacks)."""
-    deduped = dedupe_events(events).where(F.col("ts").isNotNull())
+    deduped = counted_events(events).where(F.col("ts").isNotNull())
     counts = _agent_counts(deduped, F.to_date("ts").alias("day"))
     labelled = _with_chosen(counts, lookup).select(
         "day",

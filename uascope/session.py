@@ -44,12 +44,13 @@ def build_session(
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for staging, checkpoints and scratch tables.
 
-    This is ``spark.checkpoint.dir`` when the cluster names one.  Otherwise it is a folder
-    inside the warehouse directory, which is shared storage on a cluster, and it is then
-    registered as the context's checkpoint folder too.
+    This is ``spark.checkpoint.dir``, which a cluster must name.  A session in local mode may
+    leave it unset and then uses a folder inside its warehouse directory.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
         root = f"{warehouse}/_uascope_checkpoints"
         spark.sparkContext.setCheckpointDir(root)

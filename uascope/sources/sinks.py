@@ -130,17 +130,22 @@ def write_truncate(df: DataFrame, table: str, batch_size: int = BATCH_SIZE) -> N
 
 def write_if_empty(df: DataFrame, table: str, batch_size: int = BATCH_SIZE) -> None:
     """Guarded first load: write only when the table is missing or holds no rows."""
-    spark = df.sparkSession
-    if spark.catalog.tableExists(table) and not spark.table(table).isEmpty():
-        raise DestinationNotEmpty(f"{table} already holds rows; refusing to write")
+    check_destination(df.sparkSession, table, IF_EMPTY)
     write_append(df, table, batch_size)
 
 
+def check_destination(spark: SparkSession, table: str, mode: str) -> None:
+    """Raise if the mode is unknown, or asks for an empty destination that holds rows."""
+    if mode not in WRITE_MODES:
+        raise ValueError(f"unknown write mode {mode!r}; expected one of {', '.join(WRITE_MODES)}")
+    if mode == IF_EMPTY and spark.catalog.tableExists(table) and not spark.table(table).isEmpty():
+        raise DestinationNotEmpty(f"{table} already holds rows; refusing to write")
+
+
 def write_lookup(df: DataFrame, table: str, mode: str, batch_size: int = BATCH_SIZE) -> None:
     """Write lookup rows by mode: 'append', 'truncate' or 'if_empty'; anything else raises."""
     writers = {APPEND: write_append, TRUNCATE: write_truncate, IF_EMPTY: write_if_empty}
-    if mode not in writers:
-        raise ValueError(f"unknown write mode {mode!r}; expected one of {', '.join(WRITE_MODES)}")
+    check_destination(df.sparkSession, table, mode)
     writers[mode](df, table, batch_size)
 
 

@@ -17,6 +17,7 @@ from pyspark.sql.window import Window
 
 from uascope.operators.agents import unseen_agents_measured
 from uascope.operators.lookup import choose_lookup_rows
+from uascope.operators.skew import measure_dimension
 from uascope.plans.refresh import TRACKS, EventSource, agent_set, load_agents
 from uascope.plans.reports import enrich_with, lookup_dimension
 from uascope.schema import ATTRIBUTES, LOOKUP_SCHEMA, TRACKS_SCHEMA, UNKNOWN
@@ -26,11 +27,18 @@ from uascope.sources.sinks import APPEND
 def event_stream(
     spark: SparkSession, folder: str, file_glob: str = "tracks.parquet", max_files: int | None = None
 ) -> DataFrame:
-    """The event files of ``folder`` (matching ``file_glob``) as a stream, declared schema."""
-    reader = spark.readStream.schema(TRACKS_SCHEMA).option("pathGlobFilter", file_glob)
+    """The event table of ``folder`` as a stream with the declared schema.
+
+    ``file_glob`` is the table's name, which may be one file or a folder of part files, or a
+    pattern of several.  A table that does not exist raises.
+    """
+    if not set(file_glob) & set("*?[{"):
+        spark.read.schema(TRACKS_SCHEMA).parquet(f"{folder}/{file_glob}")
+        file_glob = f"{file_glob[:-1]}[{file_glob[-1]}]"  # a stream takes a single file only by a pattern
+    reader = spark.readStream.schema(TRACKS_SCHEMA)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder}/{file_glob}")
 
 
 def _field(schema: T.StructType, name: str) -> T.StructField:
@@ -47,7 +55,7 @@ WINDOW_COUNTS_SCHEMA = T.StructType(
     [
         T.StructField("window_start", T.TimestampNTZType()),
         T.StructField("window_end", T.TimestampNTZType()),
-        T.StructField("user_agent", T.StringType()),
+        T.StructField("device_category", T.StringType()),
         T.StructField("events", T.LongType()),
         T.StructField("batch_id", T.LongType()),
     ]
@@ -151,51 +159,49 @@ def stream_category_counts(
     sink always holds every window seen so far; ``"append"`` emits each window once, when
     the watermark has passed its end, so the sink holds only final counts.
 
-    The stream keeps one count per (window, agent) in its state store: a stateful
-    aggregation that combines a heavy agent's rows map-side, with no join of raw events.
-    Window state lives in the checkpoint; the watermark trails the largest event time by
-    ``watermark``, drops rows older than that and lets old windows leave the state.
-    Counts are emitted in update mode into per-micro-batch folders (overwritten on
-    replay).  Reading the sink takes each (window, agent)'s latest count and labels it
-    with the category of the lookup row chosen for the agent ('Unknown' for none).
+    Each event is labelled with the category of the lookup row chosen for its agent
+    ('Unknown' for none) before it is counted, so the state holds one count per window and
+    category.  The watermark trails the largest event time by ``watermark``, drops rows
+    older than that and lets old windows leave the state.
+
+    A device clock that runs ahead would push the watermark past all other events.  Rows
+    dated more than a day after their receipt, or without a receipt time, are therefore
+    counted by a second query without a watermark, always in update mode.
     """
+    if output_mode not in ("update", "append"):
+        raise ValueError(f"unknown output mode {output_mode!r}")
+    dim = measure_dimension(agent_categories(lookup))
+    categories = F.broadcast(dim.rows) if dim.broadcast else dim.rows
     # Watermarks need an instant: read the zone-less event time as UTC, independent of the
     # session time zone, and turn window bounds back into zone-less times the same way.
     instant = F.timestamp_micros(F.expr(f"timestampdiff(MICROSECOND, {_EPOCH}, ts)"))
-    timed = (
-        events.where(F.col("ts").isNotNull())
-        .select(F.col("context_user_agent").alias("user_agent"), instant.alias("event_time"))
-        .withWatermark("event_time", watermark)
-    )
-    counts = timed.groupBy(F.window("event_time", window).alias("w"), "user_agent").agg(
-        F.count(F.lit(1)).alias("events")
-    )
-    flat = counts.select(
-        _zoneless(F.col("w.start")).alias("window_start"),
-        _zoneless(F.col("w.end")).alias("window_end"),
-        "user_agent",
-        "events",
+    timed = events.where(F.col("ts").isNotNull()).select(
+        "context_user_agent",
+        instant.alias("event_time"),
+        F.coalesce(F.col("ts") > F.col("received_at") + F.expr("INTERVAL 1 DAY"), F.lit(True)).alias("ahead"),
     )
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
+    def count(rows: DataFrame, mode: str, lane: str) -> DataFrame:
+        labelled = rows.join(categories, F.col("context_user_agent") == F.col("__key"), "left")
+        category = F.coalesce("device_category", F.lit(UNKNOWN)).alias("device_category")
+        counts = labelled.groupBy(F.window("event_time", window).alias("w"), category).agg(F.count(F.lit(1)).alias("events"))
+        flat = counts.select(
+            _zoneless(F.col("w.start")).alias("window_start"), _zoneless(F.col("w.end")).alias("window_end"), "device_category", "events"
+        )
 
-    if output_mode not in ("update", "append"):
-        raise ValueError(f"unknown output mode {output_mode!r}")
-    _run(flat.writeStream.outputMode(output_mode).foreachBatch(write), checkpoint)
-    return category_window_counts(read_sink(spark, sink, WINDOW_COUNTS_SCHEMA), lookup)
+        def write(batch: DataFrame, batch_id: int) -> None:
+            batch.write.mode("overwrite").parquet(f"{sink}/{lane}/batch_id={batch_id}")
 
+        _run(flat.writeStream.outputMode(mode).foreachBatch(write), f"{checkpoint}/{lane}")
+        return latest_counts(read_sink(spark, f"{sink}/{lane}", WINDOW_COUNTS_SCHEMA))
 
-def category_window_counts(emitted: DataFrame, lookup: DataFrame) -> DataFrame:
-    """Per (window, category) totals from the latest emitted count of each (window, agent).
+    usual = count(timed.where("NOT ahead").withWatermark("event_time", watermark), output_mode, "usual")
+    ahead = count(timed.where("ahead"), "update", "ahead")
+    return usual.union(ahead).groupBy("window_start", "window_end", "device_category").agg(F.sum("events").alias("events"))
 
-    The join sees one row per window and agent, never raw events.
-    """
-    newest = Window.partitionBy("window_start", "user_agent").orderBy(F.desc("batch_id"))
+
+def latest_counts(emitted: DataFrame) -> DataFrame:
+    """The latest emitted count of each window and category."""
+    newest = Window.partitionBy("window_start", "device_category").orderBy(F.desc("batch_id"))
     latest = emitted.withColumn("__r", F.row_number().over(newest)).where(F.col("__r") == 1)
-    labelled = latest.join(
-        agent_categories(lookup), F.col("user_agent") == F.col("__key"), "left"
-    ).withColumn("device_category", F.coalesce("device_category", F.lit(UNKNOWN)))
-    return labelled.groupBy("window_start", "window_end", "device_category").agg(
-        F.sum("events").alias("events")
-    )
+    return latest.select("window_start", "window_end", "device_category", "events")
