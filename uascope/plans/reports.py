@@ -79,6 +79,15 @@ SELECT * EXCLUDE (rn) FROM (
   FROM tracks) WHERE rn = 1
 """
 
+# The same for reports, which tell equal receipts of one id apart by the columns they count by.
+COUNTED_EVENTS_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT id, context_user_agent, ts, received_at, row_number() OVER (
+    PARTITION BY id
+    ORDER BY received_at ASC NULLS LAST, context_user_agent ASC NULLS FIRST, ts ASC NULLS FIRST) AS rn
+  FROM tracks) WHERE rn = 1
+"""
+
 
 # --- event de-duplication -----------------------------------------------------------------
 
@@ -430,7 +439,7 @@ def _with_chosen(counts: DataFrame, lookup: DataFrame, how: str = "left") -> Dat
 
 
 DEVICE_CATEGORY_DAILY_SHARE_SQL = f"""
-WITH d AS ({DEDUPED_EVENTS_SQL}), c AS ({CHOSEN_LOOKUP_SQL}),
+WITH d AS ({COUNTED_EVENTS_SQL}), c AS ({CHOSEN_LOOKUP_SQL}),
 j AS (SELECT CAST(d.ts AS DATE) AS day, coalesce(c.device_category, 'Unknown') AS device_category
       FROM d LEFT JOIN c ON d.context_user_agent = c.user_agent WHERE d.ts IS NOT NULL)
 SELECT day, device_category, count(*) AS events,
@@ -450,7 +459,7 @@ def device_category_daily_share(events: DataFrame, lookup: DataFrame) -> DataFra
 
 
 BROWSER_SHARE_TOP10_SQL = f"""
-WITH d AS ({DEDUPED_EVENTS_SQL}), c AS ({CHOSEN_LOOKUP_SQL}),
+WITH d AS ({COUNTED_EVENTS_SQL}), c AS ({CHOSEN_LOOKUP_SQL}),
 f AS (SELECT coalesce(c.device_browser, 'Unknown') AS device_browser, count(*) AS events
       FROM d LEFT JOIN c ON d.context_user_agent = c.user_agent GROUP BY 1),
 r AS (SELECT CAST(row_number() OVER (ORDER BY events DESC, device_browser) AS INTEGER) AS rank,
@@ -507,7 +516,7 @@ def bot_traffic_daily(events: DataFrame, lookup: DataFrame) -> DataFrame:
 
 
 BROWSER_VERSION_ADOPTION_DAILY_SQL = f"""
-WITH d AS ({DEDUPED_EVENTS_SQL}), c AS ({CHOSEN_LOOKUP_SQL}),
+WITH d AS ({COUNTED_EVENTS_SQL}), c AS ({CHOSEN_LOOKUP_SQL}),
 j AS (SELECT CAST(d.ts AS DATE) AS day, c.device_browser, c.device_browser_version
       FROM d JOIN c ON d.context_user_agent = c.user_agent WHERE d.ts IS NOT NULL)
 SELECT day, device_browser, device_browser_version, count(*) AS events,
@@ -664,7 +673,7 @@ def reparse_diff(lookup: DataFrame) -> DataFrame:
 # --- monitoring ------------------------------------------------------------------------------
 
 OS_SHARE_DAILY_SQL = f"""
-WITH d AS ({DEDUPED_EVENTS_SQL}), c AS ({CHOSEN_LOOKUP_SQL}),
+WITH d AS ({COUNTED_EVENTS_SQL}), c AS ({CHOSEN_LOOKUP_SQL}),
 j AS (SELECT CAST(d.ts AS DATE) AS day, coalesce(c.device_os, 'Unknown') AS device_os,
              coalesce(split_part(c.device_os_version, '.', 1), 'Unknown') AS os_major
       FROM d LEFT JOIN c ON d.context_user_agent = c.user_agent WHERE d.ts IS NOT NULL)
