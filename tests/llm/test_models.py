@@ -92,7 +92,7 @@ def test_labeller_on_held_out_layouts():
 def test_mixing_reaches_its_targets(spark, odd_rows, no_rows):
     rng = random.Random(5)
     kinds = {"calm": "lake tree moss", "loud": "horn siren drum"}
-    truth = {i: rng.choice(["calm", "loud"]) for i in range(400)}
+    truth = {i: rng.choice(["calm", "calm", "loud"]) for i in range(400)}  # more calm text, which is then used as it is
     rows = [(i, " ".join(rng.choice((kinds[k] + " a b c d").split()) for _ in range(40)), 1) for i, k in truth.items()]
     docs = spark.createDataFrame(rows, "doc_id long, text string, rate int")
     labels = spark.createDataFrame([(i, k) for i, k in truth.items() if i % 2], "doc_id long, domain string")

@@ -88,7 +88,7 @@ class BlockReader(HTMLParser):
 
 def read_blocks(html: str) -> list[Block]:
     reader = BlockReader()
-    reader.feed(html)
+    reader.feed(re.sub(r"<[/!a-zA-Z][^<>]*$", "", html))  # a page may break off inside a tag
     reader.close()
     reader.finish()
     return reader.blocks
