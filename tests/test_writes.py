@@ -130,6 +130,44 @@ def test_csv_round_trip_keeps_every_key(spark):
     assert rows_of(back) == rows_of(df)
 
 
+def test_load_csv_by_schema_and_by_inference(spark):
+    rows, path, table = lookup_rows(spark, [ROW]), work_path(spark, "csv"), fresh_table(spark, "csv")
+    S.write_csv(rows, path)
+    S.load_csv(spark, path, table, S.IF_EMPTY)
+    assert rows_of(spark.table(table)) == rows_of(rows)
+    with pytest.raises(S.DestinationNotEmpty):
+        S.load_csv(spark, path, table, S.IF_EMPTY)
+
+    places = spark.createDataFrame([(1, "Köln, Süd", 1.5), (2, None, None)], "place int, name string, share double")
+    path, other = work_path(spark, "csv"), fresh_table(spark, "places")
+    S.write_csv(places, path)
+    S.load_csv(spark, path, other, schema=None)
+    assert spark.table(other).schema == places.schema and rows_of(spark.table(other)) == rows_of(places)
+    S.load_csv(spark, path, other, S.TRUNCATE, schema=places.schema)
+    assert rows_of(spark.table(other)) == rows_of(places)
+
+
+def test_enforce_types_casts_text_columns(spark):
+    from uascope.functions.clean import enforce_types
+
+    typed = lookup_rows(spark, [ROW])
+    as_text = typed.select(*[F.col(c).cast("string") for c in LOOKUP_COLUMNS])
+    assert enforce_types(as_text).schema.simpleString() == typed.schema.simpleString()
+    assert rows_of(enforce_types(as_text)) == rows_of(typed)
+
+
+def test_quarantine_tables_hold_every_event_once(spark, small):
+    from uascope.plans import reports
+
+    events, path, namespace = jobs.tracks(spark, small), work_path(spark, "lanes"), unique_name("test_lanes")
+    S.bootstrap_destination(spark, f"{namespace}.clean_events", work_path(spark, "lane_tables"))
+    reports.split_bad_events(events, path)
+    reports.register_lanes(spark, path, namespace)
+    clean, bad = spark.table(f"{namespace}.clean_events"), spark.table(f"{namespace}.quarantined_events")
+    assert rows_of(clean.union(bad).drop("reason")) == rows_of(events)
+    assert clean.where("reason IS NOT NULL").isEmpty() and bad.where("reason IS NULL").isEmpty()
+
+
 def test_command_line_refresh_then_rerun(spark, small):
     from uascope.__main__ import main
 

@@ -422,10 +422,12 @@ def validate_lookup(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quarantine_bad_events(spark: SparkSession, folder: str) -> DataFrame:
-    """Split events into clean and quarantined lanes; the quarantined rows with their reason."""
-    path = work_path(spark, "quarantine")
+    """Split events into a clean and a quarantine table; the quarantined rows with their reason."""
+    path, namespace = work_path(spark, "quarantine"), unique_name("uascope_quarantine")
     Q.split_bad_events(tracks(spark, folder), path)
-    return Q.read_lane(spark, path, "quarantine").select("id", "received_at", "reason")
+    S.bootstrap_destination(spark, f"{namespace}.quarantined_events", work_path(spark, "quarantine-tables"))
+    Q.register_lanes(spark, path, namespace)
+    return spark.table(f"{namespace}.quarantined_events").select("id", "received_at", "reason")
 
 
 def enrich_events_with_device(spark: SparkSession, folder: str) -> DataFrame:

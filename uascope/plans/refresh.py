@@ -24,7 +24,7 @@ from uascope.operators.agents import (
     reject_blank_agents,
     unseen_agents_measured,
 )
-from uascope.operators.lookup import choose_lookup_rows
+from uascope.operators.lookup import dedupe_lookup
 from uascope.schema import ATTRIBUTES, BATCH_SIZE, LOOKUP_COLUMNS
 from uascope.session import ensure_checkpoint_dir
 from uascope.sources.sinks import (
@@ -132,10 +132,7 @@ def merge_last_seen(events: DataFrame, lookup: DataFrame, source: EventSource =
 
     Re-running with the same events gives the same rows, since times only take maxima.
     """
-    stored = choose_lookup_rows(lookup).drop("last_seen_timestamp").join(
-        lookup.groupBy("user_agent").agg(F.max("last_seen_timestamp").alias("stored_ts")),
-        "user_agent",
-    ).withColumn("__stored", F.lit(True))
+    stored = dedupe_lookup(lookup).withColumnRenamed("last_seen_timestamp", "stored_ts").withColumn("__stored", F.lit(True))
     seen = agent_set(events, source).withColumnRenamed("last_seen_timestamp", "seen_ts")
     both = stored.join(seen, "user_agent", "full_outer")
     known = both.where(F.col("__stored").isNotNull())
@@ -181,6 +178,8 @@ def load_agents(
     destination, which the write changes, and the count must describe exactly the rows
     written.  With no agents nothing is written and no table is created, except that a
     truncating write still empties the table.
+
+    Returns the number of agents and of batches, and these agents' rows as the table holds them.
     """
     ensure_checkpoint_dir(spark)
     staged = agents.checkpoint(eager=True)
@@ -191,7 +190,8 @@ def load_agents(
         return 0, 0, None
     rows = lookup_rows(bounded_layout(staged, n, batch_size), spread=False)
     write_lookup(rows, table, mode, batch_size)
-    return n, batches, lookup_rows(staged)
+    written = spark.table(table).join(staged.select("user_agent"), "user_agent", "left_semi")
+    return n, batches, written.select(*LOOKUP_COLUMNS)
 
 
 def refresh_lookup(

@@ -237,8 +237,12 @@ FROM k LEFT JOIN e ON k.user_agent = e.user_agent
 
 
 def unparsed_agent_report(lookup: DataFrame, events: DataFrame) -> DataFrame:
-    """Stored agents the parser could not name, with their traffic, to guide new rules."""
-    keys = (
+    """Stored agents the parser could not name, with their traffic, to guide new rules.
+
+    The agents are measured first.  If they are few enough to broadcast, all other events are
+    dropped before ids are counted.
+    """
+    unnamed = (
         lookup.groupBy("user_agent")
         .agg(
             F.max(F.col("device_browser").isin("Other", UNKNOWN).cast("int")).alias("__unparsed"),
@@ -247,12 +251,12 @@ def unparsed_agent_report(lookup: DataFrame, events: DataFrame) -> DataFrame:
         .where(F.col("__unparsed") == 1)
         .drop("__unparsed")
     )
-    traffic = (
-        events.where(F.col(UA).isNotNull())
-        .groupBy(F.col(UA).alias("user_agent"))
-        .agg(F.countDistinct("id").alias("events"))
-    )
-    return keys.join(traffic, "user_agent", "left").select(
+    keys = measure_dimension(unnamed, DEFAULT_MAX_BROADCAST_BYTES)
+    seen = events.where(F.col(UA).isNotNull()).select(F.col(UA).alias("user_agent"), "id")
+    if keys.broadcast:
+        seen = seen.join(F.broadcast(keys.rows.select("user_agent")), "user_agent", "left_semi")
+    traffic = seen.groupBy("user_agent").agg(F.countDistinct("id").alias("events"))
+    return keys.rows.join(traffic, "user_agent", "left").select(
         "user_agent",
         F.coalesce("events", F.lit(0)).cast("bigint").alias("events"),
         "last_seen_timestamp",
@@ -387,6 +391,13 @@ def read_lane(spark: SparkSession, path: str, lane: str) -> DataFrame:
     return spark.read.schema(LANED_EVENTS_SCHEMA).parquet(path).where(F.col("lane") == lane).drop("lane")
 
 
+def register_lanes(spark: SparkSession, path: str, namespace: str) -> None:
+    """Create the tables ``clean_events`` and ``quarantined_events`` over the two lanes."""
+    columns = T.StructType([f for f in LANED_EVENTS_SCHEMA if f.name != "lane"])
+    for name, lane in (("clean_events", "clean"), ("quarantined_events", "quarantine")):
+        spark.catalog.createTable(f"{namespace}.{name}", f"{path}/lane={lane}", "parquet", columns)
+
+
 # --- lookup attributes on events ------------------------------------------------------------
 
 ENRICH_EVENTS_WITH_DEVICE_SQL = f"""

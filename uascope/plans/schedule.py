@@ -106,8 +106,9 @@ def replay_runs(
     a stretch of runs is solved in one job: each agent goes to the first run of the stretch
     in which it qualifies.  The stretch ends at the first run whose appended rows move the
     cutoff day; its runs are appended (in one commit, each row tagged with its own run)
-    before the next stretch reads the table.  The number of jobs follows the number of
-    cutoff moves, not of runs.
+    before the next stretch reads the table.  A stretch looks one day of runs ahead, and twice
+    as far each time that the cutoff day has stayed put, so a run's events are read a few times
+    at most and the number of jobs follows the number of cutoff moves, not of runs.
 
     A run log (one row per run: its number, message, start time and cutoff day) is written
     to ``<work_folder>/runs``; ``replay_run_log`` adds how many agents each run loaded.
@@ -131,10 +132,11 @@ def replay_runs(
     attributes = parse_agents(spread_for_parsing(candidates)).checkpoint(eager=True)
     high = spark.table(table).agg(F.max("last_seen_timestamp")).first()[0]
     log: list[tuple[int, str, dt.datetime, dt.date | None]] = []
-    first_open = 1
+    first_open, ahead = 1, dt.timedelta(days=1)
     while first_open <= len(runs):
         cutoff = high.date() if high is not None else None
-        part = visible.where(F.col("run") >= first_open)
+        horizon = max(r for r, (_, t) in enumerate(runs, start=1) if r == first_open or t <= runs[first_open - 1][1] + ahead)
+        part = visible.where(F.col("run").between(first_open, horizon))
         if cutoff is not None:
             part = part.where(F.col("day") >= F.lit(cutoff))
         per_run = part.groupBy("user_agent", "run").agg(F.max("last_seen_timestamp").alias("ls"))
@@ -153,7 +155,9 @@ def replay_runs(
             .checkpoint(eager=True)
         )
         metrics = stretch.get
-        last = metrics["moves_at"] if metrics["moves_at"] is not None else len(runs)
+        moved = metrics["moves_at"] is not None
+        last = metrics["moves_at"] if moved else horizon
+        ahead = dt.timedelta(days=1) if moved else 2 * ahead
         log.extend((r, runs[r - 1][0], runs[r - 1][1], cutoff) for r in range(first_open, last + 1))
         if metrics["n"]:
             committed = fresh.where(F.col("run") <= last)

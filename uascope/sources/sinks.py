@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from uascope.schema import BATCH_SIZE, LOOKUP_COLUMNS, LOOKUP_SCHEMA
 from uascope.sources.tables import table_location
@@ -93,14 +94,17 @@ def bounded_layout(agents: DataFrame, rows: int, batch_size: int = BATCH_SIZE) -
     return agents.repartitionByRange(parts, *order).sortWithinPartitions(*order)
 
 
-def _lookup_frame(df: DataFrame) -> DataFrame:
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in LOOKUP_SCHEMA.fields])
+def _typed(df: DataFrame, schema: StructType | None = LOOKUP_SCHEMA) -> DataFrame:
+    """The columns of a schema in its types and order; without a schema the rows as they are."""
+    if schema is None:
+        return df
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def write_append(df: DataFrame, table: str, batch_size: int = BATCH_SIZE) -> None:
-    """Append rows to the table (creating it on first use) with the fixed lookup schema."""
+def write_append(df: DataFrame, table: str, batch_size: int = BATCH_SIZE, schema: StructType | None = LOOKUP_SCHEMA) -> None:
+    """Append rows to the table (creating it on first use), by default with the lookup schema."""
     (
-        _lookup_frame(df)
+        _typed(df, schema)
         .write.mode("append")
         .option("maxRecordsPerFile", batch_size)
         .format("parquet")
@@ -108,7 +112,7 @@ def write_append(df: DataFrame, table: str, batch_size: int = BATCH_SIZE) -> Non
     )
 
 
-def write_truncate(df: DataFrame, table: str, batch_size: int = BATCH_SIZE) -> None:
+def write_truncate(df: DataFrame, table: str, batch_size: int = BATCH_SIZE, schema: StructType | None = LOOKUP_SCHEMA) -> None:
     """Replace the table's contents so that a failed write leaves the old contents readable.
 
     The new rows are written to a fresh folder beside the current one and the table is then
@@ -117,9 +121,9 @@ def write_truncate(df: DataFrame, table: str, batch_size: int = BATCH_SIZE) -> N
     retention policy.
     """
     spark = df.sparkSession
-    frame = _lookup_frame(df)
+    frame = _typed(df, schema)
     if not spark.catalog.tableExists(table):
-        write_append(frame, table, batch_size)
+        write_append(frame, table, batch_size, schema)
         return
     current = table_location(spark, table).rstrip("/")
     fresh = f"{current.rsplit('/', 1)[0]}/{current.rsplit('/', 1)[1].split('__v')[0]}__v{uuid.uuid4().hex[:12]}"
@@ -128,10 +132,10 @@ def write_truncate(df: DataFrame, table: str, batch_size: int = BATCH_SIZE) -> N
     spark.catalog.refreshTable(table)
 
 
-def write_if_empty(df: DataFrame, table: str, batch_size: int = BATCH_SIZE) -> None:
+def write_if_empty(df: DataFrame, table: str, batch_size: int = BATCH_SIZE, schema: StructType | None = LOOKUP_SCHEMA) -> None:
     """Guarded first load: write only when the table is missing or holds no rows."""
     check_destination(df.sparkSession, table, IF_EMPTY)
-    write_append(df, table, batch_size)
+    write_append(df, table, batch_size, schema)
 
 
 def check_destination(spark: SparkSession, table: str, mode: str) -> None:
@@ -142,16 +146,18 @@ def check_destination(spark: SparkSession, table: str, mode: str) -> None:
         raise DestinationNotEmpty(f"{table} already holds rows; refusing to write")
 
 
-def write_lookup(df: DataFrame, table: str, mode: str, batch_size: int = BATCH_SIZE) -> None:
-    """Write lookup rows by mode: 'append', 'truncate' or 'if_empty'; anything else raises."""
+def write_lookup(
+    df: DataFrame, table: str, mode: str, batch_size: int = BATCH_SIZE, schema: StructType | None = LOOKUP_SCHEMA
+) -> None:
+    """Write rows by mode: 'append', 'truncate' or 'if_empty'; anything else raises."""
     writers = {APPEND: write_append, TRUNCATE: write_truncate, IF_EMPTY: write_if_empty}
     check_destination(df.sparkSession, table, mode)
-    writers[mode](df, table, batch_size)
+    writers[mode](df, table, batch_size, schema)
 
 
 def seed_table(df: DataFrame, table: str, location: str | None = None) -> None:
     """Create ``table`` holding ``df`` (e.g. restore a lookup snapshot as a destination)."""
-    writer = _lookup_frame(df).write.mode("errorifexists").format("parquet")
+    writer = _typed(df).write.mode("errorifexists").format("parquet")
     if location:
         writer = writer.option("path", location)
     writer.saveAsTable(table)
@@ -172,6 +178,19 @@ def read_csv_lookup(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(LOOKUP_SCHEMA).options(**CSV_READ_OPTIONS).csv(path).select(*LOOKUP_COLUMNS)
 
 
-def load_csv(spark: SparkSession, path: str, table: str, mode: str = APPEND, batch_size: int = BATCH_SIZE) -> None:
-    """Load staged lookup CSV files into ``table`` by write mode, with the lookup schema."""
-    write_lookup(read_csv_lookup(spark, path), table, mode, batch_size)
+def load_csv(
+    spark: SparkSession,
+    path: str,
+    table: str,
+    mode: str = APPEND,
+    batch_size: int = BATCH_SIZE,
+    schema: StructType | None = LOOKUP_SCHEMA,
+) -> None:
+    """Load staged CSV files into ``table`` by write mode.
+
+    They hold lookup rows unless another schema is given.  With ``schema=None`` the columns
+    are named by the header and their types are inferred, which reads the files twice.
+    """
+    reader = spark.read.options(**CSV_READ_OPTIONS)
+    reader = reader.option("inferSchema", "true") if schema is None else reader.schema(schema)
+    write_lookup(reader.csv(path), table, mode, batch_size, schema)
