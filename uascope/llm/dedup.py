@@ -167,8 +167,10 @@ def _linked(docs, folded, shingle_words, percent, id_col, text_col) -> DataFrame
     sets = stage(shingle_sets(texts, id_col, text_col, shingle_words), "sets")
 
     def confirmed(pairs: DataFrame) -> DataFrame:
+        """The pairs that are similar by their full sets; sets that no pair asks for are not shuffled."""
         left = sets.select(F.col("doc_id").alias("a"), F.col("hashes").alias("x"))
-        right = sets.select(F.col("doc_id").alias("b"), F.col("hashes").alias("y"))
+        asked = sets.join(pairs.select("b"), F.col("doc_id") == F.col("b"), "left_semi")
+        right = asked.select(F.col("doc_id").alias("b"), F.col("hashes").alias("y"))
         common = F.size(F.array_intersect("x", "y"))
         return pairs.join(left, "a").join(right, "b").where(_similar(common, F.size("x"), F.size("y"), percent)).select("a", "b")
 
