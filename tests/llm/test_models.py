@@ -107,6 +107,15 @@ def test_mixing_reaches_its_targets(spark, odd_rows, no_rows):
     assert mixing.mixing_rates(no_rows, labels, {"calm": 1}).count() == 0
 
 
+def test_rare_domains_keep_their_share_of_copies(spark):
+    kinds = ["lake tree moss", "horn siren drum"]
+    docs = spark.range(6000).selectExpr("id AS doc_id", f"IF(id % 2 = 0, '{kinds[0]}', '{kinds[1]}') AS text")
+    labels = docs.where("doc_id < 400").selectExpr("doc_id", "IF(doc_id % 2 = 0, 'calm', 'loud') AS domain")
+    found = mixing.mixing_rates(docs, labels, {"calm": 0.97, "loud": 0.03}).where("doc_id % 2 = 1")
+    rates, copies = found.agg(F.sum("rate"), F.sum("copies")).first()
+    assert 80 < rates < 105 and abs(copies - rates) < 30
+
+
 def test_shards_have_no_gaps_and_grow_into_the_new_one(spark, odd_rows):
     found = sharding.assign_shards(spark.range(5000).selectExpr("id AS doc_id", "string(id) AS text"), 7).collect()
     slots = {}

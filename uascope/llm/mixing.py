@@ -131,14 +131,13 @@ def mixing_rates(docs: DataFrame, labels: DataFrame, targets: dict[str, float],
     """Each document's id, tokens, posterior, rate and copies.
 
     ``copies`` is the rate rounded down or up; a hash of the id decides, so that copies add up
-    to the rates in expectation.  A rate within 0.05 of a whole number is taken as that.
+    to the rates in expectation, however small a rate is.
     NULL and empty texts have no tokens and follow the priors.  Without any labelled document
     every posterior is empty and every rate 1.  Rows that repeat an id share its hash.
     """
     rated = fit_rates(memberships(docs, labels, id_col, text_col), targets, **fit)
     chance = F.pmod(F.xxhash64("doc_id", F.lit("copies")), F.lit(1_000_003)) / 1_000_003
-    near = F.abs(F.col("rate") - F.round("rate")) <= 0.05
-    copies = F.when(near, F.round("rate")).otherwise(F.floor("rate") + (chance < F.col("rate") - F.floor("rate")).cast("int"))
+    copies = F.floor("rate") + (chance < F.col("rate") - F.floor("rate")).cast("int")
     return rated.withColumn("copies", copies.cast("int"))
 
 
