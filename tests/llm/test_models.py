@@ -116,6 +116,14 @@ def test_rare_domains_keep_their_share_of_copies(spark):
     assert 80 < rates < 105 and abs(copies - rates) < 30
 
 
+def test_the_total_does_not_follow_the_largest_domain(spark):
+    docs = spark.range(1000).selectExpr("id AS doc_id", "IF(id % 4 = 0, 'lake tree moss', 'horn siren drum') AS text")
+    labels = docs.where("doc_id < 400").selectExpr("doc_id", "IF(doc_id % 4 = 0, 'calm', 'loud') AS domain")
+    found = mixing.mixing_rates(docs, labels, {"calm": 0.9, "loud": 0.1}).groupBy(F.col("doc_id") % 4 == 0).agg(F.avg("rate")).collect()
+    rates = dict(map(tuple, found))
+    assert abs(rates[True] - 1) < 0.02 and abs(rates[False] - 1 / 27) < 0.01
+
+
 def test_shards_have_no_gaps_and_grow_into_the_new_one(spark, odd_rows):
     found = sharding.assign_shards(spark.range(5000).selectExpr("id AS doc_id", "string(id) AS text"), 7).collect()
     slots = {}

@@ -91,8 +91,9 @@ def fit_rates(members: DataFrame, targets: dict[str, float], tokens: float | Non
     """Add the column ``rate``: how often each document should be used.
 
     ``targets`` are relative weights of the domains.  ``tokens`` is the wanted total; by
-    default the domain with the most tokens is used once as it is.  A target domain without
-    any token is left out, and a domain without a target is not weighed.
+    default the domain with the greatest target (the first by name, if several have it) is used
+    once as it is, however many tokens the others have.  A target domain without any token is
+    left out, and a domain without a target is not weighed.
     ``pull`` weighs the distance of the rates from 1.  Descent stops when every domain is
     within ``tolerance`` of the total.
     """
@@ -106,8 +107,8 @@ def fit_rates(members: DataFrame, targets: dict[str, float], tokens: float | Non
     order, supply, weight = list(supplied), list(supplied.values()), sum(targets[d] for d in supplied)
     if not weight:
         return members.withColumn("rate", F.lit(1.0))
-    best = max((d for d in order if targets[d] > 0), key=supplied.get)
-    total = tokens or supplied[best] * weight / targets[best]
+    main = max(order, key=targets.get)
+    total = tokens or supplied[main] * weight / targets[main]
     goal, part = [total * targets[d] / weight for d in order], [share(d) for d in order]
     gradients: list[list[float]] = []
 
