@@ -139,7 +139,7 @@ def test_packed_windows_hold_every_token_once(spark, odd_rows, no_rows):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
-    texts = ["It's 12:30, İstanbul Σας... é <|endoftext|> ok.", "", "a,b. c", "\x1c \x85 odd space", "many words. " * 3000]
+    texts = ["It's 12:30, İstanbul Σας... é <|endoftext|> ok.", "", "a,b. c", "\x1c \x85 odd space", "many words. " * 3000, "ΟΔΟΣ ΟΔΟΣ, οδος"]
     docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
     pieces = packing.pack_documents(docs).collect()
     for i, text in enumerate(texts):

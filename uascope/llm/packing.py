@@ -72,6 +72,11 @@ def pack(sizes: np.ndarray, capacity: int) -> np.ndarray:
         windows += max(1, windows // 100)
 
 
+def _lower(word: str) -> str:
+    """Lower-case each letter by itself, as tokenizers do; Python gives a last sigma another form."""
+    return word.replace("\u03a3", "\u03c3").lower()
+
+
 class WordEncoder:
     """Encode texts as little-endian 32-bit ids, remembering the ids of words seen before.
 
@@ -103,11 +108,11 @@ class WordEncoder:
 
     def _learn(self, new: list[str]) -> None:
         stems = {w: (w[:-1] if w[-1] in ".," else w) for w in new}
-        plain_words = list({s.lower() for s in stems.values() if s.isalpha()} | {".", ","})
+        plain_words = list({_lower(s) for s in stems.values() if s.isalpha()} | {".", ","})
         coded = self._one_by_one(plain_words) if len(plain_words) < 20 else self._together(plain_words)
         rest = []
         for w, stem in stems.items():
-            ids = coded.get(stem.lower())
+            ids = coded.get(_lower(stem))
             if ids is None:
                 rest.append(w)
             else:
