@@ -99,6 +99,24 @@ def test_secrets_are_found_and_masked(odd_rows, no_rows):
     assert secrets.find_secrets(no_rows).count() == 0
 
 
+def test_private_keys_are_masked_whole(spark):
+    # Made-up keys: the lines are no real key material.
+    lines = ["Ab1+" * 16] * 400 + ["Cd2/Ef=="]
+    begin, end = "-----BEGIN {}-----", "-----END {}-----"
+    texts = {}
+    for name in ("RSA PRIVATE KEY", "PRIVATE KEY", "PGP PRIVATE KEY BLOCK"):
+        whole = [begin.format(name), "Proc-Type: 4,ENCRYPTED", "", *lines, end.format(name)]
+        for line_break in ("\n", "\r\n", "\\n", "\n    "):
+            texts[len(texts)] = "a " + line_break.join(whole) + " b", "a [secret] b"
+        texts[len(texts)] = "a " + " ".join([whole[0], *lines, whole[-1]]) + " b", "a [secret] b"
+        texts[len(texts)] = "a " + "\n".join(whole[:-1]), "a [secret]"
+        texts[len(texts)] = "a " + "\n".join(whole[:-1]) + "\n\nThen more text.", "a [secret]\n\nThen more text."
+        texts[len(texts)] = f"a {whole[0]} is how it starts", "a [secret] is how it starts"
+    rows = spark.createDataFrame([(i, t) for i, (t, _) in texts.items()], "doc_id int, text string")
+    assert {r["doc_id"]: r["text"] for r in secrets.mask_secrets(rows).collect()} == {i: want for i, (_, want) in texts.items()}
+    assert secrets.trigram_query(secrets.PRIVATE_KEY)
+
+
 def test_personal_data(odd_rows, no_rows):
     # Made-up people and numbers.
     text = "Mail anna.b@example.com, call +1 (555) 010-9999 or pay with 4111 1111 1111 1111 from 10.0.0.256 and 10.0.0.25."

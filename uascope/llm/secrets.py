@@ -27,6 +27,17 @@ class Rule(NamedTuple):
     also: str = ""
 
 
+# A key block runs to its END line.  Without one, it runs over the header lines and the base64
+# lines that follow, of which the last two may be short.  Line breaks may be written as \n.
+# The loops are possessive, so that long keys need no deep stack.
+KEY_NAME = r"[A-Z ]{0,20}PRIVATE KEY(?: BLOCK)?-----"
+LINE_BREAK = r"(?:[\x20\t]*+(?:[\r\n]|\\[rn]))++[\x20\t]*+"
+PRIVATE_KEY = (
+    rf"-----BEGIN {KEY_NAME}(?:[^-]*+(?:-{{1,4}}(?!-)[^-]*+)*+-----END {KEY_NAME}"
+    rf"|(?:{LINE_BREAK}[A-Za-z-]+:\x20[^\r\n\\]*+)*+(?:(?:{LINE_BREAK}|\x20)[A-Za-z0-9+/=]{{40,}}+)*+"
+    rf"(?:{LINE_BREAK}[A-Za-z0-9+/=]++(?=[\x20\t]*+(?:[\r\n\\]|$))){{0,2}}+)"
+)
+
 # Public formats of common credentials.  The first three are generic.
 RULES = (
     Rule(
@@ -36,7 +47,7 @@ RULES = (
     ),
     Rule("access", r"AKIA[A-Z0-9]{16,}"),
     Rule("hex", r"[0-9a-f]{24,}"),
-    Rule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----"),
+    Rule("private_key", PRIVATE_KEY),
     Rule("github", r"gh[opsu]_[A-Za-z0-9]{36,}"),
     Rule("slack", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
     Rule("google", r"AIza[A-Za-z0-9_-]{35}"),
