@@ -47,9 +47,9 @@ def test_scores_on_held_out_text(spark, odd_rows, no_rows):
 
 def test_search_equals_scoring_every_document(spark, odd_rows, no_rows):
     rng = random.Random(3)
-    texts = {i: [f"w{int(rng.paretovariate(0.7)) % 90}" for _ in range(rng.randrange(1, 50))] for i in range(400)}
+    texts = {i: [f"w{int(rng.paretovariate(0.7)) % 900}" for _ in range(rng.randrange(1, 200))] for i in range(400)}
     rows = spark.createDataFrame([(i, " ".join(t)) for i, t in texts.items()], "doc_id long, text string")
-    found = search.search_similar(rows, F.col("doc_id") % 50 == 0, k=5, most_terms=200).collect()
+    found = search.search_similar(rows, F.col("doc_id") % 50 == 0, k=5).collect()
     df = Counter(w for t in texts.values() for w in set(t))
     mean = sum(map(len, texts.values())) / len(texts)
     for query in range(0, 400, 50):
@@ -58,7 +58,7 @@ def test_search_equals_scoring_every_document(spark, odd_rows, no_rows):
             n = Counter(t)
             gains = [
                 math.log1p((400 - df[w] + 0.5) / (df[w] + 0.5)) * n[w] * 2.2 / (n[w] + 1.2 * (0.25 + 0.75 * len(t) / mean))
-                for w in set(texts[query]) if df[w] > 1 and n[w]
+                for w in set(texts[query]) if n[w]
             ]
             if gains:
                 scores[i] = sum(gains)

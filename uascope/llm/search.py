@@ -1,32 +1,34 @@
-"""Exact BM25 search through a sharded inverted index with block-max pruning.
+"""Exact BM25 search that streams all documents past an inverted index of the queries.
 
-Documents are indexed in shards of a few thousand rows.  A posting list keeps, for every
-block of 64 documents, the greatest score its word can add there.  A query visits the blocks
-of a shard from the greatest sum of these bounds down, and stops as soon as a bound cannot
-reach the k-th score found so far.  Word statistics come from the whole corpus, so the best
-results of the shards merge into the exact answer.
+A query is a whole text, so nearly every document shares some of its words, and bounds on
+partial scores rule out next to none.  Instead, every query is scored against every document:
+words that many documents hold by a matrix product, and all others through the lists of the
+queries that hold them.  Each task keeps the k best documents of each query, and these merge
+into the exact answer.
 
-Posting lists meet the queries by a join on words, so neither the index nor the queries have
-to fit into one task or the driver.
+Queries are taken in parts of bounded size, with one pass over the documents for each part,
+so neither the queries nor the documents have to fit into one task or the driver.
 """
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Iterator
+from functools import reduce
+from itertools import repeat
+from typing import NamedTuple
 
-import pandas as pd
+import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from uascope.llm.text import lower_ascii, plain, stage, words
 
-SHARD_ROWS, BLOCK_ROWS = 4096, 64
 K1, B = 1.2, 0.75
-QUERIES_TOGETHER = 64
-INDEX = "shard bigint, word string, docs array<bigint>, gains array<double>, blocks array<int>, starts array<int>, tops array<double>"
+QUERIES_TOGETHER, BLOCK_ROWS = 8192, 512
+COMMON_SHARE, MOST_COMMON = 1 / 16, 1024  # words in a greater share of the documents go into the matrix product
+DECIMALS = 9  # scores are rounded, so that equal texts have equal scores in whatever order they are added up
 
 
 def _terms(text: str) -> list[str]:
@@ -52,94 +54,85 @@ def _document_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     yield rows()
 
 
-def build_index(rows: DataFrame, mean_length: float) -> DataFrame:
-    """Posting lists of (doc_id, text) rows; a shard holds rows that one task reads in sequence."""
+class Queries(NamedTuple):
+    """Queries turned around: which of them hold each word, the most common words first."""
+
+    ids: np.ndarray
+    places: dict[str, int]
+    weights: np.ndarray
+    common: np.ndarray  # 1 where a common word (row) is in a query (column)
+    starts: np.ndarray  # where each word's queries start in ``holders``
+    holders: np.ndarray
+
+
+def turn_around(terms: DataFrame, documents: int) -> Queries:
+    """Collect the (query_id, word, n) rows of one part of the queries."""
+    found = terms.groupBy("word").agg(F.first("n").alias("n"), F.collect_list("query_id").alias("ids")).orderBy(F.desc("n"), "word").toArrow()
+    lists, n = found["ids"].combine_chunks(), found["n"].to_numpy()
+    ids, holders = np.unique(lists.flatten().to_numpy(), return_inverse=True)
+    starts = np.concatenate([[0], np.cumsum(lists.value_lengths().to_numpy(zero_copy_only=False))]).astype(np.int64)
+    common = np.zeros((min(MOST_COMMON, int((n > COMMON_SHARE * documents).sum())), len(ids)))
+    for k, row in enumerate(common):
+        row[holders[starts[k] : starts[k + 1]]] = 1
+    places = {word: k for k, word in enumerate(found["word"].to_pylist())}
+    return Queries(ids, places, np.log1p((documents - n + 0.5) / (n + 0.5)), common, starts, holders)
+
+
+def score_texts(queries: Queries, texts: list[str], mean_length: float) -> np.ndarray:
+    """The score of each text (row) for each query (column)."""
+    held, common = [], np.zeros((len(texts), len(queries.common)))
+    for k, text in enumerate(texts):
+        found = _terms(text)
+        counts = Counter(found)
+        word = np.fromiter(map(queries.places.get, counts, repeat(-1)), np.int64, len(counts))
+        n = np.fromiter(counts.values(), float, len(counts))[word >= 0]
+        word = word[word >= 0]
+        gain = queries.weights[word] * n * (K1 + 1) / (n + K1 * (1 - B + B * len(found) / mean_length))
+        often = word < len(queries.common)
+        common[k, word[often]] = gain[often]
+        held.append((word[~often], gain[~often]))
+    scores = common @ queries.common
+    for row, (word, gain) in zip(scores, held):
+        many = queries.starts[word + 1] - queries.starts[word]
+        at = np.repeat(queries.starts[word] - np.cumsum(many) + many, many) + np.arange(many.sum())
+        row += np.bincount(queries.holders[at], np.repeat(gain, many), len(row))
+    return scores
+
+
+def _best(table, k: int, mean_length: float):
+    """The k best of a task's (doc_id, text) rows for each query, equal scores by id."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shard = TaskContext.get().partitionId() << 32
-        names = [c.split()[0] for c in INDEX.split(", ")]
-
-        def lists(postings: dict[str, list]) -> Iterator[pa.RecordBatch]:
-            out = []
-            for word, found in postings.items():
-                blocks, starts, tops = [], [], []
-                for n, (place, _, gain) in enumerate(found):
-                    if not blocks or blocks[-1] != place // BLOCK_ROWS:
-                        blocks.append(place // BLOCK_ROWS)
-                        starts.append(n)
-                        tops.append(gain)
-                    elif gain > tops[-1]:
-                        tops[-1] = gain
-                out.append((shard, word, [x[1] for x in found], [x[2] for x in found], blocks, starts, tops))
-                if len(out) == 20_000:
-                    yield batch_of(out)
-                    out = []
-            if out:
-                yield batch_of(out)
-
-        def batch_of(out: list[tuple]) -> pa.RecordBatch:
-            kinds = [pa.int64(), pa.string(), pa.list_(pa.int64()), pa.list_(pa.float64()), pa.list_(pa.int32()), pa.list_(pa.int32()), pa.list_(pa.float64())]
-            return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*out), kinds)], names=names)
-
-        postings, place = defaultdict(list), 0
+        queries = table.value
+        query, doc, score = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
+        least = np.zeros(len(queries.ids))  # the k-th score of each query so far
         for batch in batches:
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                found = _terms(text.as_py())
-                base = K1 * (1 - B + B * len(found) / mean_length)
-                for word, n in Counter(found).items():
-                    postings[word].append((place, doc_id, n * (K1 + 1) / (n + base)))
-                place += 1
-                if place == SHARD_ROWS:
-                    yield from lists(postings)
-                    postings, place, shard = defaultdict(list), 0, shard + 1
-        yield from lists(postings)
-
-    return rows.mapInArrow(run, INDEX)
-
-
-def best_of_shard(terms: list[tuple], k: int) -> list[tuple[int, float]]:
-    """The k best documents of one shard for one query: (doc_id, score), ties by id.
-
-    ``terms`` holds weight, docs, gains, blocks, starts and tops of each query word.
-    """
-    bounds: dict[int, float] = defaultdict(float)
-    where: dict[int, list] = defaultdict(list)
-    for weight, docs, gains, blocks, starts, tops in terms:
-        ends = [*starts[1:], len(docs)]
-        for block, start, end, top in zip(blocks, starts, ends, tops):
-            bounds[block] += weight * top
-            where[block].append((weight, docs, gains, start, end))
-    best: list[tuple[float, int]] = []
-    for block in sorted(bounds, key=bounds.get, reverse=True):
-        if len(best) == k and bounds[block] * (1 + 1e-9) < -best[-1][0]:
-            break
-        scores: dict[int, float] = defaultdict(float)
-        for weight, docs, gains, start, end in where[block]:
-            for n in range(start, end):
-                scores[docs[n]] += weight * gains[n]
-        best = sorted([*best, *((-s, d) for d, s in scores.items())])[:k]
-    return [(d, -s) for s, d in best]
-
-
-def query_terms(queries: DataFrame, counts: DataFrame, documents: int, most: int) -> DataFrame:
-    """The ``most`` words of each query text that weigh most, by frequency and rarity.
-
-    Words that a single document holds cannot relate it to another one and are passed over.
-    """
-    found = queries.select(F.col("doc_id").alias("query_id"), F.explode(words(lower_ascii("text"))).alias("word"))
-    found = found.groupBy("query_id", "word").count().join(counts.where("n > 1"), "word")
-    weight = F.log1p((documents - F.col("n") + 0.5) / (F.col("n") + 0.5))
-    order = Window.partitionBy("query_id").orderBy((F.col("count") * weight).desc(), "word")
-    return found.select("query_id", "word", weight.alias("weight"), F.row_number().over(order).alias("place")).where(F.col("place") <= most).drop("place")
-
-
-def search_similar(docs: DataFrame, is_query: Column, k: int = 10, most_terms: int = 25, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+            for first in range(0, batch.num_rows, BLOCK_ROWS):
+                block = batch.slice(first, BLOCK_ROWS)
+                scores = score_texts(queries, block.column(1).to_pylist(), mean_length)
+                if not len(query) and len(scores) >= k:
+                    least = np.partition(scores, len(scores) - k, axis=0)[len(scores) - k]
+                row, column = np.nonzero((scores > 0) & (scores >= least - 2 * 10.0**-DECIMALS))
+                query = np.concatenate([query, column])
+                doc = np.concatenate([doc, block.column(0).to_numpy()[row]])
+                score = np.concatenate([score, scores[row, column].round(DECIMALS)])
+                order = np.lexsort((doc, -score, query))
+                place = np.arange(len(order)) - np.searchsorted(query[order], query[order])
+                order, place = order[place < k], place[place < k]
+                query, doc, score = query[order], doc[order], score[order]
+                least[query[place == k - 1]] = score[place == k - 1]
+        yield pa.RecordBatch.from_arrays([pa.array(queries.ids[query]), pa.array(doc), pa.array(score)], names=["query_id", "doc_id", "score"])
+
+    return run
+
+
+def search_similar(docs: DataFrame, is_query: Column, k: int = 10, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """For each document that ``is_query`` picks, the k documents that match its text best.
 
-    A query consists of the ``most_terms`` most telling words of the whole text, and the answer
-    to it is exact: query_id, rank, doc_id and score, where equal scores rank by id.  The
-    document itself is among its results.  NULL, empty and blank texts ask for nothing and are
-    never found; rows without an id take no part; rows that repeat an id may each be found.
+    A query consists of all distinct words of the text, and the answer is exact: query_id,
+    rank, doc_id and score, where equal scores rank by id.  The document itself is among its
+    results.  NULL, empty and blank texts ask for nothing and are never found; rows without an
+    id take no part; rows that repeat an id ask together and may each be found.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), plain(F.col(text_col)).alias("text"), F.coalesce(is_query, F.lit(False)).alias("asked"))
     rows = rows.where("doc_id IS NOT NULL")
@@ -147,19 +140,16 @@ def search_similar(docs: DataFrame, is_query: Column, k: int = 10, most_terms: i
     counts = stage(counts, "document-counts")
     totals = {r["word"]: r["n"] for r in counts.where("word IS NULL OR word = ''").collect()}
     documents, length = totals.get("", 0), totals.get(None, 0)
-    terms = stage(query_terms(rows.where("asked"), counts.where("word <> ''"), documents, most_terms), "query-terms")
+    asked = rows.where("asked").select(F.col("doc_id").alias("query_id"), F.explode(words(lower_ascii("text"))).alias("word")).distinct()
+    terms = stage(asked.join(counts, "word").select("query_id", "word", "n"), "query-terms")
 
     parts = 1 + terms.select("query_id").distinct().count() // QUERIES_TOGETHER
-
-    def run(key: tuple, found: pd.DataFrame) -> pd.DataFrame:
-        out = []
-        for query, part in found.groupby("query_id"):
-            lists = list(zip(*(part[c] for c in ("weight", "docs", "gains", "blocks", "starts", "tops"))))
-            out += [(query, doc, score) for doc, score in best_of_shard(lists, k)]
-        return pd.DataFrame(out, columns=["query_id", "doc_id", "score"])
-
-    index = build_index(rows.select("doc_id", "text"), max(1.0, length / max(1, documents)))
-    met = index.join(terms, "word").withColumn("part", F.pmod(F.xxhash64("query_id"), F.lit(parts)))
-    shards = met.groupBy("shard", "part").applyInPandas(run, "query_id bigint, doc_id bigint, score double")
+    found = []
+    for part in range(parts):
+        queries = turn_around(terms.where(F.pmod(F.xxhash64("query_id"), F.lit(parts)) == part), documents)
+        table = docs.sparkSession.sparkContext.broadcast(queries)
+        run = _best(table, k, length / max(1, documents))
+        found.append(rows.select("doc_id", "text").mapInArrow(run, "query_id bigint, doc_id bigint, score double"))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "doc_id")
-    return shards.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "doc_id", "score")
+    ranked = reduce(DataFrame.union, found).withColumn("rank", F.row_number().over(order))
+    return ranked.where(F.col("rank") <= k).select("query_id", "rank", "doc_id", "score")
