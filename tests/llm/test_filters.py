@@ -69,6 +69,22 @@ def test_near_duplicates_match_all_pairs(spark, size, percent):
     assert {r["doc_id"]: r["component_id"] for r in found} == brute_groups(texts, size, percent)
 
 
+def test_a_single_link_inside_a_template_family(spark):
+    rng = random.Random(6)
+
+    def variant(places):
+        return " ".join(f"x{rng.randrange(10**9)}" if k in places else f"w{k}" for k in range(200))
+
+    # Other words in the same five places leave a pair just above 85 percent, and one other place
+    # puts it just below.  Such a pair has nothing in common that the whole family lacks.
+    texts = [variant(rng.sample(range(2, 198), 5)) for _ in range(300)]
+    texts += [variant(places) for places in ((20, 60, 100, 140, 180), (20, 60, 100, 140, 180), (30, 70, 110, 150, 190), (30, 70, 110, 150, 170))]
+    want = brute_groups(dict(enumerate(texts)), 3, 85)
+    assert [want[k] for k in range(300, 304)] == [300, 300, 302, 303]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r["doc_id"]: r["component_id"] for r in dedup.near_duplicates(rows, 3, 85).collect()} == want
+
+
 def test_near_duplicates_on_odd_rows(odd_rows, no_rows):
     found = dedup.near_duplicates(odd_rows)
     assert found.count() == odd_rows.count()

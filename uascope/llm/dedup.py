@@ -6,7 +6,9 @@ borrows from a bin that a hash of its own number picks (optimal densification).
 agree on a whole band share a bucket.  A bucket links its members to one centre only, so a
 bucket of n texts costs n pairs.  Every proposed pair is confirmed on the full shingle sets.
 Later passes pick other centres in the buckets that still hold several groups: twice in all
-of them, and then around new links until there are none.
+of them, and then around new links until there are none.  What is left are texts that share
+a bucket but no group; there, every pair of texts from different groups is compared, so no
+link between members of a bucket is missed.
 
 Texts with equal sets are folded into one before any pairing, so large groups of copies
 cost one row each.  All state between passes is written to the shared work folder.
@@ -185,26 +187,46 @@ def _linked(docs, folded, shingle_words, percent, id_col, text_col) -> DataFrame
         pairs = members.withColumnRenamed("node", "b").join(centres, "bucket").where("root <> root_a")
         return pairs.where(100 * F.least("n", "n_a") >= percent * F.greatest("n", "n_a"))
 
+    def across(members: DataFrame) -> DataFrame:
+        """All pairs (a, b) of a like size that share a bucket but no group.
+
+        Groups meet first and their members after that, so no pair inside a group is formed.
+        """
+        groups = stage(members.select("bucket", "root").distinct(), "bucket-groups")
+        others = groups.withColumnRenamed("root", "root_b")
+        met = stage(groups.withColumnRenamed("root", "root_a").join(others, "bucket").where("root_a < root_b"), "met-groups")
+        left = members.select("bucket", F.col("root").alias("root_a"), F.col("node").alias("a"), F.col("n").alias("n_a"))
+        right = members.select("bucket", F.col("root").alias("root_b"), F.col("node").alias("b"), F.col("n").alias("n_b"))
+        pairs = met.join(left, ["bucket", "root_a"]).join(right, ["bucket", "root_b"])
+        return pairs.where(100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")).select("a", "b").distinct()
+
+    def in_open_buckets(members: DataFrame, roots: DataFrame) -> DataFrame:
+        """The members with their roots, of the buckets that hold several groups."""
+        rooted = stage(members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")), "rooted")
+        several = stage(rooted.groupBy("bucket").agg(F.min("root").alias("l"), F.max("root").alias("h")).where("l < h"), "open")
+        return stage(rooted.join(several.select("bucket"), "bucket"), "entries")
+
     links = confirmed(stage(stars(entries.withColumn("root", F.col("node")), 0).groupBy("b").agg(F.min("a").alias("a")), "pairs"))
     links = stage(links, "links")
     turn = 0
     while True:
         roots = components(links)
         turn += 1
-        rooted = entries.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-        rooted = stage(rooted, "rooted")
-        open_buckets = stage(rooted.groupBy("bucket").agg(F.min("root").alias("l"), F.max("root").alias("h")).where("l < h"), "open")
-        entries = stage(rooted.join(open_buckets.select("bucket"), "bucket"), "entries")
+        entries = in_open_buckets(entries, roots)
+        if turn == 1:
+            everywhere = entries.drop("root")
         pairs = stars(entries, turn)
         found = stage(confirmed(stage(pairs.select("a", "b").distinct(), "pairs")), "links")
         entries = entries.drop("root")
         if found.isEmpty():
-            return roots
-        if turn > 1:  # from here on, only buckets that hold a newly linked text can change
+            break
+        if turn > 1:  # other centres are most likely to find links near new ones
             fresh = found.select(F.explode(F.array("a", "b")).alias("node")).distinct()
             near = stage(entries.join(fresh, "node").select("bucket").distinct(), "near-new-links")
             entries = stage(entries.join(near, "bucket"), "entries")
         links = stage(links.union(found), "links")
+    missed = stage(confirmed(stage(across(in_open_buckets(everywhere, roots)), "pairs")), "links")
+    return roots if missed.isEmpty() else components(links.union(missed))
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", **settings) -> DataFrame:
