@@ -4,9 +4,19 @@ import pytest
 from helpers import duck, rows_of
 
 from uascope import jobs
-from uascope.plans import reports, schedule
+from uascope.plans import archive, audience, reports, schedule, sharing
 
 CASES = {
+    "visitor_sessions": (jobs.visitor_sessions, audience.VISITOR_SESSIONS_SQL),
+    "device_purchase_funnel": (jobs.device_purchase_funnel, audience.DEVICE_PURCHASE_FUNNEL_SQL),
+    "weekly_audience_rollup": (jobs.weekly_audience_rollup, audience.WEEKLY_AUDIENCE_ROLLUP_SQL),
+    "share_safe_events": (jobs.share_safe_events, sharing.SHARE_SAFE_EVENTS_SQL),
+    "late_arrival_completeness": (jobs.late_arrival_completeness, audience.LATE_ARRIVAL_COMPLETENESS_SQL),
+    "device_retention_weekly": (jobs.device_retention_weekly, audience.DEVICE_RETENTION_WEEKLY_SQL),
+    "cross_device_order_paths": (jobs.cross_device_order_paths, audience.CROSS_DEVICE_ORDER_PATHS_SQL),
+    "new_device_sign_ins": (jobs.new_device_sign_ins, audience.NEW_DEVICE_SIGN_INS_SQL),
+    "product_name_watch": (jobs.product_name_watch, audience.PRODUCT_NAME_WATCH_SQL),
+    "archive_retired_agents": (jobs.archive_retired_agents, archive.ARCHIVE_RETIRED_AGENTS_SQL),
     "scan_events": (jobs.scan_events, "SELECT * FROM tracks"),
     "scan_lookup": (jobs.scan_lookup, "SELECT user_agent, last_seen_timestamp FROM device_lookup"),
     "bind_columns": (jobs.bind_columns, jobs.BIND_COLUMNS_SQL),

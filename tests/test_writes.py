@@ -142,7 +142,10 @@ def test_load_csv_by_schema_and_by_inference(spark):
     path, other = work_path(spark, "csv"), fresh_table(spark, "places")
     S.write_csv(places, path)
     S.load_csv(spark, path, other, schema=None)
-    assert spark.table(other).schema == places.schema and rows_of(spark.table(other)) == rows_of(places)
+    assert spark.table(other).schema.simpleString() == "struct<place:bigint,name:string,share:string>"
+    assert rows_of(spark.table(other)) == rows_of(places.selectExpr("place", "name", "string(share)"))
+    other = fresh_table(spark, "places")
+    S.load_csv(spark, path, other, schema=places.schema)
     S.load_csv(spark, path, other, S.TRUNCATE, schema=places.schema)
     assert rows_of(spark.table(other)) == rows_of(places)
 

@@ -16,10 +16,13 @@ from pyspark.sql import functions as F
 from uascope.functions import parse as P
 from uascope.operators import agents as A
 from uascope.operators import lookup as L
+from uascope.plans import archive as AR
+from uascope.plans import audience as V
 from uascope.plans import learn as ML
 from uascope.plans import refresh as R
 from uascope.plans import reports as Q
 from uascope.plans import schedule as SCH
+from uascope.plans import sharing as SH
 from uascope.schema import LOOKUP_COLUMNS, LOOKUP_SCHEMA
 from uascope.session import unique_name, work_path
 from uascope.sources import sinks as S
@@ -504,6 +507,77 @@ def learn_category_for_other_agents(spark: SparkSession, folder: str) -> DataFra
     return ML.learn_category_for_unknown(agents)
 
 
+# --- visitors, customers and sharing --------------------------------------------------------
+
+
+def stored_report(spark: SparkSession, report: DataFrame, name: str) -> DataFrame:
+    """Write a report to a table in a fresh namespace and return the table."""
+    table = f"{unique_name('uascope_report')}.{name}"
+    S.bootstrap_destination(spark, table, work_path(spark, name))
+    report.write.format("parquet").saveAsTable(table)
+    return spark.table(table)
+
+
+def visitor_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Visits: each visitor's events without a gap of over 30 minutes, written to a table."""
+    return stored_report(spark, V.visitor_sessions(tracks(spark, folder), device_lookup(spark, folder)), "sessions")
+
+
+def device_purchase_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    """Visitors per device category who view, add, check out and order."""
+    return V.device_purchase_funnel(tracks(spark, folder), device_lookup(spark, folder))
+
+
+def weekly_audience_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct human visitors per week at four levels of device detail."""
+    return V.weekly_audience_rollup(tracks(spark, folder), page_views(spark, folder), device_lookup(spark, folder))
+
+
+def share_safe_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Events with a device label that at least 20 visitors share, written to a table."""
+    return stored_report(spark, SH.share_safe_events(tracks(spark, folder), device_lookup(spark, folder)), "shared_events")
+
+
+def late_arrival_completeness(spark: SparkSession, folder: str) -> DataFrame:
+    """How complete each day's device counts are some days later."""
+    return V.late_arrival_completeness(tracks(spark, folder), device_lookup(spark, folder))
+
+
+def device_retention_weekly(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekly return rates of new visitors by their first device category."""
+    return V.device_retention_weekly(tracks(spark, folder), device_lookup(spark, folder))
+
+
+def cross_device_order_paths(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders by the device category that first brought the customer and the one ordered on."""
+    return V.cross_device_order_paths(tracks(spark, folder), page_views(spark, folder), device_lookup(spark, folder))
+
+
+def new_device_sign_ins(spark: SparkSession, folder: str) -> DataFrame:
+    """Further devices on which known customers turn up."""
+    return V.new_device_sign_ins(tracks(spark, folder), device_lookup(spark, folder))
+
+
+def product_name_watch(spark: SparkSession, folder: str) -> DataFrame:
+    """Product names inside user agents, with their reach and first day."""
+    return V.product_name_watch(tracks(spark, folder), page_views(spark, folder), device_lookup(spark, folder))
+
+
+def archive_retired_agents(spark: SparkSession, folder: str) -> DataFrame:
+    """Move stored rows whose agent no longer occurs to an archive; the archive afterwards."""
+    table = seeded_destination(spark, folder, "archive")
+    archive = f"{table}_archive"
+    AR.archive_retired_agents(spark, AR.occurring_agents(tracks(spark, folder), page_views(spark, folder)), table, archive)
+    return read_table(spark, archive)
+
+
+def incremental_refresh_unpartitioned(spark: SparkSession, folder: str) -> DataFrame:
+    """Incremental run whose scan is bounded by the event time itself; the rows it appended."""
+    table = seeded_destination(spark, folder, "unpartitioned")
+    result = R.refresh_lookup(spark, tracks(spark, folder), table, R.EventSource(partition_col=None))
+    return result.rows if result.rows is not None else spark.createDataFrame([], LOOKUP_SCHEMA)
+
+
 # --- scheduler runs -------------------------------------------------------------------------
 
 

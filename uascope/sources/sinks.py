@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StringType, StructType, TimestampNTZType
 
 from uascope.schema import BATCH_SIZE, LOOKUP_COLUMNS, LOOKUP_SCHEMA
 from uascope.sources.tables import table_location
@@ -178,6 +178,42 @@ def read_csv_lookup(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(LOOKUP_SCHEMA).options(**CSV_READ_OPTIONS).csv(path).select(*LOOKUP_COLUMNS)
 
 
+WHOLE_NUMBER = r"^[+-]?[0-9]+$"
+ISO_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}(?::[0-9]{2}(?:\.[0-9]{1,6})?)?$"
+INFERRED = {WHOLE_NUMBER: LongType(), ISO_TIME: TimestampNTZType()}
+
+
+def infer_columns(rows: DataFrame) -> StructType:
+    """Column types of a table of text, from all of its rows in one aggregation.
+
+    A column is ``bigint`` if all its values are whole numbers in range, ``timestamp_ntz`` if
+    all are ISO date-times, and text otherwise or if it has no value.  Empty fields are no values.
+    """
+    tests = []
+    for k, name in enumerate(rows.columns):
+        value = F.nullif(F.col(f"`{name}`"), F.lit(""))
+        for pattern, kind in INFERRED.items():
+            fits = value.rlike(pattern) & value.try_cast(kind).isNotNull()
+            tests.append(F.min(F.when(value.isNotNull(), fits)).alias(f"{k} {pattern}"))
+    found = rows.agg(*tests).first()
+    schema = StructType()
+    for k, name in enumerate(rows.columns):
+        schema.add(name, next((kind for pattern, kind in INFERRED.items() if found[f"{k} {pattern}"]), StringType()))
+    return schema
+
+
+def read_any_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read staged CSV files of any table: names from the header, types from the data.
+
+    Empty fields, quoted or not, are NULL; every other text comes back unchanged.  The files
+    must agree on their header.  They are read twice, once for the types.
+    """
+    options = {**CSV_READ_OPTIONS, "enforceSchema": "false"}
+    text = spark.read.options(**options).csv(path)
+    columns = [F.nullif(F.col(f"`{f.name}`"), F.lit("")).cast(f.dataType).alias(f.name) for f in infer_columns(text)]
+    return text.select(*columns)
+
+
 def load_csv(
     spark: SparkSession,
     path: str,
@@ -188,9 +224,8 @@ def load_csv(
 ) -> None:
     """Load staged CSV files into ``table`` by write mode.
 
-    They hold lookup rows unless another schema is given.  With ``schema=None`` the columns
-    are named by the header and their types are inferred, which reads the files twice.
+    They hold lookup rows unless another schema is given.  With ``schema=None`` they may hold
+    any table (see ``read_any_csv``).
     """
-    reader = spark.read.options(**CSV_READ_OPTIONS)
-    reader = reader.option("inferSchema", "true") if schema is None else reader.schema(schema)
-    write_lookup(reader.csv(path), table, mode, batch_size, schema)
+    rows = read_any_csv(spark, path) if schema is None else spark.read.options(**CSV_READ_OPTIONS).schema(schema).csv(path)
+    write_lookup(rows, table, mode, batch_size, schema)
