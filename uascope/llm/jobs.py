@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from uascope.llm import dedup, html, mixing, packing, personal, quality, scoring, search, secrets, sharding
-from uascope.llm.text import describe_spans
+from uascope.llm import alignment, dedup, html, infill, mixing, packing, personal, quality, scoring, search, secrets, sharding
+from uascope.llm.text import describe_spans, stage
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -88,3 +88,22 @@ def main_text(spark: SparkSession, folder: str) -> DataFrame:
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The ten best matches of every fiftieth document among all documents."""
     return search.search_similar(documents(spark, folder), F.col("doc_id") % 50 == 0)
+
+
+def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers align in each document, with a hash over the groups."""
+    digest = F.when(F.col("n_a") == 0, "").otherwise(F.sha2("groups", 256)).alias("groups_sha256")
+    aligned = alignment.align_tokens(documents(spark, folder)).select("doc_id", "n_a", "n_b", "n_groups", "links", digest)
+    aligned = stage(aligned.withColumn("row", F.monotonically_increasing_id()), "aligned")
+    return alignment.weigh_links(aligned).select(
+        "doc_id", "n_a", "n_b", "n_groups", F.col("n_groups").alias("n_links"), "n_best", "count_sum", "groups_sha256"
+    )
+
+
+def fill_in_middle(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's form for fill-in-the-middle training, with hashes of the output and of the text rebuilt from it."""
+    found = infill.fill_in_middle(documents(spark, folder))
+    back = infill.restored(F.col("output"), F.col("form"))
+    return found.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"), F.sha2(back, 256).alias("restored_sha256")
+    )

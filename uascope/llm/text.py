@@ -7,8 +7,10 @@ to carriage return.  NULL text counts as empty text throughout.
 from __future__ import annotations
 
 import string
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -80,6 +82,19 @@ def stage(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def parts(batches: Iterator[pa.RecordBatch], column: str = "text", most_bytes: int = 2 << 20) -> Iterator[pa.RecordBatch]:
+    """Cut Arrow batches into runs of rows with at most so many bytes of text, or a single row."""
+    for batch in batches:
+        sizes, first, size = [n or 0 for n in pc.binary_length(batch.column(column)).to_pylist()], 0, 0
+        for k, n in enumerate(sizes):
+            if size + n > most_bytes and k > first:
+                yield batch.slice(first, k - first)
+                first, size = k, 0
+            size += n
+        if first < batch.num_rows:
+            yield batch.slice(first)
+
+
 SPANS = "array<struct<start:int,rank:int,stop:int,kind:string,value:string>>"
 
 
