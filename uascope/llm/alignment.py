@@ -160,7 +160,7 @@ def align_tokens(docs: DataFrame, a_file: str | None = None, b_file: str | None
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = load_tokenizers(*files.value)
-        for part in parts(batches):
+        for part in parts(batches, most_bytes=1 << 19):
             columns = zip(*align(found, part.column("text").to_pylist()))
             kinds = [pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.binary()]
             arrays = [part.column("doc_id"), *(pa.array(c, k) for c, k in zip(columns, kinds))]
@@ -175,11 +175,11 @@ def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def rows() -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(counts)], names=["pair", "n"])
 
-    for part in parts(batches, "links", 32 << 20):
+    for part in parts(batches, "links", 4 << 20):
         found, n = np.unique(np.frombuffer(b"".join(part.column("links").to_pylist()), np.int64), return_counts=True)
         both, place = np.unique(np.concatenate([pairs, found]), return_inverse=True)
         pairs, counts = both, np.bincount(place, np.concatenate([counts, n]), len(both)).astype(np.int64)
-        if len(pairs) > 2 * HELD_PAIRS:
+        if len(pairs) > HELD_PAIRS:
             yield rows()
             pairs, counts = pairs[:0], counts[:0]
     yield rows()
@@ -218,7 +218,7 @@ def weigh_links(aligned: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pair, n, best = held.value
-        for part in parts(batches, "links", 16 << 20):
+        for part in parts(batches, "links", 4 << 20):
             out = []
             for links in part.column("links").to_pylist():
                 wanted = np.frombuffer(links, np.int64)

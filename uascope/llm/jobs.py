@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from uascope.llm import alignment, dedup, html, infill, mixing, packing, personal, quality, scoring, search, secrets, sharding
+from uascope.llm import alignment, dedup, html, infill, mixing, packing, passages, personal, quality, scoring, search, secrets, sharding
 from uascope.llm.text import describe_spans, stage
 
 
@@ -107,3 +107,9 @@ def fill_in_middle(spark: SparkSession, folder: str) -> DataFrame:
     return found.select(
         "doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"), F.sha2(back, 256).alias("restored_sha256")
     )
+
+
+def without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without passages of 200 bytes and more that occur elsewhere too."""
+    found = passages.remove_repeats(documents(spark, folder))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
