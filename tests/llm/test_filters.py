@@ -2,11 +2,13 @@
 
 import random
 import re
+import time
 
 import pytest
 from pyspark.sql import functions as F
 
 from uascope.llm import dedup, personal, quality, secrets
+from uascope.llm.text import find_spans, mask_spans
 
 
 def repeated_words(text, size=8):
@@ -115,6 +117,32 @@ def test_secrets_are_found_and_masked(odd_rows, no_rows):
     assert secrets.find_secrets(no_rows).count() == 0
 
 
+def test_spans_and_masks_equal_plain_python(spark):
+    rng = random.Random(9)
+    texts = ["".join(rng.choices(["é", "ab", "12", " ", "x", "345"], k=rng.choice([0, 5, 900, 9000]))) for _ in range(40)]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id int, text string")
+    spans = F.concat(find_spans(F.col("text"), "digits", 0, "[0-9]+"), find_spans(F.col("text"), "pair", 1, "[a2]b?[0-9 ]"))
+    for i, found, masked in rows.select("doc_id", spans.alias("s"), mask_spans(F.col("text"), spans, "#").alias("m")).collect():
+        want = [(m.start(), r, m.end(), m[0]) for r, p in enumerate(("[0-9]+", "[a2]b?[0-9 ]")) for m in re.finditer(p, texts[i])]
+        assert [(s["start"], s["rank"], s["stop"], s["value"]) for s in found] == want
+        out, at = "", 0
+        for start, _, stop, _ in sorted(want):
+            out += f"{texts[i][at:start]}#" if start >= at else ""
+            at = max(at, stop)
+        assert masked == out + texts[i][at:]
+
+
+def test_texts_with_very_many_matches(spark):
+    # A made-up server log.
+    line = "10.0.0.7 token=abcdef12 user a@b.example +1 555 010 9999\n"
+    rows = spark.createDataFrame([(1, line * 30_000)], "doc_id int, text string")
+    began = time.monotonic()
+    assert secrets.mask_secrets(rows).first()["text"] == line.replace("token=abcdef12", "[secret]") * 30_000
+    spans = personal.find_personal_data(rows).select(F.explode("spans.kind").alias("kind")).groupBy("kind").count().collect()
+    assert {k: n for k, n in spans if k in personal.STRICT} == {"ip": 30_000, "email": 30_000, "phone": 30_000}
+    assert time.monotonic() - began < 120
+
+
 def test_private_keys_are_masked_whole(spark):
     # Made-up keys: the lines are no real key material.
     lines = ["Ab1+" * 16] * 400 + ["Cd2/Ef=="]

@@ -81,6 +81,18 @@ def test_page_text(spark):
     assert html.extract_text(rows.where("page_id > 9")).count() == 0
 
 
+def test_pages_that_leave_out_end_tags(spark):
+    article = "<article><h1>Title</h1><p>First words of it.<p>More<ul><li>One thing that the list names and explains<li>And another one of the same length</ul></article>"
+    want = "Title\nFirst words of it.\nMore\nOne thing that the list names and explains\nAnd another one of the same length"
+    whole = f"<html><head><title>T</title></head><body><nav><a href=/>Home</a></nav>{article}</body></html>"
+    pages = [whole, whole.replace("</head>", ""), whole.replace("</head><body>", ""), whole.replace("</body></html>", ""), whole.replace("<nav>", "<nav><button>Menu ")]
+    assert html.main_texts(pages, html.default_labeller()) == [want] * len(pages)
+    long = whole.replace("<p>More", "<p>More" * 20_000)
+    assert html.main_texts([long], html.default_labeller())[0].count("More") == 20_000
+    rows = spark.createDataFrame([(1, "u", whole, "x", 2)], "page_id long, url string, html string, text string, n_chars int")
+    assert html.extract_text(rows).first()["text"] == want
+
+
 def test_labeller_on_held_out_layouts():
     model, right, total = html.default_labeller(), 0, 0
     for blocks, labels in html.example_pages(100, seed=77):

@@ -28,6 +28,9 @@ from uascope.llm.text import plain
 INLINE = set("a abbr b bdi bdo big br cite code del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 SILENT = set("head script style noscript template iframe object svg math select textarea button".split())
+IN_HEAD = set("base link meta noscript script style template title".split())  # any other tag ends the head
+NOT_IN_BUTTON = set("article aside dl footer form h1 h2 h3 h4 h5 h6 header main nav ol p section table ul".split())
+IN_SELECT = set("hr optgroup option script template".split())
 PATH_SIZE, WORD_SIZE, STATES = 256, 64, 16
 
 
@@ -58,7 +61,16 @@ class BlockReader(HTMLParser):
             self.blocks.append(Block(tuple(n for tag, names in self.open if tag not in INLINE for n in names), text, linked))
         self.parts = []
 
+    def leave(self, tag: str) -> None:
+        """End elements that ``tag`` cannot be part of; pages may leave out their end tags."""
+        for k, (name, _) in enumerate(self.open):
+            if (name == "head" and tag not in IN_HEAD) or (name == "button" and tag in NOT_IN_BUTTON) or (name == "select" and tag not in IN_SELECT):
+                self.finish()
+                del self.open[k:]
+                break
+
     def handle_starttag(self, tag: str, attributes: list[tuple[str, str | None]]) -> None:
+        self.leave(tag)
         if tag == "br":
             self.parts.append((" ", False))
         if tag not in INLINE:
@@ -82,6 +94,8 @@ class BlockReader(HTMLParser):
                 break
 
     def handle_data(self, data: str) -> None:
+        if self.open and self.open[-1][0] == "head" and data.strip():
+            self.leave("body")
         if not any(tag in SILENT for tag, _ in self.open):
             self.parts.append((data, any(tag == "a" for tag, _ in self.open)))
 

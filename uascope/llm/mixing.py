@@ -92,10 +92,11 @@ def fit_rates(members: DataFrame, targets: dict[str, float], tokens: float | Non
 
     ``targets`` are relative weights of the domains.  ``tokens`` is the wanted total; by
     default the domain with the greatest target (the first by name, if several have it) is used
-    once as it is, however many tokens the others have.  A target domain without any token is
-    left out, and a domain without a target is not weighed.
+    once as it is, however many tokens the others have: documents that are more likely in none
+    of the other targets keep a rate of exactly 1, and the others make up the shares.  A target
+    domain without any token is left out, and a domain without a target is not weighed.
     ``pull`` weighs the distance of the rates from 1.  Descent stops when every domain is
-    within ``tolerance`` of the total.
+    within ``tolerance`` of the total, or comes no nearer.
     """
     share = lambda d: F.coalesce(F.try_element_at("posterior", F.lit(d)), F.lit(0.0))
 
@@ -108,8 +109,8 @@ def fit_rates(members: DataFrame, targets: dict[str, float], tokens: float | Non
     if not weight:
         return members.withColumn("rate", F.lit(1.0))
     main = max(order, key=targets.get)
-    total = tokens or supplied[main] * weight / targets[main]
-    goal, part = [total * targets[d] / weight for d in order], [share(d) for d in order]
+    part = [share(d) for d in order]
+    calm = sum((p for p, d in zip(part, order) if d != main), F.lit(0.0)) <= 0.5
     gradients: list[list[float]] = []
 
     def rate() -> Column:
@@ -117,12 +118,17 @@ def fit_rates(members: DataFrame, targets: dict[str, float], tokens: float | Non
             return F.lit(1.0)
         past = F.array(*(F.array(*map(F.lit, g)) for g in gradients))
         turn = lambda g: sum((p * g[k] for k, p in enumerate(part)), F.lit(0.0))
-        return F.aggregate(past, F.lit(1.0), lambda r, g: F.greatest(F.lit(0.0), r - turn(g) - pull * (r - 1)))
+        moved = F.aggregate(past, F.lit(1.0), lambda r, g: F.greatest(F.lit(0.0), r - turn(g) - pull * (r - 1)))
+        return moved if tokens else F.when(calm, 1.0).otherwise(moved)
 
+    before = [0.0] * len(order)
     for _ in range(steps):
         reached = sums(rate(), order)
-        if all(abs(a - b) <= tolerance * total for a, b in zip(reached, goal)):
+        total = tokens or reached[order.index(main)] * weight / targets[main]
+        goal = [total * targets[d] / weight for d in order]
+        if any(all(abs(a - b) <= most * total for a, b in zip(reached, other)) for other, most in ((goal, tolerance), (before, tolerance / 100))):
             break
+        before = reached
         # Divided by the domain's own supply, the largest curvature is 1, and so is the step.
         gradients.append([(a - b) / s for a, b, s in zip(reached, goal, supply)])
     return members.withColumn("rate", rate())

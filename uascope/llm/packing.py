@@ -33,6 +33,7 @@ PIECES = (
 )
 BLOCK = 512  # remainders that are packed together
 REMEMBERED_WORDS = 500_000
+MARKS = b".,;:!?#$%&*"  # a run of these after a word has ids of its own
 TOGETHER = 512  # texts encoded together
 
 
@@ -72,17 +73,13 @@ def pack(sizes: np.ndarray, capacity: int) -> np.ndarray:
         windows += max(1, windows // 100)
 
 
-def _lower(word: str) -> str:
-    """Lower-case each letter by itself, as tokenizers do; Python gives a last sigma another form."""
-    return word.replace("\u03a3", "\u03c3").lower()
-
-
 class WordEncoder:
     """Encode texts as little-endian 32-bit ids, remembering the ids of words seen before.
 
     For vocabularies that lower-case text, drop white space and mark the last piece of each
-    word: the ids of a text are those of its words, and those of ``word.`` are those of
-    ``word`` and of the stop.  New words are encoded together and told apart by their ends.
+    word: the ids of a text are those of its words, and those of ``word...`` are those of
+    ``word`` and of the marks after it.  New words are encoded together and told apart by their
+    ends.  When too many are known, only those stay that came again since the last time.
     """
 
     def __init__(self, tokenizer_json: str):
@@ -94,42 +91,45 @@ class WordEncoder:
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends_word[[k for piece, k in vocabulary.items() if piece.endswith(suffix)]] = True
         self.known: dict[bytes, bytes] = {}
+        self.again: set[bytes] = set()
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        found = [text.encode("utf-8", "replace").split() for text in texts]
-        new = set().union(*found).difference(self.known)
-        if new and len(self.known) > REMEMBERED_WORDS:
-            self.known.clear()
-            new = set().union(*found)
+        found = [text.encode("utf-8", "replace").lower().split() for text in texts]
+        seen = set().union(*found)
+        if len(self.known) > REMEMBERED_WORDS:
+            self.known, self.again = {w: self.known[w] for w in self.again}, set()
+        new = seen.difference(self.known)
+        self.again |= seen - new
         if new:
-            self._learn([w.decode() for w in new])
+            self._learn(new)
         ids = self.known.__getitem__
         return [b"".join(map(ids, line)) for line in found]
 
-    def _learn(self, new: list[str]) -> None:
-        stems = {w: (w[:-1] if w[-1] in ".," else w) for w in new}
-        plain_words = list({_lower(s) for s in stems.values() if s.isalpha()} | {".", ","})
-        coded = self._one_by_one(plain_words) if len(plain_words) < 20 else self._together(plain_words)
-        rest = []
+    def _learn(self, new: set[bytes]) -> None:
+        stems = {w: w.rstrip(MARKS) for w in new}
+        fresh = set(stems.values()).difference(self.known)
+        words = [s.decode() for s in fresh if s.isalpha() or s.decode().isalpha()]
+        self.known |= self._one_by_one(words) if len(words) < 20 else self._together(words)
+        self.known |= self._one_by_one([m.decode() for m in {w[len(s) :] for w, s in stems.items()}.difference(self.known)])
+        whole = []
         for w, stem in stems.items():
-            ids = coded.get(_lower(stem))
-            if ids is None:
-                rest.append(w)
-            else:
-                self.known[w.encode()] = ids if stem == w else ids + coded[w[-1]]
-        self.known.update((w.encode(), ids) for w, ids in self._one_by_one(rest).items())
-
-    def _one_by_one(self, found: list[str]) -> dict[str, bytes]:
+            if stem in self.known:
+                self.known[w] = self.known[stem] + self.known[w[len(stem) :]]
+            elif w not in self.known:
+                whole.append(w.decode())
+        self.known |= self._one_by_one(whole)
+
+    def _one_by_one(self, found: list[str]) -> dict[bytes, bytes]:
         coded = self.tokenizer.encode_batch_fast(found, add_special_tokens=False)
-        return {w: np.array(x.ids, "<u4").tobytes() for w, x in zip(found, coded)}
+        return {w.encode(): np.array(x.ids, "<u4").tobytes() for w, x in zip(found, coded)}
 
-    def _together(self, found: list[str]) -> dict[str, bytes]:
+    def _together(self, found: list[str]) -> dict[bytes, bytes]:
         ids = np.array(self.tokenizer.encode_batch_fast([" ".join(found)], add_special_tokens=False)[0].ids, "<u4")
         ends = (np.flatnonzero(self.ends_word[ids]) + 1) * 4
         if len(ends) != len(found):  # lower-casing split a word, as it does with a dotted capital I
             return self._one_by_one(found)
         data, bounds = ids.tobytes(), [0, *ends.tolist()]
-        return {w: data[a:b] for w, a, b in zip(found, bounds, bounds[1:])}
+        return {w.encode(): data[a:b] for w, a, b in zip(found, bounds, bounds[1:])}
 
 
 @lru_cache(maxsize=2)

@@ -20,7 +20,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from uascope.llm.text import SPANS, find_spans, let, lower_ascii, plain, stage
+from uascope.llm.text import SPANS, find_spans, let, lower_ascii, plain, running, stage, substrings
 
 OCTET = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 # Frequent given names, titles, top-level domains and IBAN countries, in lower case.
@@ -81,13 +81,17 @@ def propose(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     def judged(rank: int, kind: Kind) -> Column:
         spans = F.filter(find_spans(text, kind.name, rank, kind.pattern), lambda s: _holds(kind.name, s["value"]))
 
-        def key(s: Column) -> Column:
-            before = lower_ascii(F.substring(text, F.greatest(s["start"] - BEFORE, F.lit(0)) + 1, F.least(s["start"], F.lit(BEFORE))))
+        def key(s: Column, cue: Column) -> Column:
+            before = lower_ascii(cue)
             votes = (s["value"].rlike(kind.strict), s["value"].rlike(kind.known), before.rlike(rf"(?:^|[^a-z])(?:{kind.cues})[^a-z]"))
             wide = F.length(s["value"]) > 16
             return F.concat(F.lit(f"{kind.name}:"), *(v.cast("int").cast("string") for v in (*votes, wide)))
 
-        judged_spans = F.transform(spans, lambda s: F.struct(s.alias("span"), key(s).alias("key")))
+        def judge(found: Column) -> Column:
+            near = F.transform(found, lambda s: F.struct(F.greatest(s["start"] - BEFORE, F.lit(0)).alias("start"), s["start"].alias("stop")))
+            return F.zip_with(found, substrings(text, near), lambda s, cue: F.struct(s.alias("span"), key(s, cue).alias("key")))
+
+        judged_spans = let(spans, judge)
         needed = {"email": F.contains(text, F.lit("@")), "phone": F.contains(text, F.lit("+")), "name": F.lit(True)}
         possible = needed.get(kind.name, F.col("has_digits"))
         return F.coalesce(F.when(possible, judged_spans), F.array().cast(JUDGED))
@@ -157,8 +161,9 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     spans = F.sort_array(F.transform(kept, lambda x: x["span"]))
 
     def outer(found: Column) -> Column:
-        """Without the loose spans that lie inside a strict one."""
-        inside = lambda a, b: b["kind"].isin(*STRICT) & (b["start"] <= a["start"]) & (a["stop"] <= b["stop"])
-        return F.filter(found, lambda a: a["kind"].isin(*STRICT) | ~F.exists(found, lambda b: inside(a, b)))
+        """Without the loose spans that lie inside a strict one; at one start, strict spans come first."""
+        strict = lambda s: s["kind"].isin(*STRICT)
+        reached = running(F.transform(found, lambda s: F.when(strict(s), s["stop"]).otherwise(0)), F.greatest)
+        return let(reached, lambda at: F.filter(found, lambda s, k: strict(s) | (s["stop"] > F.get(at, k))))
 
     return proposed.select("doc_id", let(spans, outer).cast(SPANS).alias("spans"))

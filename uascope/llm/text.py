@@ -96,6 +96,50 @@ def parts(batches: Iterator[pa.RecordBatch], column: str = "text", most_bytes: i
 
 
 SPANS = "array<struct<start:int,rank:int,stop:int,kind:string,value:string>>"
+BLOCK = 256  # steps after which a running value is carried on, and the least characters of a piece
+
+
+def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """What the elements before each element of an integer array combine to, starting from 0.
+
+    Arrays cannot grow in place, so a single pass would copy what it has so far for every
+    element.  Blocks keep those copies short, however long the array is.
+    """
+
+    def scan(part: Column) -> Column:
+        return F.aggregate(part, F.array(F.lit(0)), lambda done, x: F.array_append(done, combine(F.element_at(done, -1), x)))
+
+    def joined(blocks: Column) -> Column:
+        carried = scan(F.transform(blocks, lambda b: F.element_at(b, -1)))
+        moved = lambda c: F.transform(blocks, lambda b, k: F.transform(F.slice(b, F.lit(1), F.size(b) - 1), lambda x: combine(F.get(c, k), x)))
+        return F.flatten(let(carried, moved))
+
+    def blocks(v: Column) -> Column:
+        size = F.greatest(F.lit(BLOCK), F.ceil(F.sqrt(F.size(v))).cast("int"))
+        return F.transform(F.sequence(F.lit(1), F.size(v), size), lambda k: scan(F.slice(v, k, size)))
+
+    short = lambda v: F.slice(scan(v), F.lit(1), F.size(v))
+    return let(values, lambda v: F.when(F.size(v) <= BLOCK, short(v)).otherwise(let(blocks(v), joined)))
+
+
+def substrings(text: Column, places: Column) -> Column:
+    """The text between each ``start`` and ``stop`` in code points.
+
+    Long texts are cut into pieces first, so that no place is counted from the start of the text.
+    """
+    size = 4 * BLOCK
+
+    def across(pieces: Column) -> Column:
+        def taken(p: Column) -> Column:
+            first = F.floor(p["start"] / size).cast("int")
+            count = F.floor(p["stop"] / size).cast("int") - first + 1
+            return F.substring(F.array_join(F.slice(pieces, first + 1, count), ""), p["start"] - first * size + 1, p["stop"] - p["start"])
+
+        return F.transform(places, taken)
+
+    whole = F.transform(places, lambda p: F.substring(text, p["start"] + 1, p["stop"] - p["start"]))
+    pieces = F.regexp_extract_all(text, F.lit(rf"(?s).{{1,{size}}}"), F.lit(0))
+    return F.when((F.size(places) < 8) | (F.octet_length(text) <= size), whole).otherwise(let(pieces, across))
 
 
 def find_spans(text: Column, kind: str, rank: int, pattern: str) -> Column:
@@ -106,18 +150,21 @@ def find_spans(text: Column, kind: str, rank: int, pattern: str) -> Column:
     """
     none = F.array().cast(SPANS)
 
-    def step(state: Column, pair: Column) -> Column:
-        start = state["at"] + F.length(pair["gap"])
-        stop = start + F.length(pair["match"])
-        span = F.struct(
-            start.alias("start"), F.lit(rank).alias("rank"), stop.alias("stop"), F.lit(kind).alias("kind"), pair["match"].alias("value")
-        )
-        return F.struct(stop.alias("at"), F.concat(state["spans"], F.array(span)).cast(SPANS).alias("spans"))
-
     def located(matches: Column) -> Column:
-        gaps = F.slice(F.split(text, pattern), F.lit(1), F.size(matches))
-        pairs = F.zip_with(matches, gaps, lambda m, g: F.struct(m.alias("match"), g.alias("gap")))
-        return F.aggregate(pairs, F.struct(F.lit(0).alias("at"), none.alias("spans")), step, lambda s: s["spans"])
+        gaps = F.transform(F.slice(F.split(text, pattern), F.lit(1), F.size(matches)), F.length)
+
+        def spans(gap: Column) -> Column:
+            before = running(F.zip_with(matches, gap, lambda m, g: F.length(m) + g), lambda a, b: a + b)
+
+            def span(at: Column) -> Callable[[Column, Column], Column]:
+                start = lambda k: F.get(at, k) + F.get(gap, k)
+                return lambda m, k: F.struct(
+                    start(k).alias("start"), F.lit(rank).alias("rank"), (start(k) + F.length(m)).alias("stop"), F.lit(kind).alias("kind"), m.alias("value")
+                )
+
+            return let(before, lambda at: F.transform(matches, span(at)))
+
+        return let(gaps, spans)
 
     matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     return let(matches, lambda m: F.when(F.size(m) == 0, none).otherwise(located(m)))
@@ -132,12 +179,12 @@ def describe_spans(spans: Column) -> Column:
 def mask_spans(text: Column, spans: Column, mask: str) -> Column:
     """The text with each span replaced; a span that begins inside an earlier one adds nothing."""
 
-    def step(state: Column, span: Column) -> Column:
-        fresh = span["start"] >= state["at"]
-        before = F.substring(text, state["at"] + 1, F.greatest(span["start"] - state["at"], F.lit(0)))
-        out = F.when(fresh, F.concat(state["out"], before, F.lit(mask))).otherwise(state["out"])
-        return F.struct(F.greatest(state["at"], span["stop"]).alias("at"), out.alias("out"))
+    def masked(found: Column) -> Column:
+        reached = running(F.transform(found, lambda s: s["stop"]), F.greatest)  # where the spans before each one end
+        gap = lambda at: F.transform(found, lambda s, k: F.struct(F.get(at, k).alias("start"), s["start"].alias("stop")))
+        gaps = F.filter(let(reached, gap), lambda g: g["start"] <= g["stop"])
+        last = F.array_max(F.transform(found, lambda s: s["stop"]))
+        end = F.struct(last.alias("start"), F.length(text).alias("stop"))
+        return F.array_join(substrings(text, F.concat(gaps, F.array(end))), mask)
 
-    rest = lambda s: F.concat(s["out"], F.substring(text, s["at"] + 1, F.length(text)))
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-    return F.when(F.size(spans) == 0, text).otherwise(F.aggregate(F.sort_array(spans), start, step, rest))
+    return F.when(F.size(spans) == 0, text).otherwise(let(F.sort_array(spans), masked))
