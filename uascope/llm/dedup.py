@@ -3,15 +3,17 @@
 Each text becomes the set of its hashed word shingles.  One hash per shingle is dealt over
 ``bands * rows`` bins; the least value of each bin is the signature, and an empty bin
 borrows from a bin that a hash of its own number picks (optimal densification).  Texts that
-agree on a whole band share a bucket.  A bucket links its members to one centre only, so a
-bucket of n texts costs n pairs.  Every proposed pair is confirmed on the full shingle sets.
-Later passes pick other centres in the buckets that still hold several groups: twice in all
-of them, and then around new links until there are none.  What is left are texts that share
-a bucket but no group; there, every pair of texts from different groups is compared, so no
-link between members of a bucket is missed.
+agree on a whole band share a bucket.  A bucket links its members to one centre only, the text
+that shares buckets with most others, so a bucket of n texts costs n pairs.  Every pair is
+confirmed on the full shingle sets.
+
+Members of a bucket may be alike although neither is like the centre, or only one is.  Such
+texts share much of what they differ in from the centre.  A join on those differences finds
+them, so that no link between members of a bucket is missed and a family of variants is not
+compared pair by pair.
 
 Texts with equal sets are folded into one before any pairing, so large groups of copies
-cost one row each.  All state between passes is written to the shared work folder.
+cost one row each.  All state between steps is written to the shared work folder.
 """
 
 from __future__ import annotations
@@ -161,72 +163,51 @@ def near_duplicates(
 
 def _linked(docs, folded, shingle_words, percent, id_col, text_col) -> DataFrame:
     """The nodes of ``folded`` that have a confirmed link, each with its root."""
-    entries = folded.select("node", "n", F.explode("bands").alias("bucket"))
-    shared = stage(entries.groupBy("bucket").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high"), "buckets")
-    entries = stage(entries.join(shared.select("bucket"), "bucket"), "entries")
+    entries = folded.select("node", F.explode("bands").alias("bucket"))
+    shared = stage(entries.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1"), "buckets")
+    entries = stage(entries.join(shared, "bucket"), "entries")
+    central = entries.groupBy("node").agg(F.sum("size").alias("weight"))  # what a family varies is in most of its buckets
+    centres = entries.join(central, "node").groupBy("bucket").agg(F.max(F.struct("weight", -F.col("node"), "node"))["node"].alias("a"))
+    pairs = stage(entries.join(centres, "bucket").where("node <> a").select("a", F.col("node").alias("b")).distinct(), "stars")
     chosen = stage(entries.select("node").distinct(), "candidates")
     texts = docs.join(chosen, docs[id_col].cast("long") == chosen["node"], "left_semi")
     sets = stage(shingle_sets(texts, id_col, text_col, shingle_words), "sets")
 
-    def confirmed(pairs: DataFrame) -> DataFrame:
-        """The pairs that are similar by their full sets; sets that no pair asks for are not shuffled."""
-        left = sets.select(F.col("doc_id").alias("a"), F.col("hashes").alias("x"))
-        asked = sets.join(pairs.select("b"), F.col("doc_id") == F.col("b"), "left_semi")
-        right = asked.select(F.col("doc_id").alias("b"), F.col("hashes").alias("y"))
-        common = F.size(F.array_intersect("x", "y"))
-        return pairs.join(left, "a").join(right, "b").where(_similar(common, F.size("x"), F.size("y"), percent)).select("a", "b")
-
-    def stars(members: DataFrame, turn: int) -> DataFrame:
-        """Pairs (a, b) of each bucket's centre a with members of other groups and a like size.
-
-        The centre changes with the turn.
-        """
-        salt = (turn * 0x9E3779B97F4A7C15) % 2**62
-        centres = members.groupBy("bucket").agg(F.min(F.struct(F.col("node").bitwiseXOR(F.lit(salt)), "node", "n", "root")).alias("c"))
-        centres = stage(centres.select("bucket", "c.node", "c.n", "c.root").toDF("bucket", "a", "n_a", "root_a"), "centres")
-        pairs = members.withColumnRenamed("node", "b").join(centres, "bucket").where("root <> root_a")
-        return pairs.where(100 * F.least("n", "n_a") >= percent * F.greatest("n", "n_a"))
-
-    def across(members: DataFrame) -> DataFrame:
-        """All pairs (a, b) of a like size that share a bucket but no group.
-
-        Groups meet first and their members after that, so no pair inside a group is formed.
-        """
-        groups = stage(members.select("bucket", "root").distinct(), "bucket-groups")
-        others = groups.withColumnRenamed("root", "root_b")
-        met = stage(groups.withColumnRenamed("root", "root_a").join(others, "bucket").where("root_a < root_b"), "met-groups")
-        left = members.select("bucket", F.col("root").alias("root_a"), F.col("node").alias("a"), F.col("n").alias("n_a"))
-        right = members.select("bucket", F.col("root").alias("root_b"), F.col("node").alias("b"), F.col("n").alias("n_b"))
-        pairs = met.join(left, ["bucket", "root_a"]).join(right, ["bucket", "root_b"])
-        return pairs.where(100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")).select("a", "b").distinct()
-
-    def in_open_buckets(members: DataFrame, roots: DataFrame) -> DataFrame:
-        """The members with their roots, of the buckets that hold several groups."""
-        rooted = stage(members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")), "rooted")
-        several = stage(rooted.groupBy("bucket").agg(F.min("root").alias("l"), F.max("root").alias("h")).where("l < h"), "open")
-        return stage(rooted.join(several.select("bucket"), "bucket"), "entries")
-
-    links = confirmed(stage(stars(entries.withColumn("root", F.col("node")), 0).groupBy("b").agg(F.min("a").alias("a")), "pairs"))
-    links = stage(links, "links")
-    turn = 0
-    while True:
-        roots = components(links)
-        turn += 1
-        entries = in_open_buckets(entries, roots)
-        if turn == 1:
-            everywhere = entries.drop("root")
-        pairs = stars(entries, turn)
-        found = stage(confirmed(stage(pairs.select("a", "b").distinct(), "pairs")), "links")
-        entries = entries.drop("root")
-        if found.isEmpty():
-            break
-        if turn > 1:  # other centres are most likely to find links near new ones
-            fresh = found.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-            near = stage(entries.join(fresh, "node").select("bucket").distinct(), "near-new-links")
-            entries = stage(entries.join(near, "bucket"), "entries")
-        links = stage(links.union(found), "links")
-    missed = stage(confirmed(stage(across(in_open_buckets(everywhere, roots)), "pairs")), "links")
-    return roots if missed.isEmpty() else components(links.union(missed))
+    left, right = sets.select(F.col("doc_id").alias("a"), F.col("hashes").alias("x")), sets.select(F.col("doc_id").alias("b"), F.col("hashes").alias("y"))
+    arms = pairs.join(left, "a").join(right, "b").select(
+        "a", "b", F.size("x").alias("n_a"), F.size("y").alias("n_b"), F.array_except("y", "x").alias("new"), F.array_except("x", "y").alias("gone")
+    )
+    linked = _similar(F.col("n_b") - F.size("new"), F.col("n_a"), F.col("n_b"), percent)
+    arms = stage(arms.select("a", "b", "n_a", "n_b", linked.alias("linked"), F.concat("new", "gone").alias("apart")), "arms")
+    links = arms.where("linked").select("a", "b")
+    roots = components(links)
+    found = stage(_links_between_arms(arms, roots, percent), "links")
+    return roots if found.isEmpty() else components(links.union(found))
+
+
+def _links_between_arms(arms: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) between texts that were compared with one centre but are in different groups.
+
+    ``apart`` holds the shingles in which a text and its centre differ; what two texts do not
+    share there is all in which they differ.  One of the two is not linked with the centre, and
+    so differs from it by more than two linked texts may differ.  The other must then have more
+    than about half of its own differences in common with it.  So of these it is enough to look
+    for the first half, where the shingles that the centre lacks stand: they are rarely shared.
+    """
+    rooted = arms.join(roots.withColumnRenamed("node", "b"), "b", "left").withColumn("root", F.coalesce("root", "b"))
+    rooted = stage(rooted, "rooted-arms")
+    several = rooted.groupBy("a").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.min("linked").alias("all_linked"))
+    members = stage(rooted.join(several.where("low < high AND NOT all_linked").select("a"), "a"), "open-arms")
+    most = (100 - percent) / (100 + percent)  # linked texts differ in at most this share of their joint sizes
+    common = F.floor((F.size("apart") + most * (F.col("n_a") - F.col("n_b"))) / 2 - 1e-9).cast("int")  # they share more than this
+    far = members.where("NOT linked").select("a", F.col("b").alias("far"), F.col("root").alias("far_root"), F.explode("apart").alias("shingle"))
+    near = members.select("a", "b", "root", F.explode(F.slice("apart", F.lit(1), F.size("apart") - common)).alias("shingle"))
+    met = stage(far.join(near, ["a", "shingle"]).where("far_root <> root").select("a", "far", "b").distinct(), "met-arms")
+    sides = [members.select("a", F.col("b").alias(name), F.col("n_b").alias(f"n_{name}"), F.col("apart").alias(f"apart_{name}")) for name in ("far", "b")]
+    both = met.join(sides[0], ["a", "far"]).join(sides[1], ["a", "b"])
+    differ = F.size("apart_far") + F.size("apart_b") - 2 * F.size(F.array_intersect("apart_far", "apart_b"))
+    alike = _similar((F.col("n_far") + F.col("n_b") - differ) / 2, F.col("n_far"), F.col("n_b"), percent)
+    return both.where(alike).select(F.col("far").alias("a"), "b").distinct()
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", **settings) -> DataFrame:
