@@ -167,7 +167,11 @@ def _linked(docs, folded, shingle_words, percent, id_col, text_col) -> DataFrame
     shared = stage(entries.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1"), "buckets")
     entries = stage(entries.join(shared, "bucket"), "entries")
     central = entries.groupBy("node").agg(F.sum("size").alias("weight"))  # what a family varies is in most of its buckets
-    centres = entries.join(central, "node").groupBy("bucket").agg(F.max(F.struct("weight", -F.col("node"), "node"))["node"].alias("a"))
+    centres = entries.join(central, "node").groupBy("bucket").agg(F.max(F.struct("weight", -F.col("node"), F.col("node").alias("a"))).alias("top"))
+    centres = stage(centres, "centres")
+    # A centre gives way to the best one of its own buckets, so that a whole family has the same.
+    better = entries.join(centres, "bucket").groupBy("node").agg(F.max("top")["a"].alias("a"))
+    centres = centres.select("bucket", F.col("top.a").alias("node")).join(better, "node").select("bucket", "a")
     pairs = stage(entries.join(centres, "bucket").where("node <> a").select("a", F.col("node").alias("b")).distinct(), "stars")
     chosen = stage(entries.select("node").distinct(), "candidates")
     texts = docs.join(chosen, docs[id_col].cast("long") == chosen["node"], "left_semi")
@@ -189,20 +193,30 @@ def _links_between_arms(arms: DataFrame, roots: DataFrame, percent: int) -> Data
     """Links (a, b) between texts that were compared with one centre but are in different groups.
 
     ``apart`` holds the shingles in which a text and its centre differ; what two texts do not
-    share there is all in which they differ.  One of the two is not linked with the centre, and
-    so differs from it by more than two linked texts may differ.  The other must then have more
-    than about half of its own differences in common with it.  So of these it is enough to look
-    for the first half, where the shingles that the centre lacks stand: they are rarely shared.
+    share there is all in which they differ.  One of the two is ``far``: not linked with the
+    centre, and so further from it than linked texts may be apart.  The other must then share
+    more than about half of its own differences.  If both are far, the one that differs less
+    must share all but a few.  Whatever part of its differences is larger than what it may have
+    alone holds a shared one, so it is enough to look for the rarest ones.
     """
     rooted = arms.join(roots.withColumnRenamed("node", "b"), "b", "left").withColumn("root", F.coalesce("root", "b"))
-    rooted = stage(rooted, "rooted-arms")
+    rooted = stage(rooted.withColumn("differ", F.size("apart")), "rooted-arms")
     several = rooted.groupBy("a").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.min("linked").alias("all_linked"))
     members = stage(rooted.join(several.where("low < high AND NOT all_linked").select("a"), "a"), "open-arms")
     most = (100 - percent) / (100 + percent)  # linked texts differ in at most this share of their joint sizes
-    common = F.floor((F.size("apart") + most * (F.col("n_a") - F.col("n_b"))) / 2 - 1e-9).cast("int")  # they share more than this
-    far = members.where("NOT linked").select("a", F.col("b").alias("far"), F.col("root").alias("far_root"), F.explode("apart").alias("shingle"))
-    near = members.select("a", "b", "root", F.explode(F.slice("apart", F.lit(1), F.size("apart") - common)).alias("shingle"))
-    met = stage(far.join(near, ["a", "shingle"]).where("far_root <> root").select("a", "far", "b").distinct(), "met-arms")
+    shared = F.floor((F.col("differ") + most * (F.col("n_a") - F.col("n_b"))) / 2 - 1e-9)  # they share more than this
+    spare = F.col("n_b") * ((100 - percent) / (2 * percent))  # what the nearer of two far texts may have alone
+    shared = F.when(F.col("linked"), shared).otherwise(F.greatest(shared, F.ceil(F.col("differ") - spare - 1e-9) - 1))
+    far = members.where("NOT linked").select("a", F.col("b").alias("far"), F.col("root").alias("far_root"), F.col("differ").alias("far_differ"), F.explode("apart").alias("shingle"))
+    often = far.groupBy("a", "shingle").agg(F.count("*").alias("n"))
+    own = members.select("a", "b", "root", "linked", "differ", (F.col("differ") - shared).cast("int").alias("asked"), F.explode("apart").alias("shingle"))
+    own = own.join(often, ["a", "shingle"], "left").groupBy("a", "b", "root", "linked", "differ", "asked").agg(
+        F.sort_array(F.collect_list(F.struct(F.coalesce("n", F.lit(0)).alias("n"), "shingle"))).alias("rarest")
+    )
+    near = own.select("a", "b", "root", "linked", "differ", F.explode(F.slice("rarest", F.lit(1), F.col("asked"))).alias("of"))
+    near = stage(near.where("of.n > 0").select("a", "b", "root", "linked", "differ", "of.shingle"), "asked-shingles")
+    met = far.join(near, ["a", "shingle"]).where("far_root <> root AND (linked OR far_differ >= differ)").select("a", "far", "b")
+    met = stage(met.distinct(), "met-arms")
     sides = [members.select("a", F.col("b").alias(name), F.col("n_b").alias(f"n_{name}"), F.col("apart").alias(f"apart_{name}")) for name in ("far", "b")]
     both = met.join(sides[0], ["a", "far"]).join(sides[1], ["a", "b"])
     differ = F.size("apart_far") + F.size("apart_b") - 2 * F.size(F.array_intersect("apart_far", "apart_b"))
