@@ -5,7 +5,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from uascope.functions.parse import parse_agents
+from uascope.functions.parse import flag_touch, parse_agents
 from uascope.schema import ATTRIBUTES, CATEGORIES
 
 # Agent strings written for these tests, in the shapes common browsers and crawlers send.
@@ -228,3 +228,9 @@ def test_hot_agents_join_through_a_bounded_broadcast(spark, small):
     whole.collect()
     final = whole._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in final and "Union" not in final
+
+
+def test_a_touch_comment_counts_for_windows_only(spark):
+    agents = {"x (Touch)": False, "Mozilla/5.0 (Windows NT 10.0; Win64; x64; Touch) Chrome/124.0": True, "Mozilla/5.0 (Windows NT 10.0; Win64; x64) Chrome/124.0": False}
+    rows = spark.createDataFrame([(a,) for a in agents], "user_agent string")
+    assert {r["user_agent"]: r["device_is_touch_capable"] for r in flag_touch(rows).collect()} == agents

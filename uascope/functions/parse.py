@@ -158,7 +158,7 @@ def device_model(apple: Column, os: Column, model: Column) -> Column:
 
 
 def touch_capable(ua: Column, os: Column) -> Column:
-    return os.isin(*R.TOUCH_OS) | _matches(ua, R.TOUCH_COMMENT)
+    return os.isin(*R.TOUCH_OS) | (os.startswith("Windows") & _matches(ua, R.TOUCH_COMMENT))
 
 
 def device_category(ua: Column, os: Column, bot: Column) -> Column:
