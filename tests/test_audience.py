@@ -4,7 +4,9 @@ import random
 from datetime import datetime, timedelta
 
 import pytest
+from helpers import duck
 
+from uascope import jobs
 from uascope.plans import archive, audience
 from uascope.schema import LOOKUP_SCHEMA, TRACKS_SCHEMA
 from uascope.session import unique_name, work_path
@@ -84,3 +86,9 @@ def test_csv_types_follow_from_all_rows(spark):
     got = {r["n"]: r for r in found.collect()}
     assert set(got) == {1, -22, None, 10**18 - 1} and got[10**18 - 1]["v"] == 'a "b",\r\n\\ c' and got[1]["padded"] == " 1"
     assert got[1]["t"] == datetime(2025, 3, 1, 10, 0, 0, 500000) and got[-22]["nothing"] is None
+
+
+def test_the_event_time_bounds_a_run_without_a_partition_column(spark, odd):
+    found = jobs.incremental_refresh_unpartitioned(spark, odd).collect()
+    _, want = duck(odd, jobs.NEW_AGENTS_SQL.replace("received_at", "ts"))
+    assert sorted(((r["user_agent"], r["last_seen_timestamp"]) for r in found), key=repr) == want
