@@ -48,25 +48,41 @@ def test_scores_on_held_out_text(spark, odd_rows, no_rows):
 def test_search_equals_scoring_every_document(spark, odd_rows, no_rows):
     rng = random.Random(3)
     texts = {i: [f"w{int(rng.paretovariate(0.7)) % 900}" for _ in range(rng.randrange(1, 200))] for i in range(400)}
-    rows = spark.createDataFrame([(i, " ".join(t)) for i, t in texts.items()], "doc_id long, text string")
+    texts |= {i: texts[i % 7 * 50] for i in range(400, 430)}  # copies, whose scores tie
+    rows = spark.createDataFrame([(i, " ".join(t), 0.5, "x") for i, t in texts.items()], "doc_id long, text string, score double, word string")
     found = search.search_similar(rows, F.col("doc_id") % 50 == 0, k=5).collect()
     df = Counter(w for t in texts.values() for w in set(t))
     mean = sum(map(len, texts.values())) / len(texts)
-    for query in range(0, 400, 50):
+    for query in range(0, 430, 50):
         scores = {}
         for i, t in texts.items():
             n = Counter(t)
             gains = [
-                math.log1p((400 - df[w] + 0.5) / (df[w] + 0.5)) * n[w] * 2.2 / (n[w] + 1.2 * (0.25 + 0.75 * len(t) / mean))
+                math.log1p((430 - df[w] + 0.5) / (df[w] + 0.5)) * n[w] * 2.2 / (n[w] + 1.2 * (0.25 + 0.75 * len(t) / mean))
                 for w in set(texts[query]) if n[w]
             ]
             if gains:
-                scores[i] = sum(gains)
-        want = sorted(scores.values(), reverse=True)[:5]
-        got = [r["score"] for r in sorted(found, key=lambda r: r["rank"]) if r["query_id"] == query]
-        assert np.allclose(got, want)
+                scores[i] = round(math.fsum(gains), 7)
+        want = sorted(scores.items(), key=lambda x: (-x[1], x[0]))[:5]
+        got = [(r["doc_id"], r["score"]) for r in sorted(found, key=lambda r: r["rank"]) if r["query_id"] == query]
+        assert [i for i, _ in got] == [i for i, _ in want] and np.allclose([x for _, x in got], [x for _, x in want])
     assert search.search_similar(no_rows, F.lit(True)).count() == 0
-    assert search.search_similar(odd_rows, F.lit(True)).count() > 0
+    asked = {r["query_id"] for r in search.search_similar(odd_rows, F.lit(True)).collect()}
+    assert asked == {3, 4, 5, 6, 7}  # texts with a word and an id
+
+
+def test_unopened_blocks_hold_no_match(spark):
+    rng = random.Random(6)
+    tongues = [[f"{t}{k}" for k in range(300)] for t in "abcd"]
+    texts = [" ".join(tongues[i % 4][int(rng.paretovariate(0.6)) % 300] for _ in range(60)) for i in range(480)]
+    counts = Counter(w for t in texts for w in set(t.split()))
+    terms = [(i, w, counts[w]) for i in range(0, 480, 9) for w in set(texts[i].split())]
+    queries = search.turn_around(spark.createDataFrame(terms, "query_id long, word string, n long"), len(texts))
+    exact = search.score_texts(queries, texts, 60.0, np.zeros(len(queries.ids)))
+    least = np.sort(exact, axis=0)[-10]
+    pruned = search.score_texts(queries, texts, 60.0, least)
+    assert np.array_equal(pruned >= least - search.SLACK, exact >= least - search.SLACK)
+    assert np.allclose(pruned[exact >= least], exact[exact >= least]) and (pruned < exact - 1).any()
 
 
 def test_page_text(spark):

@@ -1,13 +1,16 @@
-"""Exact BM25 search that streams all documents past an inverted index of the queries.
+"""Exact BM25 search by block-max WAND over an index in shards.
 
-A query is a whole text, so nearly every document shares some of its words, and bounds on
-partial scores rule out next to none.  Instead, every query is scored against every document:
-words that many documents hold by a matrix product, and all others through the lists of the
-queries that hold them.  Each task keeps the k best documents of each query, and these merge
-into the exact answer.
+The documents are dealt out to a fixed number of shards.  A task indexes its shard piece by
+piece: what each word adds to the score of each document, and the maximum for every block of
+documents.  Words and documents are weighed with the statistics of all documents, so scores
+from different shards compare, and the k best of all shards merge into the exact answer.
 
-Queries are taken in parts of bounded size, with one pass over the documents for each part,
-so neither the queries nor the documents have to fit into one task or the driver.
+A query is a whole text, and all its words count.  The lists of rarer words are always walked.
+Those of common words are long and add little.  They are opened only in blocks whose maxima
+could still lift a document to the k best found so far.
+
+Queries are taken in parts of bounded size, with one pass over the shards for each part, so
+neither the queries nor the documents have to fit into one task or the driver.
 """
 
 from __future__ import annotations
@@ -26,8 +29,10 @@ from pyspark.sql import functions as F
 from uascope.llm.text import lower_ascii, plain, stage, words
 
 K1, B = 1.2, 0.75
-QUERIES_TOGETHER, BLOCK_ROWS = 8192, 512
-COMMON_SHARE, MOST_COMMON = 1 / 16, 1024  # words in a greater share of the documents go into the matrix product
+SHARDS = 16
+QUERIES_TOGETHER, INDEXED_TOGETHER, BLOCK = 8192, 512, 16
+COMMON_SHARE, MOST_COMMON = 1 / 16, 1024  # words in a greater share of the documents have block maxima
+SLACK = 1e-8  # more than rounding can change
 DECIMALS = 9  # scores are rounded, so that equal texts have equal scores in whatever order they are added up
 
 
@@ -60,7 +65,7 @@ class Queries(NamedTuple):
     ids: np.ndarray
     places: dict[str, int]
     weights: np.ndarray
-    common: np.ndarray  # 1 where a common word (row) is in a query (column)
+    common: np.ndarray  # 1 where a query (row) holds a common word (column)
     starts: np.ndarray  # where each word's queries start in ``holders``
     holders: np.ndarray
 
@@ -71,16 +76,19 @@ def turn_around(terms: DataFrame, documents: int) -> Queries:
     lists, n = found["ids"].combine_chunks(), found["n"].to_numpy()
     ids, holders = np.unique(lists.flatten().to_numpy(), return_inverse=True)
     starts = np.concatenate([[0], np.cumsum(lists.value_lengths().to_numpy(zero_copy_only=False))]).astype(np.int64)
-    common = np.zeros((min(MOST_COMMON, int((n > COMMON_SHARE * documents).sum())), len(ids)))
-    for k, row in enumerate(common):
-        row[holders[starts[k] : starts[k + 1]]] = 1
+    common = np.zeros((len(ids), min(MOST_COMMON, int((n > COMMON_SHARE * documents).sum()))))
+    for k in range(common.shape[1]):
+        common[holders[starts[k] : starts[k + 1]], k] = 1
     places = {word: k for k, word in enumerate(found["word"].to_pylist())}
     return Queries(ids, places, np.log1p((documents - n + 0.5) / (n + 0.5)), common, starts, holders)
 
 
-def score_texts(queries: Queries, texts: list[str], mean_length: float) -> np.ndarray:
-    """The score of each text (row) for each query (column)."""
-    held, common = [], np.zeros((len(texts), len(queries.common)))
+def score_texts(queries: Queries, texts: list[str], mean_length: float, least: np.ndarray) -> np.ndarray:
+    """The score of each text (row) for each query (column), exact where it reaches ``least``.
+
+    Other entries may lack the share of common words; they are below ``least`` either way.
+    """
+    common, scores = np.zeros((len(texts), queries.common.shape[1])), np.zeros((len(texts), len(queries.ids)))
     for k, text in enumerate(texts):
         found = _terms(text)
         counts = Counter(found)
@@ -88,31 +96,40 @@ def score_texts(queries: Queries, texts: list[str], mean_length: float) -> np.nd
         n = np.fromiter(counts.values(), float, len(counts))[word >= 0]
         word = word[word >= 0]
         gain = queries.weights[word] * n * (K1 + 1) / (n + K1 * (1 - B + B * len(found) / mean_length))
-        often = word < len(queries.common)
+        often = word < common.shape[1]
         common[k, word[often]] = gain[often]
-        held.append((word[~often], gain[~often]))
-    scores = common @ queries.common
-    for row, (word, gain) in zip(scores, held):
+        word, gain = word[~often], gain[~often]
         many = queries.starts[word + 1] - queries.starts[word]
         at = np.repeat(queries.starts[word] - np.cumsum(many) + many, many) + np.arange(many.sum())
-        row += np.bincount(queries.holders[at], np.repeat(gain, many), len(row))
+        scores[k] = np.bincount(queries.holders[at], np.repeat(gain, many), scores.shape[1])
+    if not common.size:
+        return scores
+
+    # Texts that share their most common word are alike, which keeps the maxima of a block low.
+    order = np.argsort((common > 0).argmax(1), kind="stable")
+    firsts = np.arange(0, len(texts), BLOCK)
+    most = np.maximum.reduceat(common[order], firsts) @ queries.common.T
+    for first, bound in zip(firsts, most):
+        block = order[first : first + BLOCK]
+        opened = np.flatnonzero(scores[block].max(0) + bound >= least - SLACK)
+        scores[np.ix_(block, opened)] += common[block] @ queries.common[opened].T
     return scores
 
 
 def _best(table, k: int, mean_length: float):
-    """The k best of a task's (doc_id, text) rows for each query, equal scores by id."""
+    """The k best of a shard's (doc_id, text) rows for each query, equal scores by id."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         queries = table.value
         query, doc, score = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
         least = np.zeros(len(queries.ids))  # the k-th score of each query so far
         for batch in batches:
-            for first in range(0, batch.num_rows, BLOCK_ROWS):
-                block = batch.slice(first, BLOCK_ROWS)
-                scores = score_texts(queries, block.column(1).to_pylist(), mean_length)
+            for first in range(0, batch.num_rows, INDEXED_TOGETHER):
+                block = batch.slice(first, INDEXED_TOGETHER)
+                scores = score_texts(queries, block.column(1).to_pylist(), mean_length, least)
                 if not len(query) and len(scores) >= k:
                     least = np.partition(scores, len(scores) - k, axis=0)[len(scores) - k]
-                row, column = np.nonzero((scores > 0) & (scores >= least - 2 * 10.0**-DECIMALS))
+                row, column = np.nonzero((scores > 0) & (scores >= least - SLACK))
                 query = np.concatenate([query, column])
                 doc = np.concatenate([doc, block.column(0).to_numpy()[row]])
                 score = np.concatenate([score, scores[row, column].round(DECIMALS)])
@@ -144,12 +161,12 @@ def search_similar(docs: DataFrame, is_query: Column, k: int = 10, id_col: str =
     terms = stage(asked.join(counts, "word").select("query_id", "word", "n"), "query-terms")
 
     parts = 1 + terms.select("query_id").distinct().count() // QUERIES_TOGETHER
-    found = []
+    shards, found = rows.select("doc_id", "text").repartition(SHARDS), []
     for part in range(parts):
         queries = turn_around(terms.where(F.pmod(F.xxhash64("query_id"), F.lit(parts)) == part), documents)
         table = docs.sparkSession.sparkContext.broadcast(queries)
         run = _best(table, k, length / max(1, documents))
-        found.append(rows.select("doc_id", "text").mapInArrow(run, "query_id bigint, doc_id bigint, score double"))
+        found.append(shards.mapInArrow(run, "query_id bigint, doc_id bigint, score double"))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "doc_id")
     ranked = reduce(DataFrame.union, found).withColumn("rank", F.row_number().over(order))
     return ranked.where(F.col("rank") <= k).select("query_id", "rank", "doc_id", "score")
