@@ -193,13 +193,30 @@ def train(encoded: DataFrame, model: Model, unigram: np.ndarray, rounds: int) ->
     return model
 
 
+def frequent_words(counts: DataFrame, most: int = FREQUENT) -> list[tuple[bytes, int]]:
+    """The words with the greatest counts, at most ``most``, greatest first.
+
+    A histogram of the counts gives the least count that keeps within ``most``, so no more rows
+    than that ever leave the tasks.  Words with about equal counts are all in or all out.
+    """
+    size, room, least = F.floor(F.log2("c") * 16), most, None
+    for step, n in counts.groupBy(size.alias("size")).count().orderBy(F.desc("size")).collect():
+        room -= n
+        if room < 0:
+            break
+        least = step
+    found = [] if least is None else counts.where(size >= least).collect()
+    return sorted(((bytes(w), c) for w, c in found), key=lambda x: (-x[1], x[0]))
+
+
 def score_texts(
-    docs: DataFrame, held_out: Column, states: int = 6, warm_rows: int = 3000, warm_rounds: int = 12, rounds: int = 2, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, held_out: Column, states: int = 6, slices: int = 12, rounds: int = 2, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """Log10 probabilities of every whole text under the model and under word counts alone.
 
-    Learns from the rows where ``held_out`` is false: a first estimate from ``warm_rows`` of
-    them, then ``rounds`` of Baum-Welch over all.  Returns doc_id, held_out, n_tokens (words
+    Learns from all rows where ``held_out`` is false.  Baum-Welch first takes them in ``slices``,
+    one for each round, which gives a good start for the cost of a single pass.  Then come
+    ``rounds`` over all of them.  Returns doc_id, held_out, n_tokens (words
     and the end), n_known (tokens seen in training), train_tokens, base_score and score.
 
     A NULL, empty or blank text is the end token alone.  Rows may repeat an id or lack one.
@@ -209,7 +226,7 @@ def score_texts(
     counted = rows.where("NOT held_out").select("text").mapInArrow(_count_words, "word binary, c bigint")
     counts = stage(counted.groupBy("word").agg(F.sum("c").alias("c")), "word-counts")
     total, distinct = counts.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count("*")).first()
-    frequent = [(bytes(w), c) for w, c in counts.orderBy(F.desc("c"), "word").limit(FREQUENT).collect()]
+    frequent = frequent_words(counts)
     own = {w: k for k, (w, _) in enumerate(frequent[:OWN_SYMBOL])}
 
     # What all other words with one ending weigh together, counted as the words are.
@@ -224,8 +241,9 @@ def score_texts(
     encoded = rows.mapInArrow(_encoder(table), ENCODED).withColumn("row", F.monotonically_increasing_id())
     encoded = stage(encoded, "encoded")
     training = encoded.where("NOT held_out")
-    sample = stage(training.select("row", "symbols").orderBy(F.xxhash64("row")).limit(warm_rows).repartition(6, "row"), "warm-start")
-    model = train(sample, Model.initial(unigram, states), unigram, warm_rounds)
+    model = Model.initial(unigram, states)
+    for k in range(slices):
+        model = train(training.where(F.pmod(F.xxhash64("row"), F.lit(slices)) == k), model, unigram, 1)
     model = train(training, model, unigram, rounds)
 
     def likelihood(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
