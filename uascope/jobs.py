@@ -18,6 +18,7 @@ from uascope.operators import agents as A
 from uascope.operators import lookup as L
 from uascope.plans import archive as AR
 from uascope.plans import audience as V
+from uascope.plans import crawlers as CR
 from uascope.plans import learn as ML
 from uascope.plans import refresh as R
 from uascope.plans import reports as Q
@@ -563,6 +564,11 @@ def product_name_watch(spark: SparkSession, folder: str) -> DataFrame:
     return V.product_name_watch(tracks(spark, folder), page_views(spark, folder), device_lookup(spark, folder))
 
 
+def detect_undeclared_bots(spark: SparkSession, folder: str) -> DataFrame:
+    """Visitors that behave like declared crawlers behind ordinary agents."""
+    return CR.detect_undeclared_bots(tracks(spark, folder), device_lookup(spark, folder))
+
+
 def archive_retired_agents(spark: SparkSession, folder: str) -> DataFrame:
     """Move stored rows whose agent no longer occurs to an archive; the archive afterwards."""
     table = seeded_destination(spark, folder, "archive")
