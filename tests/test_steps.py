@@ -107,13 +107,17 @@ def test_append_mode_emits_only_final_windows(spark, small):
 
 
 def test_estimated_bytes_counts_strings_and_values(spark):
-    from uascope.operators.skew import estimated_bytes, measure_dimension
+    from uascope.operators.skew import broadcast_limit, estimated_bytes, measure_dimension, store_measured
 
     df = spark.createDataFrame([("abc", 1), ("", 2), (None, 3)], "s string, n long")
     # Three rows: 32 overhead + 8 for the long each, plus 3 string bytes.
     assert estimated_bytes(df) == 3 * (32 + 8) + 3
     assert measure_dimension(df, max_broadcast_bytes=10**6).broadcast
     assert not measure_dimension(df, max_broadcast_bytes=10).broadcast
+    wide = spark.range(1000).repartition(7)
+    assert store_measured(wide)[1:] == (1000, 40_000) and store_measured(wide.where("id < 0"))[1:] == (0, 0)
+    assert store_measured(spark.createDataFrame([], df.schema))[1:] == (0, 0)
+    assert 0 < broadcast_limit(spark) <= 512 * 1024 * 1024
 
 
 def test_command_line_resume_and_stream(spark, small):

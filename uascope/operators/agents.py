@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from uascope.functions.text import is_usable
-from uascope.operators.skew import DEFAULT_MAX_BROADCAST_BYTES, lookup_join, measure_dimension
+from uascope.operators.skew import lookup_join, measure_dimension
 from uascope.schema import BATCH_SIZE
 from uascope.session import ensure_checkpoint_dir
 
@@ -116,7 +116,7 @@ def unseen_agents(agents: DataFrame, lookup: DataFrame) -> DataFrame:
 
 
 def unseen_agents_measured(
-    agents: DataFrame, lookup: DataFrame, max_broadcast_bytes: int = DEFAULT_MAX_BROADCAST_BYTES
+    agents: DataFrame, lookup: DataFrame, max_broadcast_bytes: int | None = None
 ) -> DataFrame:
     """``unseen_agents`` for an agent set that may be much smaller than the lookup.
 

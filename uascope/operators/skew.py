@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from uascope.session import ensure_checkpoint_dir
@@ -91,37 +91,66 @@ def split_hot_join(
     return hot_part.unionByName(cold_part)
 
 
-# Largest dimension, in estimated bytes, that a lookup join sends to every executor.
-DEFAULT_MAX_BROADCAST_BYTES = 512 * 1024 * 1024
+# Most that a lookup join sends to every executor, in estimated bytes, however much memory there is.
+MAX_BROADCAST_BYTES = 512 * 1024 * 1024
+SIZE_UNITS = {"k": 1 << 10, "m": 1 << 20, "g": 1 << 30, "t": 1 << 40}
 
 
-def estimated_bytes(df: DataFrame) -> int:
-    """Estimated in-memory size of ``df``: string bytes plus eight bytes per other value and
-    a fixed overhead per row, from one aggregation over ``df``."""
+def broadcast_limit(spark: SparkSession) -> int:
+    """The largest dimension, in estimated bytes, that a lookup join may broadcast: a tenth of
+    the driver's or an executor's memory, whichever is less, and at most ``MAX_BROADCAST_BYTES``.
+
+    The driver builds the table and every executor holds it, both next to other work.
+    """
+
+    def memory(role: str) -> int:
+        size = spark.sparkContext.getConf().get(f"spark.{role}.memory", "1g").lower().removesuffix("b")
+        return int(size[:-1]) * SIZE_UNITS[size[-1]] if size[-1] in SIZE_UNITS else int(size) * SIZE_UNITS["m"]
+
+    return min(MAX_BROADCAST_BYTES, memory("driver") // 10, memory("executor") // 10)
+
+
+def _size(df: DataFrame) -> Column:
     width = F.lit(32)
     for field in df.schema.fields:
         if field.dataType.simpleString() == "string":
             width = width + F.coalesce(F.octet_length(F.col(field.name)), F.lit(0))
         else:
             width = width + F.lit(8)
-    total = df.agg(F.sum(width.cast("long")).alias("b")).first()["b"]
-    return int(total or 0)
+    return F.sum(width.cast("long"))
+
+
+def estimated_bytes(df: DataFrame) -> int:
+    """Estimated in-memory size of ``df``: string bytes plus eight bytes per other value and
+    a fixed overhead per row, from one aggregation over ``df``."""
+    return int(df.agg(_size(df).alias("b")).first()["b"] or 0)
 
 
 @dataclass(frozen=True)
 class MeasuredDimension:
-    """A dimension stored in the shared folder, with whether it may be broadcast."""
+    """A dimension stored in the shared folder, with its rows and whether it may be broadcast."""
 
     rows: DataFrame
     broadcast: bool
+    count: int
+
+
+def store_measured(df: DataFrame) -> tuple[DataFrame, int, int]:
+    """Store ``df`` in the shared checkpoint folder; the stored rows, their number and their
+    estimated bytes, both observed while the rows are written."""
+    ensure_checkpoint_dir(df.sparkSession)
+    seen = Observation()
+    stored = df.observe(seen, F.count(F.lit(1)).alias("n"), _size(df).alias("b")).checkpoint(eager=True)
+    found = seen.get  # nothing is observed where the optimizer knows that there are no rows
+    return stored, int(found.get("n") or 0), int(found.get("b") or 0)
 
 
-def measure_dimension(dim: DataFrame, max_broadcast_bytes: int = DEFAULT_MAX_BROADCAST_BYTES) -> MeasuredDimension:
+def measure_dimension(dim: DataFrame, max_broadcast_bytes: int | None = None) -> MeasuredDimension:
     """Store ``dim`` once in the shared checkpoint folder and decide, from its estimated
-    size, whether joins may broadcast it."""
-    ensure_checkpoint_dir(dim.sparkSession)
-    stored = dim.checkpoint(eager=True)
-    return MeasuredDimension(stored, estimated_bytes(stored) <= max_broadcast_bytes)
+    size, whether joins may broadcast it (by default up to ``broadcast_limit``)."""
+    stored, count, size = store_measured(dim)
+    limit = broadcast_limit(dim.sparkSession) if max_broadcast_bytes is None else max_broadcast_bytes
+    return MeasuredDimension(stored, size <= limit, count)
 
 
 def join_measured(
@@ -140,14 +169,14 @@ def lookup_join(
     dim_key: str,
     how: str = "left",
     *,
-    max_broadcast_bytes: int = DEFAULT_MAX_BROADCAST_BYTES,
+    max_broadcast_bytes: int | None = None,
     **skew,
 ) -> DataFrame:
     """Join a fact table to a dimension with one row per key, choosing the strategy by the
     measured size of the dimension.
 
     The dimension is stored once in the shared checkpoint folder and measured.  Up to
-    ``max_broadcast_bytes`` it is broadcast, so the facts are never shuffled (and a hot key
+    ``max_broadcast_bytes`` (by default ``broadcast_limit``) it is broadcast, so the facts are never shuffled (and a hot key
     costs nothing extra); beyond that the facts are shuffle-joined with their hot keys split
     off (``split_hot_join``).
     """

@@ -25,8 +25,8 @@ from uascope.operators.agents import (
     unseen_agents_measured,
 )
 from uascope.operators.lookup import dedupe_lookup
+from uascope.operators.skew import store_measured
 from uascope.schema import ATTRIBUTES, BATCH_SIZE, LOOKUP_COLUMNS
-from uascope.session import ensure_checkpoint_dir
 from uascope.sources.sinks import (
     APPEND,
     TRUNCATE,
@@ -181,9 +181,7 @@ def load_agents(
 
     Returns the number of agents and of batches, and these agents' rows as the table holds them.
     """
-    ensure_checkpoint_dir(spark)
-    staged = agents.checkpoint(eager=True)
-    n = staged.count()
+    staged, n, _ = store_measured(agents)
     batches = math.ceil(n / batch_size)
     check_destination(spark, table, mode)
     if n == 0 and mode != TRUNCATE:
@@ -265,9 +263,7 @@ def write_agent_files(
     spark: SparkSession, agents: DataFrame, path: str, batch_size: int = BATCH_SIZE
 ) -> int:
     """Store an agent set oldest first in files of at most ``batch_size`` rows."""
-    ensure_checkpoint_dir(spark)
-    staged = agents.checkpoint(eager=True)
-    n = staged.count()
+    staged, n, _ = store_measured(agents)
     (
         bounded_layout(staged, n, batch_size)
         .write.mode("errorifexists")

@@ -29,7 +29,6 @@ from uascope.functions.text import (
 from uascope.operators.agents import read_high_water_day, unseen_agents
 from uascope.operators.lookup import choose_lookup_rows
 from uascope.operators.skew import (
-    DEFAULT_MAX_BROADCAST_BYTES,
     MeasuredDimension,
     frequent_items,
     join_measured,
@@ -251,7 +250,7 @@ def unparsed_agent_report(lookup: DataFrame, events: DataFrame) -> DataFrame:
         .where(F.col("__unparsed") == 1)
         .drop("__unparsed")
     )
-    keys = measure_dimension(unnamed, DEFAULT_MAX_BROADCAST_BYTES)
+    keys = measure_dimension(unnamed)
     seen = events.where(F.col(UA).isNotNull()).select(F.col(UA).alias("user_agent"), "id")
     if keys.broadcast:
         seen = seen.join(F.broadcast(keys.rows.select("user_agent")), "user_agent", "left_semi")
@@ -414,7 +413,7 @@ def enrich_with(events: DataFrame, dim: MeasuredDimension, **skew) -> DataFrame:
     return joined.select("id", "received_at", UA, *ATTRIBUTES)
 
 
-def lookup_dimension(lookup: DataFrame, max_broadcast_bytes: int = DEFAULT_MAX_BROADCAST_BYTES) -> MeasuredDimension:
+def lookup_dimension(lookup: DataFrame, max_broadcast_bytes: int | None = None) -> MeasuredDimension:
     """The lookup row chosen per key, keyed ``__key``, stored and measured for joins."""
     dim = choose_lookup_rows(lookup).select(F.col("user_agent").alias("__key"), *ATTRIBUTES)
     return measure_dimension(dim, max_broadcast_bytes)

@@ -105,8 +105,9 @@ def replay_runs(
     put, consecutive runs cannot see each other's appends except as keys already taken, so
     a stretch of runs is solved in one job: each agent goes to the first run of the stretch
     in which it qualifies.  The stretch ends at the first run whose appended rows move the
-    cutoff day; its runs are appended (in one commit, each row tagged with its own run)
-    before the next stretch reads the table.  A stretch looks one day of runs ahead, and twice
+    cutoff day.  Its rows are staged by run, and then each run that loads something appends
+    its own, in order, as the scheduled runs did; a replay that stops leaves the table as it
+    stood after some run.  A stretch looks one day of runs ahead, and twice
     as far each time that the cutoff day has stayed put, so a run's events are read a few times
     at most and the number of jobs follows the number of cutoff moves, not of runs.
 
@@ -121,10 +122,6 @@ def replay_runs(
     # Sorted by run, so each stretch's "run >= r" filter skips whole files and row groups.
     visible_agent_days(events, [t for _, t in runs], source).orderBy("run").write.parquet(slices)
     visible = spark.read.parquet(slices)
-    # One row per scheduled message: bounded by the schedule, not by the events.
-    messages = spark.createDataFrame(
-        [(i, m) for i, (m, _) in enumerate(runs, start=1)], "run int, loaded_by string"
-    )
     ensure_checkpoint_dir(spark)
     # Every agent a run could load, parsed once up front (attributes depend on the string
     # alone), so the per-stretch writes are plain joins.
@@ -160,15 +157,16 @@ def replay_runs(
         ahead = dt.timedelta(days=1) if moved else 2 * ahead
         log.extend((r, runs[r - 1][0], runs[r - 1][1], cutoff) for r in range(first_open, last + 1))
         if metrics["n"]:
-            committed = fresh.where(F.col("run") <= last)
-            newest = Observation(f"newest_{first_open}")
-            rows = committed.join(attributes, "user_agent").join(F.broadcast(messages), "run")
-            rows = rows.select(*LOOKUP_COLUMNS, "loaded_by")
-            rows = rows.observe(newest, F.max("last_seen_timestamp").alias("t"))
-            rows.write.mode("append").format("parquet").saveAsTable(table)
-            t = newest.get["t"]
-            if t is not None and (high is None or t > high):
-                high = t
+            rows = fresh.where(F.col("run") <= last).join(attributes, "user_agent")
+            staged = f"{work_folder}/loaded/from={first_open}"
+            rows.write.partitionBy("run").parquet(staged)
+            loaded = spark.read.schema(rows.schema).parquet(staged)
+            newest = loaded.groupBy("run").agg(F.max("last_seen_timestamp").alias("t")).orderBy("run").collect()
+            for run, t in newest:
+                own = loaded.where(F.col("run") == run).withColumn("loaded_by", F.lit(runs[run - 1][0]))
+                own.select(*LOOKUP_COLUMNS, "loaded_by").write.mode("append").format("parquet").saveAsTable(table)
+                if t is not None and (high is None or t > high):
+                    high = t
         first_open = last + 1
     spark.createDataFrame(log, RUN_LOG_SCHEMA).coalesce(1).write.parquet(f"{work_folder}/runs")
     return spark.table(table).select(*LOOKUP_COLUMNS, "loaded_by")

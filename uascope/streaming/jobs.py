@@ -9,6 +9,8 @@ replayed after a failure never adds a row twice.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -166,7 +168,8 @@ def stream_category_counts(
 
     A device clock that runs ahead would push the watermark past all other events.  Rows
     dated more than a day after their receipt, or without a receipt time, are therefore
-    counted by a second query without a watermark, always in update mode.
+    counted apart, without any state: each micro-batch writes its own counts, and the counts
+    of a window are added up when they are read.
     """
     if output_mode not in ("update", "append"):
         raise ValueError(f"unknown output mode {output_mode!r}")
@@ -181,23 +184,23 @@ def stream_category_counts(
         F.coalesce(F.col("ts") > F.col("received_at") + F.expr("INTERVAL 1 DAY"), F.lit(True)).alias("ahead"),
     )
 
-    def count(rows: DataFrame, mode: str, lane: str) -> DataFrame:
+    def counted(rows: DataFrame) -> DataFrame:
         labelled = rows.join(categories, F.col("context_user_agent") == F.col("__key"), "left")
         category = F.coalesce("device_category", F.lit(UNKNOWN)).alias("device_category")
         counts = labelled.groupBy(F.window("event_time", window).alias("w"), category).agg(F.count(F.lit(1)).alias("events"))
-        flat = counts.select(
+        return counts.select(
             _zoneless(F.col("w.start")).alias("window_start"), _zoneless(F.col("w.end")).alias("window_end"), "device_category", "events"
         )
 
-        def write(batch: DataFrame, batch_id: int) -> None:
-            batch.write.mode("overwrite").parquet(f"{sink}/{lane}/batch_id={batch_id}")
-
-        _run(flat.writeStream.outputMode(mode).foreachBatch(write), f"{checkpoint}/{lane}")
-        return latest_counts(read_sink(spark, f"{sink}/{lane}", WINDOW_COUNTS_SCHEMA))
+    def write(lane: str, count: Callable[[DataFrame], DataFrame] = lambda batch: batch) -> Callable[[DataFrame, int], None]:
+        return lambda batch, batch_id: count(batch).write.mode("overwrite").parquet(f"{sink}/{lane}/batch_id={batch_id}")
 
-    usual = count(timed.where("NOT ahead").withWatermark("event_time", watermark), output_mode, "usual")
-    ahead = count(timed.where("ahead"), "update", "ahead")
-    return usual.union(ahead).groupBy("window_start", "window_end", "device_category").agg(F.sum("events").alias("events"))
+    usual = counted(timed.where("NOT ahead").withWatermark("event_time", watermark))
+    _run(usual.writeStream.outputMode(output_mode).foreachBatch(write("usual")), f"{checkpoint}/usual")
+    _run(timed.where("ahead").writeStream.foreachBatch(write("ahead", counted)), f"{checkpoint}/ahead")
+    usual, ahead = (read_sink(spark, f"{sink}/{lane}", WINDOW_COUNTS_SCHEMA) for lane in ("usual", "ahead"))
+    every = latest_counts(usual).union(ahead.drop("batch_id"))
+    return every.groupBy("window_start", "window_end", "device_category").agg(F.sum("events").alias("events"))
 
 
 def latest_counts(emitted: DataFrame) -> DataFrame:
