@@ -186,3 +186,23 @@ def test_email_pattern_equals_the_plain_one(spark):
     for r in personal.find_personal_data(rows).collect():
         got = [(s["start"], s["stop"]) for s in r["spans"] if s["kind"] == "email"]
         assert got == [m.span() for m in re.finditer(plain_pattern, texts[r["doc_id"]])]
+
+
+def test_names_and_account_numbers_are_judged_by_form_and_context(spark):
+    """All people and account numbers are made up for this test; the good numbers have right check digits."""
+    texts = {
+        "Signed, Maria Torvald": ["Maria Torvald"],
+        "ask Dr. Xilan Torvald about it": ["Xilan Torvald"],
+        "Dear Jürgen Maßmann, hello": ["Jürgen Maßmann"],
+        "they met on James Street today": [],
+        "Dear Customer Team, hello": [],
+        "the Green River ran high": [],
+        "IBAN: GB82WEST12345698765432": ["GB82WEST12345698765432"],
+        "my bank account DE89370400440532013000": ["DE89370400440532013000"],
+        "part GB83WEST12345698765432 is sold out": [],
+        "part XX12ABCDEFGHIJKLMNOP is sold out": [],
+    }
+    rows = spark.createDataFrame([(k, t) for k, t in enumerate([*texts] * 20)], "doc_id long, text string")
+    for r in personal.find_personal_data(rows).collect():
+        text = [*texts][r["doc_id"] % len(texts)]
+        assert (text, [s["value"] for s in r["spans"]]) == (text, texts[text])

@@ -1,7 +1,9 @@
 """Find personal data by weak supervision: labellers vote on spans, and a classifier decides.
 
-Patterns propose spans.  Three labellers vote on each: the strict format of its kind, a
-gazetteer of names, domains and country codes, and cue words just before the span.  No span
+Patterns propose spans; a name is proposed by a known given name or by what stands before it.
+Three labellers vote on each: the strict format of its kind (check digits for an IBAN, no word
+such as Street for a name), a gazetteer of names, domains and country codes, and cue words just
+before the span.  No span
 is labelled by hand: expectation-maximisation over the counts of vote patterns estimates how
 often each labeller is right and how likely each pattern is personal data.  A logistic
 classifier over votes and shape learns from those likelihoods and has the last word on the
@@ -23,10 +25,15 @@ from pyspark.sql import functions as F
 from uascope.llm.text import SPANS, find_spans, let, lower_ascii, plain, running, stage, substrings
 
 OCTET = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
-# Frequent given names, titles, top-level domains and IBAN countries, in lower case.
+# Frequent given names, top-level domains and IBAN countries, in lower case.
 GIVEN_NAMES = (
     "james mary john patricia robert jennifer michael linda william elizabeth david barbara richard susan thomas sarah "
-    "anna peter hans klaus ursula monika stefan sabine pierre marie jean claire antoine sophie carlos maria jose ana luis carmen"
+    "charles karen daniel lisa matthew nancy anthony betty mark sandra steven ashley paul emily andrew donna joshua michelle "
+    "kevin carol brian amanda george melissa edward deborah ronald stephanie timothy rebecca jason laura jeffrey helen ryan "
+    "anna peter hans klaus ursula monika stefan sabine andreas petra wolfgang claudia jürgen birgit martin heike "
+    "pierre marie jean claire antoine sophie nicolas isabelle philippe nathalie françois catherine luc camille "
+    "carlos maria jose ana luis carmen juan isabel miguel lucia javier elena pedro pilar diego rosa "
+    "giovanni giulia marco francesca joao ines piotr agnieszka ivan olga wei li yuki hiroshi mohammed fatima ahmed priya raj"
 ).split()
 DOMAINS = "com org net edu gov io co de fr es uk eu".split()
 IBAN_COUNTRIES = "at be ch de dk es fi fr gb ie it lu nl no pl pt se".split()
@@ -43,6 +50,13 @@ class Kind(NamedTuple):
 
 
 _NAMES = "|".join(n.capitalize() for n in GIVEN_NAMES)
+# What stands just before a name, and capitalised words that are part of no name.
+_ADDRESSED = r"(?<=(?:Mr|Mrs|Ms|Dr|Prof)\.?\x20|(?:Herr|Frau|Dear|Señor|Señora|Monsieur|Madame)\x20|(?:[Nn]ame|[Ss]igned|[Rr]egards)[:,]?\x20)"
+_NO_NAMES = (
+    "Sir|Madam|Customer|Team|Friend|Friends|All|The|This|And|Street|Road|Avenue|Park|Square|Bridge|River|Lake|Island|County|City|"
+    "University|College|School|Hospital|Church|Company|Bank|Hotel|Museum|January|February|March|April|May|June|July|August|"
+    "September|October|November|December|Monday|Tuesday|Wednesday|Thursday|Friday|Saturday|Sunday"
+)
 # A proposal of the first four kinds needs its checks as well; see ``_holds``.
 KINDS = (
     Kind(
@@ -57,8 +71,14 @@ KINDS = (
     Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]", r"^\+[1-9]", r"^\+(?:1|3[0-9]|4[0-9]|5[1-8])", "tel|phone|call|fax|mobile|cell"),
     Kind("local_phone", r"(?=[(0-9])(?<![0-9+.-])\(?[0-9]{3}\)?[\x20.-][0-9]{3}[.-][0-9]{4}(?![0-9.-])", r"^\(?[2-9]", r"^\(?(?:[2-9][0-8][0-9])", "tel|phone|call|fax|mobile|cell"),
     Kind("tax_id", r"(?=[0-9])(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])", r"^(?!000|666|9)", r"^(?!.*-00-|.*-0000$)", "ssn|social|security|tax"),
-    Kind("iban", r"(?=[A-Z]{2}[0-9])(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}[A-Z0-9]{11,30}(?![A-Za-z0-9])", r"^[A-Z]{2}[0-9]{2}[A-Z0-9]{11,30}$", rf"^(?i:{'|'.join(IBAN_COUNTRIES)})", "iban|account|konto|compte|cuenta|bank"),
-    Kind("name", rf"(?=[A-Z][a-z]+\x20)(?<!\p{{L}})(?:{_NAMES})\x20\p{{Lu}}\p{{Ll}}+(?!\p{{L}})", r"^\p{L}+ \p{Lu}\p{Ll}{2,}$", r"^\p{Lu}", "name|mr|mrs|ms|dr|dear|herr|frau|signed|regards"),
+    Kind("iban", r"(?=[A-Z]{2}[0-9])(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}[A-Z0-9]{11,30}(?![A-Za-z0-9])", "", rf"^(?i:{'|'.join(IBAN_COUNTRIES)})", "iban|account|konto|compte|cuenta|bank"),
+    Kind(
+        "name",
+        rf"(?=\p{{Lu}}\p{{Ll}}+\x20\p{{Lu}}\p{{Ll}})(?<!\p{{L}})(?:(?:{_NAMES})|{_ADDRESSED}\p{{Lu}}\p{{Ll}}++)\x20\p{{Lu}}\p{{Ll}}++(?!\p{{L}})",
+        rf"^(?!(?:.*\x20)?(?:{_NO_NAMES})(?:\x20|$))",
+        rf"^(?:{_NAMES})\x20",
+        "name|mr|mrs|ms|dr|prof|dear|herr|frau|signed|regards",
+    ),
 )
 STRICT = tuple(k.name for k in KINDS[:4])
 JUDGED = f"array<struct<span:{SPANS[6:-1]},key:string>>"
@@ -74,6 +94,14 @@ def _holds(kind: str, value: Column) -> Column:
     return F.length(digits).between(9, 15) if kind == "phone" else F.lit(True)
 
 
+def _iban_checks(value: Column) -> Column:
+    """Whether the check digits of an IBAN are right: with its first four characters moved to the
+    end and letters read as 10 to 35, the number leaves 1 when divided by 97."""
+    characters = F.regexp_extract_all(F.concat(F.substr(value, F.lit(5)), F.substring(value, 1, 4)), F.lit("."), F.lit(0))
+    read = lambda c: F.when(F.ascii(c) <= 57, F.ascii(c) - 48).otherwise(F.ascii(c) - 55)
+    return F.aggregate(characters, F.lit(0), lambda rest, c: (rest * F.when(F.ascii(c) <= 57, 10).otherwise(100) + read(c)) % 97) == 1
+
+
 def propose(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """Each document's proposed spans, with the votes and the shape of each as a short key."""
     text = F.col("text")
@@ -83,7 +111,8 @@ def propose(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
         def key(s: Column, cue: Column) -> Column:
             before = lower_ascii(cue)
-            votes = (s["value"].rlike(kind.strict), s["value"].rlike(kind.known), before.rlike(rf"(?:^|[^a-z])(?:{kind.cues})[^a-z]"))
+            form = _iban_checks(s["value"]) if kind.name == "iban" else s["value"].rlike(kind.strict)
+            votes = (form, s["value"].rlike(kind.known), before.rlike(rf"(?:^|[^a-z])(?:{kind.cues})[^a-z]"))
             wide = F.length(s["value"]) > 16
             return F.concat(F.lit(f"{kind.name}:"), *(v.cast("int").cast("string") for v in (*votes, wide)))
 
