@@ -13,7 +13,7 @@ that makes a third of all traffic never has its events gathered.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from uascope.operators.skew import join_measured
 from uascope.plans.reports import UA, lookup_dimension
-from uascope.session import ensure_checkpoint_dir
+from uascope.session import ensure_checkpoint_dir, work_path
 
 TRAITS = ("volume", "pace", "hours", "agents_per_event", "addresses_per_event", "pages_per_event", "signed_in")
 FOLDS = 5  # one visitor in so many is kept from training, to calibrate and to measure recall
@@ -81,6 +81,11 @@ def crawler_probabilities(behaviour: DataFrame) -> DataFrame | None:
         StandardScaler(inputCol="raw_traits", outputCol="traits", withMean=True),
         LogisticRegression(featuresCol="traits", probabilityCol="chances", regParam=1e-3),
     ]).fit(visitors.where("NOT held_out"))
+    # A fitted model holds its training summary and so the session, which can't be sent to
+    # executors once a query has observed metrics.  The stored model is only what it learnt.
+    stored = work_path(behaviour.sparkSession, "crawler-model")
+    model.write().save(stored)
+    model = PipelineModel.load(stored)
     declares = vector_to_array("chances")[1]
     scored = model.transform(visitors).withColumn("declares", declares)
     usual = scored.where("held_out AND declared").agg(F.avg("declares")).first()[0]
