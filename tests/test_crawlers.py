@@ -5,6 +5,8 @@ from datetime import datetime, timedelta
 
 import duckdb
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from uascope import jobs
 from uascope.plans import crawlers
@@ -49,6 +51,16 @@ def test_without_declared_crawlers_nothing_is_reported(spark):
         assert found.count() == 0 and found.columns[-3:] == ["probability", "recall", "reported"]
 
 
+def test_visitors_are_scored_after_metrics_were_observed(spark):
+    seen = Observation()
+    spark.range(3).observe(seen, F.count("id").alias("n")).collect()
+    assert seen.get == {"n": 3}
+    traits = {t: (F.col("id") % 7 + F.col("declared").cast("int")).cast("double") for t in crawlers.TRAITS}
+    visitors = spark.range(100).withColumns({"anonymous_id": F.col("id").cast("string"), "declared": F.col("id") % 3 == 0})
+    scored = crawlers.crawler_probabilities(visitors.withColumns(traits)).collect()
+    assert len(scored) == 100 and all(0 <= r["probability"] <= 1 for r in scored)
+
+
 BEHAVIOUR_SQL = """
 WITH best AS (SELECT user_agent, arg_max(is_bot, coalesce(last_seen_timestamp, TIMESTAMP '1900-01-01')) AS is_bot FROM device_lookup GROUP BY 1)
 SELECT anonymous_id, count(DISTINCT id), count(DISTINCT context_user_agent), count(DISTINCT context_ip), count(DISTINCT context_page_path),
