@@ -4,6 +4,7 @@ import random
 from datetime import datetime, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 from helpers import duck
 
 from uascope import jobs
@@ -92,3 +93,15 @@ def test_the_event_time_bounds_a_run_without_a_partition_column(spark, odd):
     found = jobs.incremental_refresh_unpartitioned(spark, odd).collect()
     _, want = duck(odd, jobs.NEW_AGENTS_SQL.replace("received_at", "ts"))
     assert sorted(((r["user_agent"], r["last_seen_timestamp"]) for r in found), key=repr) == want
+
+
+def test_product_names_do_not_multiply_agents_and_visitors(spark, odd):
+    """Several distinct counts in one aggregation would copy each row, with its agent text, for every count."""
+    plan = jobs.product_name_watch(spark, odd)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate" in plan and "Expand" not in plan
+
+
+def test_product_names_start_a_piece_and_precede_a_digit(spark):
+    agents = ["Firefox/1 (X/2;a b/c/3) firefox/9", "/5 é/1 a_b-c.d/0,E/7", "x/y", "x/1/2 \tq/1\r\nz/2", ""]
+    found = spark.createDataFrame([(a,) for a in agents], "agent string").select(audience.product_names(F.col("agent"))).collect()
+    assert [r[0] for r in found] == [["firefox", "x"], ["a_b-c.d", "e"], [], ["x", "q", "z"], []]

@@ -315,27 +315,29 @@ SELECT product, count(DISTINCT ua) AS agents, count(DISTINCT anonymous_id) AS vi
 FROM n JOIN e USING (ua) GROUP BY 1
 """
 
-PRODUCT = r"^([A-Za-z0-9_.-]+)/[0-9]"
+PRODUCT = r"(?:^|[ \t\r\n(),;])([A-Za-z0-9_.-]++)/[0-9]"
 
 
 def product_names(agent: Column) -> Column:
     """The distinct product names in an agent string, in lower case, such as ``firefox`` of ``Firefox/124.0``."""
-    pieces = F.filter(F.split(agent, r"[ \t\r\n(),;]+"), lambda p: p.rlike(PRODUCT))
-    return F.array_distinct(F.transform(pieces, lambda p: event_name(F.regexp_extract(p, PRODUCT, 1))))
+    return F.array_distinct(F.transform(F.regexp_extract_all(agent, F.lit(PRODUCT), F.lit(1)), event_name))
 
 
 def product_name_watch(tracks: DataFrame, page_views: DataFrame, lookup: DataFrame) -> DataFrame:
     """Product names inside user agents with their agents, visitors and first day of receipt.
 
-    ``in_lookup`` tells whether the lookup has an agent that names the product.  Each distinct
-    pair of agent and visitor is looked at once.
+    ``in_lookup`` tells whether the lookup has an agent that names the product.  Agents and
+    visitors are counted apart, each from distinct rows, so no task holds agent texts once for
+    every product and visitor.
     """
     own = tracks.select(F.col(UA).alias("agent"), "anonymous_id", F.to_date("received_at").alias("day"))
     views = page_views.select(F.col("context.user_agent").alias("agent"), "anonymous_id", F.col("received_day").alias("day"))
-    seen = own.unionByName(views).where("agent IS NOT NULL").groupBy("agent", "anonymous_id").agg(F.min("day").alias("day"))
-    named = seen.select("*", F.explode(product_names(F.col("agent"))).alias("product"))
-    reach = named.groupBy("product").agg(
-        F.countDistinct("agent").alias("agents"), F.countDistinct("anonymous_id").alias("visitors"), F.min("day").alias("first_day")
-    )
+    seen, product = own.unionByName(views).where("agent IS NOT NULL"), F.explode(product_names(F.col("agent"))).alias("product")
+    agents = seen.select("agent").distinct().select(product).groupBy("product").agg(F.count("*").alias("agents"))
+    met = seen.groupBy("agent", "anonymous_id").agg(F.min("day").alias("day")).select("anonymous_id", "day", product)
+    met = met.groupBy("product", "anonymous_id").agg(F.min("day").alias("day"))
+    visitors = met.groupBy("product").agg(F.count("anonymous_id").alias("visitors"), F.min("day").alias("first_day"))
     known = lookup.select(F.explode(product_names(F.col("user_agent"))).alias("product")).distinct().withColumn("known", F.lit(True))
-    return reach.join(known, "product", "left").select(*reach.columns, F.coalesce("known", F.lit(False)).alias("in_lookup"))
+    return agents.join(visitors, "product").join(known, "product", "left").select(
+        "product", "agents", "visitors", "first_day", F.coalesce("known", F.lit(False)).alias("in_lookup")
+    )
