@@ -89,6 +89,14 @@ def test_csv_types_follow_from_all_rows(spark):
     assert got[1]["t"] == datetime(2025, 3, 1, 10, 0, 0, 500000) and got[-22]["nothing"] is None
 
 
+def test_csv_of_a_large_table_comes_in_many_files(spark):
+    path = work_path(spark, "long-csv")
+    sinks.write_csv(spark.range(0, 1000, 1, 1).selectExpr("id", "'a\\nb' AS v"), path, file_rows=100)
+    found = sinks.read_any_csv(spark, path)
+    assert len(found.inputFiles()) == 10
+    assert sorted(tuple(r) for r in found.collect()) == [(k, "a\nb") for k in range(1000)]
+
+
 def test_the_event_time_bounds_a_run_without_a_partition_column(spark, odd):
     found = jobs.incremental_refresh_unpartitioned(spark, odd).collect()
     _, want = duck(odd, jobs.NEW_AGENTS_SQL.replace("received_at", "ts"))

@@ -43,6 +43,8 @@ CSV_OPTIONS = {
 CSV_NULL_MARKER = "\u0000null\u0000"
 CSV_WRITE_OPTIONS = {**CSV_OPTIONS, "emptyValue": '""'}
 CSV_READ_OPTIONS = {**CSV_OPTIONS, "emptyValue": "", "nullValue": CSV_NULL_MARKER}
+# Quoted line breaks keep a CSV file from being split, so each file is read by one task.
+CSV_FILE_ROWS = 100_000
 
 
 class DestinationNotEmpty(RuntimeError):
@@ -163,13 +165,14 @@ def seed_table(df: DataFrame, table: str, location: str | None = None) -> None:
     writer.saveAsTable(table)
 
 
-def write_csv(df: DataFrame, path: str) -> None:
+def write_csv(df: DataFrame, path: str, file_rows: int = CSV_FILE_ROWS) -> None:
     """Write rows as UTF-8 CSV with a header line, quoting and doubling quotes as needed.
 
     Leading and trailing spaces are kept (Spark's CSV writer trims them by default), so
-    every key comes back byte for byte.
+    every key comes back byte for byte.  A file holds at most ``file_rows`` rows, so that
+    a large table is loaded by many tasks.
     """
-    df.write.mode("errorifexists").options(**CSV_WRITE_OPTIONS).csv(path)
+    df.write.mode("errorifexists").option("maxRecordsPerFile", file_rows).options(**CSV_WRITE_OPTIONS).csv(path)
 
 
 def read_csv_lookup(spark: SparkSession, path: str) -> DataFrame:
@@ -206,7 +209,8 @@ def read_any_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read staged CSV files of any table: names from the header, types from the data.
 
     Empty fields, quoted or not, are NULL; every other text comes back unchanged.  The files
-    must agree on their header.  They are read twice, once for the types.
+    must agree on their header.  They are read twice, once for the types, and each by one
+    task, so a large table should come in many files.
     """
     options = {**CSV_READ_OPTIONS, "enforceSchema": "false"}
     text = spark.read.options(**options).csv(path)
