@@ -217,7 +217,7 @@ def example_pages(count: int, seed: int = 5) -> list[tuple[list[Block], list[int
 
     def path(container: str, leaf: str) -> tuple[str, ...]:
         steps = f"html body {container}".replace("body body", "body").split()
-        return tuple(n if k == 0 else f".{n}" for step in steps for k, n in enumerate(step.split("."))) + ((leaf,) if leaf else ())
+        return tuple(n if k == 0 else f".{n}" for step in steps for k, n in enumerate(step.split("."))) + tuple(leaf.split())
 
     def say(words: int) -> str:
         return " ".join(pool[k] for k in rng.integers(0, len(pool), words))
@@ -232,7 +232,7 @@ def example_pages(count: int, seed: int = 5) -> list[tuple[list[Block], list[int
         around = lambda most: [b for k in rng.integers(0, len(OTHER), rng.integers(0, most)) for b in other(OTHER[k])]
         main, page = rng.choice(MAIN), around(5)
         for n in range(rng.integers(1, 15)):
-            leaf = "h1" if n == 0 else rng.choice(["p", "p", "p", "p", "h2", "li", "blockquote", "pre", "td", ""])
+            leaf = "h1" if n == 0 else rng.choice(["p", "p", "p", "p", "h2", "ul li", "blockquote", "pre", "td", ""])
             page.append((Block(path(main, leaf), say(rng.integers(1, 12 if rng.random() < 0.4 else 80)), float(rng.random() < 0.1) * 0.5), 1))
             if rng.random() < 0.08:
                 page += other(f"{main} {OTHER[rng.choice(INSIDE)]}")
