@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from uascope.llm import dedup, personal, quality, secrets
-from uascope.llm.text import find_spans, mask_spans
+from uascope.llm.text import find_spans, mask_spans, stage
 
 
 def repeated_words(text, size=8):
@@ -87,6 +87,27 @@ def test_a_single_link_inside_a_template_family(spark):
     assert {r["doc_id"]: r["component_id"] for r in dedup.near_duplicates(rows, 3, 85).collect()} == want
 
 
+def test_few_pairs_of_a_family_are_compared(spark, monkeypatch):
+    rng = random.Random(7)
+    texts = []
+    for _ in range(600):  # up to 9 other words leave some texts like the first one, and some not
+        places = set(rng.sample(range(150), rng.randrange(10)))
+        texts.append(" ".join(f"x{rng.randrange(10**9)}" if k in places else f"w{k}" for k in range(150)))
+    compared = []
+
+    def counted(df, label):
+        stored = stage(df, label)
+        if label == "met-arms":
+            compared.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(dedup, "stage", counted)
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r["doc_id"]: r["component_id"] for r in dedup.near_duplicates(rows, 3, 85).collect()}
+    assert found == brute_groups(dict(enumerate(texts)), 3, 85)
+    assert len(compared) == 1 and compared[0] < len(texts)
+
+
 def test_near_duplicates_on_odd_rows(odd_rows, no_rows):
     found = dedup.near_duplicates(odd_rows)
     assert found.count() == odd_rows.count()

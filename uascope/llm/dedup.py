@@ -207,15 +207,23 @@ def _links_between_arms(arms: DataFrame, roots: DataFrame, percent: int) -> Data
     shared = F.floor((F.col("differ") + most * (F.col("n_a") - F.col("n_b"))) / 2 - 1e-9)  # they share more than this
     spare = F.col("n_b") * ((100 - percent) / (2 * percent))  # what the nearer of two far texts may have alone
     shared = F.when(F.col("linked"), shared).otherwise(F.greatest(shared, F.ceil(F.col("differ") - spare - 1e-9) - 1))
-    far = members.where("NOT linked").select("a", F.col("b").alias("far"), F.col("root").alias("far_root"), F.col("differ").alias("far_differ"), F.explode("apart").alias("shingle"))
-    often = far.groupBy("a", "shingle").agg(F.count("*").alias("n"))
-    own = members.select("a", "b", "root", "linked", "differ", (F.col("differ") - shared).cast("int").alias("asked"), F.explode("apart").alias("shingle"))
-    own = own.join(often, ["a", "shingle"], "left").groupBy("a", "b", "root", "linked", "differ", "asked").agg(
+    often = members.where("NOT linked").select("a", F.explode("apart").alias("shingle")).groupBy("a", "shingle").agg(F.count("*").alias("n"))
+    asked, held = F.col("differ") - shared, F.floor(spare * 2 + 1e-9) + 1  # so many of the rarest hold a shared one
+    arm = ["a", "b", "root", "linked", "differ", "n_b"]
+    own = members.select(*arm, asked.cast("int").alias("asked"), held.cast("int").alias("held"), F.explode("apart").alias("shingle"))
+    own = own.join(often, ["a", "shingle"], "left").groupBy(*arm, "asked", "held").agg(
         F.sort_array(F.collect_list(F.struct(F.coalesce("n", F.lit(0)).alias("n"), "shingle"))).alias("rarest")
     )
-    near = own.select("a", "b", "root", "linked", "differ", F.explode(F.slice("rarest", F.lit(1), F.col("asked"))).alias("of"))
-    near = stage(near.where("of.n > 0").select("a", "b", "root", "linked", "differ", "of.shingle"), "asked-shingles")
-    met = far.join(near, ["a", "shingle"]).where("far_root <> root AND (linked OR far_differ >= differ)").select("a", "far", "b")
+    # Both arms have their shingles in one order, so behind the first that they share lies all else that they share.
+    own = own.select(*arm, "asked", "held", F.posexplode("rarest").alias("place", "of")).withColumn("behind", F.col("differ") - F.col("place"))
+    own = own.where("of.n > 0 AND (place < asked OR (NOT linked AND place < held))")
+    own = stage(own.select(*arm, "asked", "held", "place", "behind", "of.shingle"), "rarest-shingles")
+    near = own.where("place < asked").select(*arm, "behind", "shingle")
+    far = own.where("NOT linked AND place < held").select("a", "shingle", *(F.col(c).alias(f"far_{c}") for c in ("b", "root", "differ", "n_b", "behind")))
+    fewest = F.col("far_differ") + F.col("differ") - 2 * F.least("far_behind", "behind")
+    near_enough = _similar((F.col("far_n_b") + F.col("n_b") - fewest) / 2, F.col("far_n_b"), F.col("n_b"), percent)
+    apart = (F.col("far_root") != F.col("root")) & (F.col("linked") | (F.col("far_differ") >= F.col("differ")))
+    met = far.join(near, ["a", "shingle"]).where(apart & near_enough).select("a", F.col("far_b").alias("far"), "b")
     met = stage(met.distinct(), "met-arms")
     sides = [members.select("a", F.col("b").alias(name), F.col("n_b").alias(f"n_{name}"), F.col("apart").alias(f"apart_{name}")) for name in ("far", "b")]
     both = met.join(sides[0], ["a", "far"]).join(sides[1], ["a", "b"])
